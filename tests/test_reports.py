@@ -44,3 +44,31 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     scan = [line for line in _plan(scores.pass_accuracy(spark, sf001)).splitlines() if "FileScan" in line][0]
     assert "positions" not in scan and "event_name" not in scan
     assert "IsNotNull(match_id)" in scan
+
+
+def test_rolling_mean_split_by_day_equals_plain_rolling(spark):
+    import datetime as dt
+    import random
+
+    from touchline.plans.reports import rolling_mean
+
+    # Made-up rows: key 0 is hot (many rows, several per day, ties on time).
+    rng = random.Random(7)
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for key, n in ((0, 400), (1, 9), (2, 1)):
+        for i in range(n):
+            when = start + dt.timedelta(hours=rng.randrange(0, 24 * 20))
+            rows.append((key, i, when, rng.random()))
+    df = spark.createDataFrame(rows, "k long, m long, t timestamp, v double")
+    got = {(r.k, r.m): (r.window_size, r.rolling_mean) for r in rolling_mean(df, "k", ["t", "m"], "v", 5).collect()}
+    expected = {}
+    for key in (0, 1, 2):
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[1]))
+        for i, r in enumerate(ordered):
+            frame = ordered[max(0, i - 4): i + 1]
+            expected[(key, r[1])] = (len(frame), sum(x[3] for x in frame) / len(frame))
+    assert got.keys() == expected.keys()
+    for k, (size, mean) in expected.items():
+        assert got[k][0] == size
+        assert abs(got[k][1] - mean) < 1e-12

@@ -83,8 +83,13 @@ def squad_entries(teams_data: Column) -> Column:
 _ENTRY_COLUMNS = ("team_id", "entry_index", "player_id", "squad_role", "factor")
 
 
-def _entry_rows(sheets: DataFrame, entries: Column) -> DataFrame:
-    return sheets.select("match_id", F.inline(entries)).select(
+def _with_entries(sheets: DataFrame) -> DataFrame:
+    """Project each sheet's entries once, so later steps refer to a column."""
+    return sheets.select("match_id", squad_entries(F.col("teams_data")).alias("entries"))
+
+
+def _entry_rows(with_entries: DataFrame, entries: Column) -> DataFrame:
+    return with_entries.select("match_id", F.inline(entries)).select(
         "match_id",
         *_ENTRY_COLUMNS,
         F.expr("try_cast(goals_text as int)").alias("goals"),
@@ -99,7 +104,7 @@ def roster(sheets: DataFrame) -> DataFrame:
     ``sheets`` has ``match_id`` and ``teams_data``; pass the first sheet per
     match (see ``first_sheets``) for the authoritative roster.
     """
-    return _entry_rows(sheets, squad_entries(F.col("teams_data")))
+    return _entry_rows(_with_entries(sheets), F.col("entries"))
 
 
 def first_entries(sheets: DataFrame) -> DataFrame:
@@ -108,10 +113,13 @@ def first_entries(sheets: DataFrame) -> DataFrame:
     A player listed twice (both teams, or bench and lineup) keeps only the
     earliest entry.  Decided inside the sheet row, so no shuffle is needed.
     """
-    entries = squad_entries(F.col("teams_data"))
-    players = F.transform(entries, lambda e: e["player_id"])
-    first = F.filter(entries, lambda e, i: F.array_position(players, e["player_id"]) == i + F.lit(1))
-    return _entry_rows(sheets, first)
+    with_entries = _with_entries(sheets).withColumn(
+        "players", F.transform(F.col("entries"), lambda e: e["player_id"])
+    )
+    first = F.filter(
+        F.col("entries"), lambda e, i: F.array_position(F.col("players"), e["player_id"]) == i + F.lit(1)
+    )
+    return _entry_rows(with_entries, first)
 
 
 def roster_csv_line(entries: DataFrame) -> Column:
@@ -146,9 +154,8 @@ def roster_json_text() -> Column:
 
 def squad_list(sheets: DataFrame) -> DataFrame:
     """Per sheet, the distinct player ids in order of first appearance."""
-    entries = squad_entries(F.col("teams_data"))
-    ids = F.array_distinct(F.transform(entries, lambda e: e["player_id"].cast("string")))
-    return sheets.select(
+    ids = F.array_distinct(F.transform(F.col("entries"), lambda e: e["player_id"].cast("string")))
+    return _with_entries(sheets).select(
         "match_id",
         F.size(ids).alias("players"),
         F.array_join(ids, ",").alias("player_ids"),
@@ -157,8 +164,8 @@ def squad_list(sheets: DataFrame) -> DataFrame:
 
 def roster_head(sheets: DataFrame, n: int = 2) -> DataFrame:
     """The first ``n`` roster entries of each sheet, ranked 1..n."""
-    head = F.slice(squad_entries(F.col("teams_data")), 1, n)
-    return sheets.select("match_id", F.posexplode(head).alias("pos", "e")).select(
+    head = F.slice(F.col("entries"), 1, n)
+    return _with_entries(sheets).select("match_id", F.posexplode(head).alias("pos", "e")).select(
         "match_id",
         (F.col("pos") + 1).alias("rank"),
         F.col("e.team_id").alias("team_id"),

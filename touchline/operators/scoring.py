@@ -69,11 +69,13 @@ def normalised_contribution() -> Column:
 
 def with_metrics(counters: DataFrame, preset: str = CORRECTED) -> DataFrame:
     """Add the four metrics to a counters frame."""
-    return (
-        counters.withColumn("pass_accuracy", pass_accuracy())
-        .withColumn("duel_effectiveness", duel_effectiveness(preset))
-        .withColumn("shot_effectiveness", shot_effectiveness())
-        .withColumn("free_kick_effectiveness", free_kick_effectiveness())
+    return counters.withColumns(
+        {
+            "pass_accuracy": pass_accuracy(),
+            "duel_effectiveness": duel_effectiveness(preset),
+            "shot_effectiveness": shot_effectiveness(),
+            "free_kick_effectiveness": free_kick_effectiveness(),
+        }
     )
 
 

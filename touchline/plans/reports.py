@@ -60,22 +60,54 @@ def top_performers_per_match(spark: SparkSession, data_dir: str, n: int = 3) ->
     return ranked.where(F.col("rank") <= n).select("match_id", "rank", "player_id", "performance")
 
 
+def rolling_mean(rows: DataFrame, key: str, order: list[str], value: str, size: int) -> DataFrame:
+    """Mean of ``value`` over each row and up to ``size - 1`` rows before it.
+
+    Rows are ordered by ``order`` within ``key``.  A plain window partitioned
+    by ``key`` would sort all rows of a hot key (player 0 plays every match)
+    in one task, so the work is split by (key, UTC day of the first order
+    column): each day's rows are windowed on their own, preceded by the
+    ``size - 1`` rows that come before the day.  Those are found among the
+    last ``size - 1`` rows of each earlier day (a table at most
+    ``size - 1`` rows per key and day), so no task ever holds more than one
+    key-day plus a few carried rows.  Adds ``window_size`` and ``rolling_mean``.
+    """
+    back = size - 1
+    day = utc_day(F.col(order[0]))
+    rows = rows.withColumn("_day", day)
+    desc = [F.col(c).desc() for c in order]
+    in_day_desc = Window.partitionBy(key, "_day").orderBy(*desc)
+    tails = rows.withColumn("_rn", F.row_number().over(in_day_desc)).where(F.col("_rn") <= back)
+    by_key = Window.partitionBy(key).orderBy(*order)
+    point = F.struct(*order, F.col(value).alias("_v"))
+    lags = [F.lag(point, k).over(by_key) for k in range(back, 0, -1)]
+    day_first = Window.partitionBy(key, "_day").orderBy(*order)
+    carried = (
+        tails.withColumn("_prior", F.array(*lags))
+        .withColumn("_first", F.row_number().over(day_first) == 1)
+        .where(F.col("_first"))
+        .select(key, "_day", F.explode(F.filter("_prior", lambda p: p.isNotNull())).alias("p"))
+        .select(key, "_day", *[F.col(f"p.{c}").alias(c) for c in order], F.col("p._v").alias(value), F.lit(True).alias("_carried"))
+    )
+    own = rows.select(key, "_day", *order, value, F.lit(False).alias("_carried"))
+    both = own.unionByName(carried)
+    frame = Window.partitionBy(key, "_day").orderBy(*order).rowsBetween(-back, Window.currentRow)
+    result = both.withColumns(
+        {
+            "window_size": F.count(F.lit(1)).over(frame).cast("int"),
+            "rolling_mean": F.avg(value).over(frame),
+        }
+    )
+    return result.where(~F.col("_carried")).drop("_day", "_carried")
+
+
 def player_form_rolling(spark: SparkSession, data_dir: str, matches_back: int = 5) -> DataFrame:
     """Mean performance over each player's last five matches, kickoff order."""
     kickoff = first_sheets(read_table(spark, data_dir, "matches")).select("match_id", "date_utc")
     rows = scores(spark, data_dir).select(*KEY, "performance").join(kickoff, "match_id")
-    frame = (
-        Window.partitionBy("player_id")
-        .orderBy("date_utc", "match_id")
-        .rowsBetween(-(matches_back - 1), Window.currentRow)
-    )
-    return rows.select(
-        "player_id",
-        "match_id",
-        "date_utc",
-        "performance",
-        F.count(F.lit(1)).over(frame).cast("int").alias("window_size"),
-        F.avg("performance").over(frame).alias("form_5"),
+    rolled = rolling_mean(rows, "player_id", ["date_utc", "match_id"], "performance", matches_back)
+    return rolled.select(
+        "player_id", "match_id", "date_utc", "performance", "window_size", F.col("rolling_mean").alias("form_5")
     )
 
 

@@ -138,6 +138,8 @@ def start_batch_scores(
     key = ["batch_start", "player_id"]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         scored = with_scores(batch.withColumn("batch_start", F.col("w.start")), preset)
         rows = scored.select(
             *key, *metrics, "contribution", utc_day(F.col("batch_start")).alias("batch_date")
@@ -202,6 +204,8 @@ def start_normalised_performance(
     key = ["batch_start", "match_id", "player_id"]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch = batch.withColumn("batch_start", F.col("w.start")).persist()
         spark = batch.sparkSession
         new_rosters = _store_new_rosters(batch.where(F.col("kind") == F.lit(feed.MATCH)), out)
@@ -317,6 +321,8 @@ def start_match_scores(
     key = ["match_id", "player_id"]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         rows = with_scores(batch).select(
             *key, *_METRICS, "fouls", "own_goals", "contribution", "performance",
             F.pmod(F.xxhash64("match_id"), F.lit(buckets)).cast("int").alias("match_bucket"),
@@ -351,6 +357,8 @@ def start_window_scores(
     key = ["window_start", "player_id"]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         rows = with_scores(
             batch.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end"))
         ).select(
