@@ -2,7 +2,7 @@
 
 import pytest
 
-from touchline.plans import audits, loads, reports, rosters, scores
+from touchline.plans import audits, feed, loads, reports, rosters, scores
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -51,6 +51,9 @@ CASES = [
     (loads.match_archive_load, loads.MATCH_ARCHIVE_LOAD_SQL),
     (loads.player_register_upsert, loads.PLAYER_REGISTER_UPSERT_SQL),
     (loads.scorecard_upsert, loads.SCORECARD_UPSERT_SQL),
+    (feed.feed_decode, feed.FEED_DECODE_SQL),
+    (feed.feed_rejects, feed.FEED_REJECTS_SQL),
+    (feed.feed_record_counts, feed.FEED_RECORD_COUNTS_SQL),
 ]
 
 

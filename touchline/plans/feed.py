@@ -75,3 +75,48 @@ def feed_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.join(seqs, "match_id").select(
         "match_id", "team_id", "entry_index", "player_id", "squad_role", "factor", "goals", "seq"
     )
+
+
+# --- DuckDB reference statements ---------------------------------------------------
+
+_CLASSIFIED = """
+classified AS (
+  SELECT seq, arrived_at, value,
+    CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN json_keys(value) END AS keys,
+    json_valid(value) AS valid
+  FROM feed_lines
+),
+kinds AS (
+  SELECT *,
+    CASE WHEN keys IS NULL THEN 'reject'
+         WHEN list_contains(keys, 'teamsData') THEN 'match'
+         WHEN list_contains(keys, 'eventId') THEN 'event'
+         ELSE 'reject' END AS kind,
+    CASE WHEN keys IS NULL THEN 'reject'
+         WHEN len(list_distinct(keys)) = 12 THEN 'event'
+         ELSE 'match' END AS kind_as_written
+  FROM classified
+)"""
+
+FEED_DECODE_SQL = f"WITH {_CLASSIFIED} SELECT seq, kind, kind_as_written FROM kinds"
+
+FEED_REJECTS_SQL = f"""
+WITH {_CLASSIFIED}
+SELECT seq, arrived_at,
+  CASE WHEN regexp_matches(value, '^\\s*$') THEN 'blank'
+       WHEN NOT valid THEN 'not_json'
+       WHEN keys IS NULL THEN 'not_object'
+       ELSE 'unknown_record' END AS reason,
+  length(value)::INTEGER AS length
+FROM kinds WHERE kind = 'reject'
+"""
+
+FEED_RECORD_COUNTS_SQL = f"""
+WITH {_CLASSIFIED}
+SELECT make_timestamp((epoch_us(arrived_at) // 2000000) * 2000000) AS batch_start,
+  count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE kind = 'match')::BIGINT AS match_records,
+  count(*) FILTER (WHERE kind = 'event')::BIGINT AS events,
+  count(*) FILTER (WHERE kind = 'reject')::BIGINT AS rejects
+FROM kinds GROUP BY 1
+"""
