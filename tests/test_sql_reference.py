@@ -54,6 +54,9 @@ CASES = [
     (feed.feed_decode, feed.FEED_DECODE_SQL),
     (feed.feed_rejects, feed.FEED_REJECTS_SQL),
     (feed.feed_record_counts, feed.FEED_RECORD_COUNTS_SQL),
+    (feed.feed_events, feed.FEED_EVENTS_SQL),
+    (feed.feed_events_as_written, feed.FEED_EVENTS_AS_WRITTEN_SQL),
+    (feed.feed_late_events, feed.FEED_LATE_EVENTS_SQL),
 ]
 
 

@@ -120,3 +120,43 @@ SELECT make_timestamp((epoch_us(arrived_at) // 2000000) * 2000000) AS batch_star
   count(*) FILTER (WHERE kind = 'reject')::BIGINT AS rejects
 FROM kinds GROUP BY 1
 """
+
+
+def _typed(field: str, sql_type: str, json_types: str = "'BIGINT', 'UBIGINT'") -> str:
+    return (
+        f"CASE WHEN json_type(value, '$.{field}') IN ({json_types}) "
+        f"THEN TRY_CAST(json_extract(value, '$.{field}') AS {sql_type}) END"
+    )
+
+
+def _events_sql(kind_column: str) -> str:
+    tag_id = "CASE WHEN json_type(t, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(t, '$.id') AS INTEGER) END"
+    return f"""
+WITH {_CLASSIFIED}
+SELECT seq,
+  {_typed('id', 'BIGINT')} AS id,
+  {_typed('matchId', 'BIGINT')} AS match_id,
+  {_typed('playerId', 'BIGINT')} AS player_id,
+  {_typed('teamId', 'BIGINT')} AS team_id,
+  {_typed('eventId', 'INTEGER')} AS event_code,
+  {_typed('subEventId', 'INTEGER')} AS sub_event_code,
+  coalesce(CASE WHEN json_type(value, '$.tags') = 'ARRAY'
+                THEN list_transform(json_extract(value, '$.tags[*]'), lambda t: {tag_id}) END,
+           []::INTEGER[]) AS tag_ids,
+  json_extract_string(value, '$.matchPeriod') AS match_period,
+  {_typed('eventSec', 'DOUBLE', "'BIGINT', 'UBIGINT', 'DOUBLE'")} AS event_sec,
+  CASE WHEN json_type(value, '$.ts') = 'VARCHAR' THEN TRY_CAST(json_extract_string(value, '$.ts') AS TIMESTAMPTZ) END AS ts
+FROM kinds WHERE {kind_column} = 'event'
+"""
+
+
+FEED_EVENTS_SQL = _events_sql("kind")
+FEED_EVENTS_AS_WRITTEN_SQL = _events_sql("kind_as_written")
+
+FEED_LATE_EVENTS_SQL = f"""
+WITH e AS ({FEED_EVENTS_SQL})
+SELECT e.seq, e.match_id, e.player_id, e.ts, f.arrived_at,
+       (epoch_us(f.arrived_at) - epoch_us(e.ts)) / 1000000.0 AS lag_seconds
+FROM e JOIN feed_lines f USING (seq)
+WHERE e.ts IS NOT NULL AND (epoch_us(f.arrived_at) - epoch_us(e.ts)) / 1000000.0 > 600
+"""
