@@ -2,7 +2,7 @@
 
 import pytest
 
-from touchline.plans import audits, feed, loads, reports, rosters, scores
+from touchline.plans import audits, feed, live, loads, reports, rosters, scores
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -57,6 +57,13 @@ CASES = [
     (feed.feed_events, feed.FEED_EVENTS_SQL),
     (feed.feed_events_as_written, feed.FEED_EVENTS_AS_WRITTEN_SQL),
     (feed.feed_late_events, feed.FEED_LATE_EVENTS_SQL),
+    (feed.feed_matches, feed.FEED_MATCHES_SQL),
+    (feed.feed_rosters, feed.FEED_ROSTERS_SQL),
+    (live.live_contribution_batches, live.LIVE_CONTRIBUTION_BATCHES_SQL),
+    (live.live_contribution_batches_as_written, live.LIVE_CONTRIBUTION_BATCHES_AS_WRITTEN_SQL),
+    (live.live_normalised_performance, live.LIVE_NORMALISED_PERFORMANCE_SQL),
+    (live.stream_match_scores, live.STREAM_MATCH_SCORES_SQL),
+    (live.stream_window_scores, live.STREAM_WINDOW_SCORES_SQL),
 ]
 
 

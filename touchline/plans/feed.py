@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from touchline.operators.roster import roster
+from touchline.plans.sqltext import roster_cte
 from touchline.sources import feed
 from touchline.sources.archive import read_table
 
@@ -160,3 +161,46 @@ SELECT e.seq, e.match_id, e.player_id, e.ts, f.arrived_at,
 FROM e JOIN feed_lines f USING (seq)
 WHERE e.ts IS NOT NULL AND (epoch_us(f.arrived_at) - epoch_us(e.ts)) / 1000000.0 > 600
 """
+
+# teamsData typed leniently: a mistyped field reads as null, the rest is kept.
+TEAMS_DATA_SQL_TYPE = (
+    '{"teamsData": "MAP(VARCHAR, STRUCT(teamId BIGINT, side VARCHAR, score INTEGER, formation STRUCT('
+    "bench STRUCT(playerId BIGINT, goals VARCHAR, ownGoals VARCHAR, yellowCards VARCHAR, redCards VARCHAR)[], "
+    "lineup STRUCT(playerId BIGINT, goals VARCHAR, ownGoals VARCHAR, yellowCards VARCHAR, redCards VARCHAR)[], "
+    'substitutions STRUCT(playerIn BIGINT, playerOut BIGINT, minute INTEGER)[])))"}'
+)
+
+FEED_MATCH_RECORDS_SQL = f"""
+WITH {_CLASSIFIED}
+SELECT seq, arrived_at,
+  {_typed('wyId', 'BIGINT')} AS match_id,
+  CASE WHEN json_type(value, '$.dateutc') = 'VARCHAR'
+       THEN try_strptime(json_extract_string(value, '$.dateutc'), '%Y-%m-%d %H:%M:%S') END AS date_utc,
+  {_typed('competitionId', 'BIGINT')} AS competition_id,
+  {_typed('gameweek', 'INTEGER')} AS gameweek,
+  json_transform(value, '{TEAMS_DATA_SQL_TYPE}').teamsData AS teams_data
+FROM kinds WHERE kind = 'match'
+"""
+
+FEED_MATCHES_SQL = f"""
+WITH m AS ({FEED_MATCH_RECORDS_SQL})
+SELECT seq, match_id, date_utc, competition_id, gameweek,
+  coalesce(list_sort(map_keys(teams_data)), []::VARCHAR[]) AS team_ids,
+  coalesce(list_sum(list_transform(map_values(teams_data), lambda t: coalesce(len(t.formation.lineup), 0))), 0)::INTEGER
+    AS n_lineup,
+  CASE WHEN match_id IS NOT NULL
+       THEN row_number() OVER (PARTITION BY match_id ORDER BY arrived_at, seq) = 1 END AS is_first
+FROM m
+"""
+
+FIRST_FEED_RECORD = f"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY arrived_at, seq) AS rn
+    FROM ({FEED_MATCH_RECORDS_SQL}) WHERE match_id IS NOT NULL
+  ) WHERE rn = 1"""
+
+FEED_ROSTERS_SQL = f"""
+WITH {roster_cte(FIRST_FEED_RECORD)}
+SELECT r.match_id, r.team_id, r.entry_index, r.player_id, r.squad_role, r.factor, r.goals, s.seq
+FROM roster r JOIN sheet s USING (match_id)
+"""

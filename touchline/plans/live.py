@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.metrics import AS_WRITTEN, CORRECTED
+from touchline.plans.feed import FEED_EVENTS_AS_WRITTEN_SQL, FEED_EVENTS_SQL, FIRST_FEED_RECORD
+from touchline.plans.sqltext import DUEL_FIRST_TAG, counters_cte, metrics_cte, r5, roster_cte
 from touchline.session import new_workspace
 from touchline.sinks.tables import path_exists
 from touchline.streaming import live
@@ -110,3 +112,81 @@ def stream_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = ("window_start timestamp, window_end timestamp, player_id long, events long, pass_accuracy double, "
               "duel_effectiveness double, shot_effectiveness double, free_kick_effectiveness double, contribution double")
     return _results(spark, out, cols, schema).withColumn("events", F.col("events").cast("long"))
+
+
+# --- DuckDB reference statements: one batch computation over the whole feed -------
+
+
+_BATCH = "make_timestamp((epoch_us(f.arrived_at) // 2000000) * 2000000)"
+
+
+def _feed_events(events_sql: str, where: str) -> str:
+    return f"""
+fe AS (
+  SELECT e.*, f.arrived_at, {_BATCH} AS batch_start,
+         make_timestamp((epoch_us(e.ts) // 900000000) * 900000000) AS window_start
+  FROM ({events_sql}) e JOIN feed_lines f USING (seq)
+  WHERE {where}
+)"""
+
+
+_FE = _feed_events(FEED_EVENTS_SQL, "e.player_id IS NOT NULL")
+
+LIVE_CONTRIBUTION_BATCHES_SQL = f"""
+WITH {_FE}, {counters_cte(where="true", by="batch_start, player_id", source="fe", ids="tag_ids")}, {metrics_cte()}
+SELECT batch_start, player_id, pass_accuracy, duel_effectiveness, shot_effectiveness, free_kick_effectiveness,
+       contribution
+FROM scores
+"""
+
+_FE_AS_WRITTEN = _feed_events(FEED_EVENTS_AS_WRITTEN_SQL, "e.player_id IS NOT NULL")
+_AS_WRITTEN_CONTRIBUTION = r5("(" + r5("pass_accuracy + duel_effectiveness") + " + shot_effectiveness) / 4::DOUBLE")
+
+LIVE_CONTRIBUTION_BATCHES_AS_WRITTEN_SQL = f"""
+WITH {_FE_AS_WRITTEN}, {counters_cte(where="true", by="batch_start, player_id", source="fe", ids="tag_ids")}, {metrics_cte()},
+aw AS (
+  SELECT batch_start, player_id, pass_accuracy, {DUEL_FIRST_TAG} AS duel_effectiveness, shot_effectiveness
+  FROM scores WHERE passes > 0 AND duels > 0 AND shots_on_target > 0
+)
+SELECT batch_start, player_id, pass_accuracy, duel_effectiveness, shot_effectiveness,
+       {_AS_WRITTEN_CONTRIBUTION} AS contribution
+FROM aw
+"""
+
+_FE_MATCH = _feed_events(FEED_EVENTS_SQL, "e.player_id IS NOT NULL AND e.match_id IS NOT NULL")
+
+STREAM_MATCH_SCORES_SQL = f"""
+WITH {_FE_MATCH}, {counters_cte(where="true", source="fe", ids="tag_ids")}, {metrics_cte()}
+SELECT match_id, player_id, pass_accuracy, duel_effectiveness, shot_effectiveness, free_kick_effectiveness,
+       fouls, own_goals, contribution, performance
+FROM scores
+"""
+
+_FE_WINDOW = _feed_events(FEED_EVENTS_SQL, "e.player_id IS NOT NULL AND e.ts IS NOT NULL")
+
+STREAM_WINDOW_SCORES_SQL = f"""
+WITH {_FE_WINDOW}, {counters_cte(where="true", by="window_start, player_id", source="fe", ids="tag_ids")}, {metrics_cte()}
+SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, player_id, events, pass_accuracy,
+       duel_effectiveness, shot_effectiveness, free_kick_effectiveness, contribution
+FROM scores
+"""
+
+_FIRST_RECORD_WITH_BATCH = f"""
+  SELECT *, make_timestamp((epoch_us(arrived_at) // 2000000) * 2000000) AS record_batch FROM ({FIRST_FEED_RECORD})"""
+
+LIVE_NORMALISED_PERFORMANCE_SQL = f"""
+WITH {_FE_MATCH}, {counters_cte(where="true", by="batch_start, match_id, player_id", source="fe", ids="tag_ids")},
+{metrics_cte()}, {roster_cte(_FIRST_RECORD_WITH_BATCH)},
+joined AS (
+  SELECT s.batch_start, s.match_id, s.player_id, s.contribution, s.fouls, s.own_goals, s.performance,
+         CASE WHEN sh.record_batch <= s.batch_start THEN f.factor END AS factor
+  FROM scores s
+  LEFT JOIN first_entry f ON f.match_id = s.match_id AND f.player_id = s.player_id
+  LEFT JOIN sheet sh ON sh.match_id = s.match_id
+)
+SELECT batch_start, match_id, player_id, contribution, fouls, own_goals, factor,
+       CASE WHEN contribution * coalesce(factor, 1.0::DOUBLE) = 0 THEN 0.0::DOUBLE
+            ELSE contribution * coalesce(factor, 1.0::DOUBLE) END AS normalised_contribution,
+       performance
+FROM joined
+"""

@@ -16,12 +16,19 @@ def has(tag: int) -> str:
     return f"coalesce(list_contains(ids, {tag}), false)"
 
 
-def counters_cte(where: str = "match_id IS NOT NULL", by: str = "match_id, player_id", source: str = "match_events") -> str:
+ARCHIVE_IDS = "coalesce(list_transform(tags, lambda t: t.id), [])"
+
+
+def counters_cte(
+    where: str = "match_id IS NOT NULL",
+    by: str = "match_id, player_id",
+    source: str = "match_events",
+    ids: str = ARCHIVE_IDS,
+) -> str:
     """``counters``: the conditional counts per key, as one CTE chain."""
     return f"""
 ev AS (
-  SELECT match_id, player_id, team_id, event_code, sub_event_code,
-         coalesce(list_transform(tags, lambda t: t.id), []) AS ids
+  SELECT *, {ids} AS ids
   FROM {source} WHERE {where}
 ),
 counters AS (
@@ -79,14 +86,18 @@ scores AS (
 )"""
 
 
-def roster_cte() -> str:
-    """``sheet`` (first record per match) and ``roster`` (one row per entry)."""
-    return """
-sheet AS (
+FIRST_SHEET = """
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY received_at) AS rn
     FROM matches WHERE match_id IS NOT NULL
-  ) WHERE rn = 1
+  ) WHERE rn = 1"""
+
+
+def roster_cte(sheet: str = FIRST_SHEET) -> str:
+    """``sheet`` (one record per match, default the first received) and
+    ``roster`` (one row per entry) and ``first_entry`` (per match and player)."""
+    return f"""
+sheet AS ({sheet}
 ),
 teams AS (
   SELECT match_id, unnest(map_keys(teams_data)) AS team_id, unnest(map_values(teams_data)) AS team

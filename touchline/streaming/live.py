@@ -181,8 +181,9 @@ def start_normalised_performance(
     ev = feed.typed_events(classified.where(F.col("kind") == F.lit(feed.EVENT))).where(
         F.col("match_id").isNotNull() & F.col("player_id").isNotNull()
     )
+    match_id = F.from_json(F.col("value"), "wyId bigint")["wyId"]
     mt = classified.where(F.col("kind") == F.lit(feed.MATCH)).select(
-        "seq", "arrived_at", "value", F.get_json_object("value", "$.wyId").try_cast("long").alias("match_id")
+        "seq", "arrived_at", "value", match_id.alias("match_id")
     ).where(F.col("match_id").isNotNull())
     unified = ev.select(
         "seq", "arrived_at", "match_id", "player_id", "event_code", "sub_event_code", "tag_ids",
