@@ -64,6 +64,8 @@ CASES = [
     (live.live_normalised_performance, live.LIVE_NORMALISED_PERFORMANCE_SQL),
     (live.stream_match_scores, live.STREAM_MATCH_SCORES_SQL),
     (live.stream_window_scores, live.STREAM_WINDOW_SCORES_SQL),
+    (rosters.roster_json, rosters.ROSTER_JSON_SQL),
+    (loads.feed_replay_export, loads.FEED_REPLAY_EXPORT_SQL),
 ]
 
 

@@ -279,3 +279,29 @@ WHERE rn = 1
 """
 
 SCORECARD_UPSERT_SQL = f"WITH {counters_cte()}, {metrics_cte()} SELECT {', '.join(SCORE_COLUMNS)} FROM scores"
+
+FEED_REPLAY_EXPORT_SQL = """
+WITH ev AS (SELECT * FROM match_events WHERE match_id IS NOT NULL),
+sheet AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY received_at) AS rn
+                 FROM matches WHERE match_id IN (SELECT match_id FROM ev)) WHERE rn = 1
+),
+lines AS (
+  SELECT match_id, 0 AS part, NULL::VARCHAR AS match_period, NULL::DOUBLE AS event_sec, NULL::BIGINT AS id, 'match' AS kind,
+    to_json(struct_pack(wyId := match_id, label := label, dateutc := strftime(date_utc AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'),
+      competitionId := competition_id, seasonId := season_id, gameweek := gameweek, venue := venue,
+      teamsData := teams_data))::VARCHAR AS value
+  FROM sheet
+  UNION ALL
+  SELECT match_id, 1, match_period, event_sec, id, 'event',
+    to_json(struct_pack(id := id, matchId := match_id, playerId := player_id, teamId := team_id, eventId := event_code,
+      subEventId := sub_event_code, eventName := event_name, subEventName := sub_event_name,
+      tags := list_transform(tags, lambda t: struct_pack(id := t.id)), matchPeriod := match_period,
+      eventSec := event_sec, ts := strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')))::VARCHAR
+  FROM ev
+)
+SELECT match_id,
+  row_number() OVER (PARTITION BY match_id ORDER BY part, match_period, event_sec NULLS LAST, id, value) AS line_no,
+  kind, value
+FROM lines
+"""

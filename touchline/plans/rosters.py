@@ -151,3 +151,11 @@ SELECT match_id, rank, team_id, entry_index, player_id FROM (
 """
 
 ROSTER_STORE_SQL = f"WITH {_R} SELECT match_id, team_id, entry_index, player_id, factor, goals_text AS goals FROM roster"
+
+ROSTER_JSON_SQL = f"""
+WITH {_R}
+SELECT match_id, team_id, entry_index,
+       to_json(struct_pack(playerId := player_id, contri := factor, teamId := team_id, goals := goals_text))::VARCHAR
+         AS json
+FROM roster
+"""
