@@ -31,7 +31,7 @@ def goals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "match_events").where(F.col("match_id").isNotNull())
     ids = tag_ids(F.col("tags"))
     goals = events.groupBy(*KEY).agg(F.count_if(_goal_event(ids)).alias("event_goals"))
-    sheets = first_sheets(read_table(spark, data_dir, "matches"))
+    sheets = first_sheets(read_table(spark, data_dir, "matches"), ["teams_data"])
     matches_with_events = goals.select("match_id").distinct()
     listed = (
         first_entries(sheets)
@@ -55,7 +55,9 @@ def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(has_tag(ids, OWN_GOAL) & F.col("team_id").isNotNull()).alias("own_goals"),
     )
     per_match = by_team.groupBy("match_id").agg(F.sum("own_goals").alias("match_own_goals"))
-    sheets = first_sheets(read_table(spark, data_dir, "matches")).join(per_match.select("match_id"), "match_id", "left_semi")
+    sheets = first_sheets(read_table(spark, data_dir, "matches"), ["teams_data"]).join(
+        per_match.select("match_id"), "match_id", "left_semi"
+    )
     teams = sheets.select("match_id", F.explode("teams_data").alias("team_id", "team")).select(
         "match_id", "team_id", F.col("team.score").alias("sheet_score")
     )
@@ -73,14 +75,14 @@ def unrostered_event_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players with events in a match whose first sheet does not list them."""
     events = read_table(spark, data_dir, "match_events").where(F.col("match_id").isNotNull())
     pairs = events.groupBy(*KEY).agg(F.count(F.lit(1)).alias("events"))
-    sheets = first_sheets(read_table(spark, data_dir, "matches"))
+    sheets = first_sheets(read_table(spark, data_dir, "matches"), ["teams_data"])
     listed = roster(sheets).select(*KEY)
     return pairs.join(sheets.select("match_id"), "match_id", "left_semi").join(listed, KEY, "left_anti")
 
 
 def substitution_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Substitutions on first sheets that break the playing-time rules."""
-    return substitution_problems(first_sheets(read_table(spark, data_dir, "matches")))
+    return substitution_problems(first_sheets(read_table(spark, data_dir, "matches"), ["teams_data"]))
 
 
 def unknown_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:

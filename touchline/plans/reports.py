@@ -103,7 +103,7 @@ def rolling_mean(rows: DataFrame, key: str, order: list[str], value: str, size:
 
 def player_form_rolling(spark: SparkSession, data_dir: str, matches_back: int = 5) -> DataFrame:
     """Mean performance over each player's last five matches, kickoff order."""
-    kickoff = first_sheets(read_table(spark, data_dir, "matches")).select("match_id", "date_utc")
+    kickoff = first_sheets(read_table(spark, data_dir, "matches"), ["date_utc"])
     rows = scores(spark, data_dir).select(*KEY, "performance").join(kickoff, "match_id")
     rolled = rolling_mean(rows, "player_id", ["date_utc", "match_id"], "performance", matches_back)
     return rolled.select(
@@ -135,7 +135,7 @@ def contribution_percentiles_approx(spark: SparkSession, data_dir: str, accuracy
     even a competition holding most rows is summarised map-side; with
     accuracy 10,000 the rank error is at most 0.01% of the group.
     """
-    competition = first_sheets(read_table(spark, data_dir, "matches")).select("match_id", "competition_id")
+    competition = first_sheets(read_table(spark, data_dir, "matches"), ["competition_id"])
     rows = scores(spark, data_dir).select("match_id", "contribution").join(competition, "match_id", "left")
     q = F.percentile_approx("contribution", list(PERCENTILES), accuracy)
     agg = rows.groupBy("competition_id").agg(F.count(F.lit(1)).alias("row_count"), q.alias("q"))
@@ -206,7 +206,7 @@ def events_by_type_and_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_with_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived event with kickoff, competition and gameweek of its sheet."""
     events = read_table(spark, data_dir, "match_events").where(F.col("match_id").isNotNull())
-    sheet = first_sheets(read_table(spark, data_dir, "matches")).select(
+    sheet = first_sheets(read_table(spark, data_dir, "matches"), ["date_utc", "competition_id", "gameweek"]).select(
         "match_id", F.lit(True).alias("has_sheet"), "date_utc", "competition_id", "gameweek"
     )
     return events.select("id", "match_id", "player_id", "event_code").join(sheet, "match_id", "left").select(

@@ -28,7 +28,7 @@ ENTRY_KEY = ["match_id", "team_id", "entry_index"]
 
 def sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first received team sheet per match."""
-    return first_sheets(read_table(spark, data_dir, "matches"))
+    return first_sheets(read_table(spark, data_dir, "matches"), ["teams_data"])
 
 
 def roster_report(spark: SparkSession, data_dir: str) -> DataFrame:

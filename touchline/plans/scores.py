@@ -147,7 +147,7 @@ def performance_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_factor(scored: DataFrame, spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
-    entries = first_entries(first_sheets(read_table(spark, data_dir, "matches"))).select(
+    entries = first_entries(first_sheets(read_table(spark, data_dir, "matches"), ["teams_data"])).select(
         *KEY, "team_id", "squad_role", "factor"
     )
     return scored.join(entries, KEY, how)

@@ -7,6 +7,8 @@ columns a job needs so that Parquet column pruning (including the nested
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,14 @@ def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def first_sheets(matches: DataFrame) -> DataFrame:
+def first_sheets(matches: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The authoritative team sheet per match: its earliest received record.
 
     Records equal in (match_id, received_at) are copies, so the choice among
-    ties does not matter.  One partial-then-final aggregate per match.
+    ties does not matter.  One partial-then-final aggregate per match; pass
+    ``columns`` to carry only the sheet fields a job needs (the map of teams
+    makes the aggregate sort-based, so a narrower buffer matters).
     """
-    cols = [c for c in matches.columns if c != "match_id"]
-    first = F.min_by(F.struct(*cols), F.col("received_at")).alias("sheet")
+    wanted = [c for c in (columns or matches.columns) if c != "match_id"]
+    first = F.min_by(F.struct(*wanted), F.col("received_at")).alias("sheet")
     return matches.where(F.col("match_id").isNotNull()).groupBy("match_id").agg(first).select("match_id", "sheet.*")

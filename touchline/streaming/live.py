@@ -224,7 +224,8 @@ def start_normalised_performance(
                 .select(*key, "contribution", "fouls", "own_goals", "performance")
             )
         merged = scored if existing is None else existing.join(scored.select(*key), key, "left_anti").unionByName(scored)
-        rows = _attach_factor(merged, read_roster_store(spark, out.rosters)).persist()
+        store = read_roster_store(spark, out.rosters).join(merged.select("match_id").distinct(), "match_id", "left_semi")
+        rows = _attach_factor(merged, store).persist()
         upsert_partitions(rows, out.results, "batch_date", lambda old, new: new)
         _preview(rows.drop("batch_date"), key, preview_rows)
         rows.unpersist()
@@ -240,7 +241,12 @@ def start_normalised_performance(
 
 
 def _store_new_rosters(match_keys: DataFrame, out: Outputs) -> DataFrame:
-    """Write rosters of matches first seen in this micro-batch; return them."""
+    """Write rosters of matches first seen in this micro-batch; return them.
+
+    The store is partitioned by match_id, and every read of it here is a
+    semi-join with this micro-batch's matches, so dynamic partition pruning
+    lists only their partitions instead of the whole store.
+    """
     spark = match_keys.sparkSession
     records = match_keys.select(
         "match_id", "batch_start", F.col("record.arrived_at").alias("arrived_at"),
@@ -249,7 +255,8 @@ def _store_new_rosters(match_keys: DataFrame, out: Outputs) -> DataFrame:
     first = records.groupBy("match_id").agg(
         F.min_by(F.struct("batch_start", "seq", "value"), F.struct("arrived_at", "seq")).alias("r")
     ).select("match_id", "r.*")
-    stored = read_roster_store(spark, out.rosters).select("match_id").distinct()
+    candidates = first.select("match_id")
+    stored = read_roster_store(spark, out.rosters).join(candidates, "match_id", "left_semi").select("match_id").distinct()
     first = first.join(stored, "match_id", "left_anti").persist()
     parsed = feed.typed_matches(first.select("seq", F.lit(None).cast("timestamp").alias("arrived_at"), "value"))
     sheets = parsed.select("seq", "teams_data").join(first.select("match_id", "seq", "batch_start"), "seq")
