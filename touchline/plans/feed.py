@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from touchline.operators.roster import roster
 from touchline.plans.sqltext import roster_cte
@@ -35,9 +34,13 @@ def feed_events_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed match records, marking the first per match in feed order."""
     records = feed.matches(lines(spark, data_dir))
-    order = Window.partitionBy("match_id").orderBy("arrived_at", "seq")
-    first = F.when(F.col("match_id").isNotNull(), F.row_number().over(order) == 1)
-    return records.select(
+    # The first line per match by a partial-then-final minimum, not a window:
+    # a match whose record is resent many times is combined map-side.
+    firsts = records.where(F.col("match_id").isNotNull()).groupBy("match_id").agg(
+        F.min(F.struct("arrived_at", "seq"))["seq"].alias("first_seq")
+    )
+    first = F.when(F.col("match_id").isNotNull(), F.coalesce(F.col("seq") == F.col("first_seq"), F.lit(False)))
+    return records.join(firsts, "match_id", "left").select(
         "seq", "match_id", "date_utc", "competition_id", "gameweek", "team_ids", "n_lineup", first.alias("is_first")
     )
 

@@ -9,13 +9,12 @@ delivery leaves them unchanged.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from touchline.functions import tag_ids, utc_text
 from touchline.operators.counters import player_counters
+from touchline.operators.numbering import number_within
 from touchline.operators.register import REGISTER_COLUMNS, current_register, latest_revisions
 from touchline.operators.scoring import with_scores
 from touchline.plans.sqltext import counters_cte, metrics_cte
@@ -223,26 +222,32 @@ def replay_lines(events: DataFrame, matches: DataFrame) -> DataFrame:
             F.lit("event").alias("kind"), event_json.alias("value"),
         )
     )
-    order = Window.partitionBy("match_id").orderBy(
-        "part", "match_period", F.col("event_sec").asc_nulls_last(), "id", "value"
-    )
-    return lines.select("match_id", F.row_number().over(order).cast("long").alias("line_no"), "kind", "value")
+    order = [
+        F.col("part"),
+        F.col("match_period").asc_nulls_last(),
+        F.col("event_sec").asc_nulls_last(),
+        F.col("id"),
+        F.col("value"),
+    ]
+    minute = F.floor(F.col("event_sec") / F.lit(60.0))
+    numbered = number_within(lines, "match_id", order, [F.col("part"), F.col("match_period"), minute], "line_no")
+    return numbered.select("match_id", "line_no", "kind", "value")
 
 
 def feed_replay_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the archive as a replayable feed (text, one JSON object per line).
 
-    The window that numbers the lines already partitions by match and sorts
-    by line number, so the text files keep each match's lines together and in
-    order without a further shuffle.  The numbered lines are also kept as a
-    Parquet table, which is what this returns.
+    Lines are numbered per match in (period, minute) buckets so that a very
+    large match is spread over many tasks.  The text files are written after
+    a range sort on (match_id, line_no), which keeps each match's lines
+    together and in order (a large match spans consecutive files).  The
+    numbered lines are also kept as a Parquet table, which is what this
+    returns.
     """
     root = root or new_workspace(spark, "feed_replay_export")
     lines = replay_lines(read_table(spark, data_dir, "match_events"), read_table(spark, data_dir, "matches"))
-    lines = lines.persist(StorageLevel.DISK_ONLY)
-    lines.sortWithinPartitions("match_id", "line_no").select("value").write.mode("overwrite").text(f"{root}/feed")
     table = write_table(lines, f"{root}/lines")
-    lines.unpersist()
+    table.orderBy("match_id", "line_no").select("value").write.mode("overwrite").text(f"{root}/feed")
     return table
 
 
