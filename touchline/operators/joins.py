@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast on purpose.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(side: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``side`` for broadcast only after checking it has few rows.
+
+    Used for code lists joined to raw events on a low-cardinality key (event
+    code): as a shuffle join, every row of the most common code would meet in
+    one task.  Above the limit the side is returned unmarked and the planner
+    (with adaptive execution) chooses the strategy.
+    """
+    if side.limit(limit_rows + 1).count() <= limit_rows:
+        return F.broadcast(side)
+    return side

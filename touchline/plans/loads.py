@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import tag_ids, utc_text
 from touchline.operators.counters import player_counters
+from touchline.operators.joins import broadcast_if_small
 from touchline.operators.numbering import number_within
 from touchline.operators.register import REGISTER_COLUMNS, current_register, latest_revisions
 from touchline.operators.scoring import with_scores
@@ -34,7 +35,7 @@ UNKNOWN_EVENT_CODE = "unknown_event_code"
 
 def label_event_rows(events: DataFrame, event_kinds: DataFrame) -> DataFrame:
     """Add ``tag_ids`` and ``reason`` (null for rows that load cleanly)."""
-    known = event_kinds.select("event_code").distinct().withColumn("known_code", F.lit(True))
+    known = broadcast_if_small(event_kinds.select("event_code").distinct().withColumn("known_code", F.lit(True)))
     labelled = events.withColumn("tag_ids", tag_ids(F.col("tags"))).join(known, "event_code", "left")
     reason = (
         F.when(F.col("match_id").isNull(), F.lit(NO_MATCH))
