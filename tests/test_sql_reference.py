@@ -46,6 +46,7 @@ CASES = [
     (reports.player_contribution_overall, reports.PLAYER_CONTRIBUTION_OVERALL_SQL),
     (reports.registered_player_contribution, reports.REGISTERED_PLAYER_CONTRIBUTION_SQL),
     (reports.events_by_type_and_tag, reports.EVENTS_BY_TYPE_AND_TAG_SQL),
+    (reports.player_profile_seed, reports.PLAYER_PROFILE_SEED_SQL),
     (reports.events_with_match, reports.EVENTS_WITH_MATCH_SQL),
     (loads.event_archive_load, loads.EVENT_ARCHIVE_LOAD_SQL),
     (loads.match_archive_load, loads.MATCH_ARCHIVE_LOAD_SQL),

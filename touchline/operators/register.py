@@ -50,3 +50,14 @@ def current_register(players: DataFrame) -> DataFrame:
 def normalised_role(role: Column) -> Column:
     """Role trimmed and lower-cased, so spelling variants group together."""
     return F.lower(F.trim(role))
+
+
+def profile_seed(spark, register: DataFrame, view: str = "player_register", column: str = "new_col") -> DataFrame:
+    """Register the player table as a view and start each player at zero.
+
+    The descriptive columns are dropped; the result (player_id, zero) is the
+    base that per-player totals are added to, so players without events keep
+    a row.  Written in SQL against the registered view.
+    """
+    register.select("player_id").createOrReplaceTempView(view)
+    return spark.sql(f"SELECT DISTINCT player_id, 0 AS {column} FROM {view} WHERE player_id IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from touchline.functions import tag_ids, utc_day
 from touchline.operators.counters import ALL_COUNTERS, counter_aggregates, sum_counters
-from touchline.operators.register import current_register, normalised_role
+from touchline.operators.register import current_register, normalised_role, profile_seed
 from touchline.operators.scoring import with_scores
 from touchline.plans.scores import scores
 from touchline.plans.sqltext import counters_cte, metrics_cte
@@ -192,6 +192,11 @@ def registered_player_contribution(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def player_profile_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered player with a zero starting value, via a SQL view."""
+    return profile_seed(spark, read_table(spark, data_dir, "players"))
+
+
 def events_by_type_and_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event rows per (event type, tag id); untagged rows under tag null."""
     events = read_table(spark, data_dir, "match_events")
@@ -321,6 +326,8 @@ SELECT p.player_id, coalesce(t.matches, 0)::BIGINT AS matches, coalesce(t.total_
 FROM (SELECT DISTINCT player_id FROM players WHERE player_id IS NOT NULL) p LEFT JOIN t USING (player_id)
 """
 
+PLAYER_PROFILE_SEED_SQL = "SELECT DISTINCT player_id, 0 AS new_col FROM players WHERE player_id IS NOT NULL"
+
 EVENTS_BY_TYPE_AND_TAG_SQL = """
 WITH ev AS (
   SELECT event_code, list_distinct(list_filter(coalesce(list_transform(tags, lambda t: t.id), []), lambda x: x IS NOT NULL)) AS ids
