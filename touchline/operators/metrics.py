@@ -2,7 +2,7 @@
 
 Two presets exist.  ``corrected`` (the default) reads an outcome tag wherever
 it sits and keeps every active player, with a metric null when its denominator
-is 0.  ``as_written`` reproduces the original streaming job: a duel's outcome
+is 0.  ``as_written`` applies the legacy rules of the streaming job: a duel's outcome
 is decided by its first tag only, and inner joins drop players that lack an
 on-target shot or an accurate free kick.
 """

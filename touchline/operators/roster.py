@@ -125,7 +125,7 @@ def first_entries(sheets: DataFrame) -> DataFrame:
 def roster_csv_line(entries: DataFrame) -> Column:
     """The side-file text of an entry: player, factor, team, goals, each + ','.
 
-    The factor is printed as the original job printed it: ``0`` for a bench
+    The factor is printed as the legacy side file holds it: ``0`` for a bench
     player no substitution names (an integer there), otherwise the shortest
     decimal that reads back as the same double.  Goals are the text received.
     """

@@ -83,8 +83,8 @@ def with_scores(counters: DataFrame, preset: str = CORRECTED) -> DataFrame:
     """Add the metrics, discipline-adjusted performance and contribution.
 
     For the as-written preset only keys with at least one pass, one duel and
-    one on-target shot keep a row, as the original inner joins did, and own
-    goals are 0 because the original own-goal test never matched.
+    one on-target shot keep a row (the legacy rules join the three metrics),
+    and own goals are 0 because the legacy own-goal test never matches.
     """
     scored = with_metrics(counters, preset)
     if preset == AS_WRITTEN:

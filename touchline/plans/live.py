@@ -74,7 +74,7 @@ def live_contribution_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_contribution_batches_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 1 as originally computed: 12-key routing, first-tag duels, 3 of 4."""
+    """Job 1 under the legacy rules: 12-key routing, first-tag duels, 3 metrics of 4."""
     out = _replay(spark, data_dir, "live_contribution_batches_as_written",
                   lambda lines, o: live.start_batch_scores(lines, o, AS_WRITTEN), with_rejects=False)
     cols = _BATCH_CORRECTED[:5] + ["contribution"]

@@ -114,7 +114,7 @@ def discipline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discipline_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fouls per match and player; own goals 0, as the original test never hit."""
+    """Fouls per match and player; own goals 0, as the legacy own-goal test never matches."""
     return counters(spark, data_dir).select(*KEY, "fouls", F.lit(0).cast("long").alias("own_goals"))
 
 
@@ -139,7 +139,7 @@ def performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def performance_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original performance: both weights on own goals (always 0)."""
+    """Legacy performance: both weights on own goals (always 0), so it equals contribution."""
     return scores(spark, data_dir, AS_WRITTEN).select(*KEY, "contribution", "fouls", "own_goals", "performance")
 
 

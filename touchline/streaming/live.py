@@ -7,7 +7,7 @@ values, not increments, so replaying a micro-batch after a failure rewrites
 the same rows: the merge is idempotent.  Rejected feed lines go to a side table
 through a second, stateless query with its own checkpoint.
 
-Batches of the original job are 2-second slices of arrival time; here they are
+Scoring batches are 2-second slices of arrival time, expressed as
 2-second event-time windows on ``arrived_at`` (epoch aligned), so the result
 does not depend on how the source is cut into micro-batches.  The arrival
 windows use a watermark, which keeps state bounded; the match and event-time
