@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "touchline", **conf: str) -> SparkSession:
-    """A session configured for the jobs: UTC, AQE on, Spark UI off."""
+    """A session configured for the jobs: UTC, AQE with skew-join splitting,
+    RocksDB streaming state (kept on local disk, not in the JVM heap), Spark UI off."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -25,6 +26,10 @@ def build_session(master: str = "local[*]", app_name: str = "touchline", **conf:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
