@@ -98,3 +98,21 @@ def test_normalised_performance_applies_arrived_rosters(spark, sf001):
         assert r.normalised_contribution == pytest.approx(expected, abs=1e-12)
         if r.factor is not None:
             assert (r.match_id, r.player_id) in rosters
+
+
+NORMALISED_COLS = ["batch_start", "match_id", "player_id", "contribution", "fouls", "own_goals", "factor",
+                   "normalised_contribution", "performance"]
+
+
+@pytest.mark.parametrize("parts", [7])
+def test_normalised_performance_does_not_depend_on_micro_batches(spark, data_root, tmp_path, parts):
+    from tests.helpers import duck, rows_of
+
+    data_dir = f"{data_root}/sf0.1"
+    source = _stage(spark, data_dir, str(tmp_path / "landing"), parts)
+    out = live.Outputs(str(tmp_path / "out"))
+    lines = spark.readStream.schema(live.schemas.FEED_LINE).option("maxFilesPerTrigger", 1).parquet(f"{source}/part-*")
+    plans.run_until_drained([live.start_normalised_performance(lines, out, trigger="1 second", preview_rows=0)])
+    got = spark.read.parquet(out.results).select(*NORMALISED_COLS).toPandas()
+    expected = duck(data_dir).execute(plans.LIVE_NORMALISED_PERFORMANCE_SQL).df()
+    assert rows_of(got) == rows_of(expected)
