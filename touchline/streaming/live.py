@@ -2,7 +2,8 @@
 
 Each job is one stateful streaming aggregate of the conditional counters
 (exactly once through its checkpoint) whose updated rows are merged, in
-``foreachBatch``, into a Parquet results table.  Rows carry full aggregate
+``foreachBatch``, into a Parquet results table.  Each micro-batch's rows are
+cached before use, so the stateful aggregate runs once per micro-batch.  Rows carry full aggregate
 values, not increments, so replaying a micro-batch after a failure rewrites
 the same rows: the merge is idempotent.  Rejected feed lines go to a side table
 through a second, stateless query with its own checkpoint.
@@ -138,14 +139,13 @@ def start_batch_scores(
     key = ["batch_start", "player_id"]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         scored = with_scores(batch.withColumn("batch_start", F.col("w.start")), preset)
         rows = scored.select(
             *key, *metrics, "contribution", utc_day(F.col("batch_start")).alias("batch_date")
         ).persist()
-        upsert_partitions(rows, out.results, "batch_date", _replace_keys(key))
-        _preview(rows.drop("batch_date"), key, preview_rows)
+        if not rows.isEmpty():
+            upsert_partitions(rows, out.results, "batch_date", _replace_keys(key))
+            _preview(rows.drop("batch_date"), key, preview_rows)
         rows.unpersist()
 
     return (
@@ -205,9 +205,10 @@ def start_normalised_performance(
     key = ["batch_start", "match_id", "player_id"]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("batch_start", F.col("w.start")).persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
-        batch = batch.withColumn("batch_start", F.col("w.start")).persist()
         spark = batch.sparkSession
         new_rosters = _store_new_rosters(batch.where(F.col("kind") == F.lit(feed.MATCH)), out)
         scored = with_scores(batch.where(F.col("kind") == F.lit(feed.EVENT))).select(
@@ -329,13 +330,13 @@ def start_match_scores(
     key = ["match_id", "player_id"]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         rows = with_scores(batch).select(
             *key, *_METRICS, "fouls", "own_goals", "contribution", "performance",
             F.pmod(F.xxhash64("match_id"), F.lit(buckets)).cast("int").alias("match_bucket"),
-        )
-        upsert_partitions(rows, out.results, "match_bucket", _replace_keys(key))
+        ).persist()
+        if not rows.isEmpty():
+            upsert_partitions(rows, out.results, "match_bucket", _replace_keys(key))
+        rows.unpersist()
 
     return (
         counted.writeStream.outputMode("update")
@@ -365,15 +366,15 @@ def start_window_scores(
     key = ["window_start", "player_id"]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         rows = with_scores(
             batch.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end"))
         ).select(
             "window_start", "window_end", "player_id", "events", *_METRICS, "contribution",
             utc_day(F.col("window_start")).alias("window_date"),
-        )
-        upsert_partitions(rows, out.results, "window_date", _replace_keys(key))
+        ).persist()
+        if not rows.isEmpty():
+            upsert_partitions(rows, out.results, "window_date", _replace_keys(key))
+        rows.unpersist()
 
     return (
         counted.writeStream.outputMode("update")
