@@ -70,6 +70,10 @@ def upsert_partitions(
         touched = incoming.select(partition_col).distinct()
         existing = read_partitioned(spark, path, schema).join(touched, partition_col, "left_semi")
     merged = merge(existing, incoming).select(*schema.fieldNames())
+    if existing is None:
+        # A new table: nothing is read from ``path``, so write it directly.
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return read_partitioned(spark, path, schema)
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (

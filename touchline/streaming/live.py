@@ -230,6 +230,7 @@ def start_normalised_performance(
         upsert_partitions(rows, out.results, "batch_date", lambda old, new: new)
         _preview(rows.drop("batch_date"), key, preview_rows)
         rows.unpersist()
+        new_rosters.unpersist()
         batch.unpersist()
 
     return (
@@ -244,6 +245,9 @@ def start_normalised_performance(
 def _store_new_rosters(match_keys: DataFrame, out: Outputs) -> DataFrame:
     """Write rosters of matches first seen in this micro-batch; return them.
 
+    The returned frame is cached: recomputing it after the write would find
+    its matches in the store already.  The caller unpersists it.
+
     The store is partitioned by match_id, and every read of it here is a
     semi-join with this micro-batch's matches, so dynamic partition pruning
     lists only their partitions instead of the whole store.
@@ -266,7 +270,7 @@ def _store_new_rosters(match_keys: DataFrame, out: Outputs) -> DataFrame:
     )
     if not first.isEmpty():
         write_roster_store(entries, out.rosters)
-    return first.select("match_id", "batch_start")
+    return first
 
 
 def _attach_factor(rows: DataFrame, store: DataFrame) -> DataFrame:
