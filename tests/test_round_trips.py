@@ -63,3 +63,33 @@ def test_event_load_splits_every_row_once(spark, data_root, folder, tmp_path):
     quarantined = loads.quarantine_table(spark, root)
     assert quarantined.where(F.col("reason").isNull()).count() == 0
     assert loaded + quarantined.count() == read_table(spark, data_dir, "match_events").count()
+
+
+def test_replay_text_files_keep_matches_together_in_order(spark, odd, tmp_path):
+    root = str(tmp_path / "export")
+    loads.feed_replay_export(spark, odd, root)
+    files = sorted((tmp_path / "export" / "feed").glob("part-*"))
+    seen, previous, line_of = [], None, {}
+    for path in files:
+        for text in path.read_text().splitlines():
+            obj = json.loads(text)
+            match = obj.get("matchId", obj.get("wyId"))
+            if match != previous:
+                assert match not in seen, "a match's lines are split"
+                seen.append(match)
+                previous = match
+            line_of[match] = line_of.get(match, 0) + 1
+    table = {r.match_id: r.n for r in loads.feed_replay_export(spark, odd).groupBy("match_id").count()
+             .withColumnRenamed("count", "n").collect()}
+    assert line_of == table
+
+
+def test_sheet_load_keeps_revisions_and_is_stable_on_rerun(spark, odd, tmp_path):
+    root = str(tmp_path / "sheets")
+    first = sorted(tuple(r) for r in loads.match_archive_load(spark, odd, root).collect())
+    revisions = spark.read.parquet(f"{root}/revisions").count()
+    total = read_table(spark, odd, "matches").where(F.col("match_id").isNotNull()).count()
+    assert revisions == total - len(first)
+    again = sorted(tuple(r) for r in loads.match_archive_load(spark, odd, root).collect())
+    assert again == first
+    assert spark.read.parquet(f"{root}/revisions").count() == revisions
