@@ -72,3 +72,20 @@ def test_rolling_mean_split_by_day_equals_plain_rolling(spark):
     for k, (size, mean) in expected.items():
         assert got[k][0] == size
         assert abs(got[k][1] - mean) < 1e-12
+
+
+def test_player_team_is_most_frequent_then_smallest(spark, tmp_path):
+    import datetime as dt
+
+    from tests.golden import EVENT_SCHEMA
+
+    # Made-up events: player 1 ties teams 20 and 10 (and has more null team
+    # rows), player 2 has only null teams, player 3 mostly team 30.
+    t = dt.datetime(2024, 1, 1)
+    rows = []
+    for i, (player, team) in enumerate([(1, 20), (1, 20), (1, 10), (1, 10), (1, None), (1, None), (1, None),
+                                        (2, None), (3, 30), (3, 30), (3, 5)]):
+        rows.append((i, 1, player, team, 8, 80, "Pass", "", [{"id": 1801}], None, "1H", float(i), t))
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(str(tmp_path / "match_events.parquet"))
+    got = {r.team_id: r.players for r in reports.team_match_contribution(spark, str(tmp_path)).collect()}
+    assert got == {10: 1, None: 1, 30: 1}
