@@ -60,6 +60,7 @@ CASES = [
     (feed.feed_late_events, feed.FEED_LATE_EVENTS_SQL),
     (feed.feed_matches, feed.FEED_MATCHES_SQL),
     (feed.feed_rosters, feed.FEED_ROSTERS_SQL),
+    (feed.feed_match_scorecard, feed.FEED_MATCH_SCORECARD_SQL),
     (live.live_contribution_batches, live.LIVE_CONTRIBUTION_BATCHES_SQL),
     (live.live_contribution_batches_as_written, live.LIVE_CONTRIBUTION_BATCHES_AS_WRITTEN_SQL),
     (live.live_normalised_performance, live.LIVE_NORMALISED_PERFORMANCE_SQL),

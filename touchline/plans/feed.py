@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.roster import roster
-from touchline.plans.sqltext import roster_cte
+from touchline.operators.counters import player_counters
+from touchline.operators.roster import first_entries, roster
+from touchline.operators.scoring import normalised_contribution, with_scores
+from touchline.plans.sqltext import counters_cte, metrics_cte, roster_cte
 from touchline.sources import feed
 from touchline.sources.archive import read_table
 
@@ -207,3 +209,37 @@ WITH {roster_cte(FIRST_FEED_RECORD)}
 SELECT r.match_id, r.team_id, r.entry_index, r.player_id, r.squad_role, r.factor, r.goals, s.seq
 FROM roster r JOIN sheet s USING (match_id)
 """
+
+
+def feed_match_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full scorecard per match computed in one batch from the feed.
+
+    Events are the feed's event lines (resent lines count again) with a
+    match and a player; team and factor come from the player's first entry
+    on the match's first record in feed order.  This is the end-of-day
+    counterpart of the running live scores, used to check the live table.
+    """
+    classified = lines(spark, data_dir)
+    events = feed.events(classified).where(F.col("match_id").isNotNull() & F.col("player_id").isNotNull())
+    scored = with_scores(player_counters(events))
+    first = feed.first_records(feed.matches(classified))
+    entries = first_entries(first.select("match_id", "teams_data")).select(
+        "match_id", "player_id", "team_id", "factor"
+    )
+    joined = scored.join(entries, ["match_id", "player_id"], "left")
+    return joined.select(
+        "match_id", "player_id", "team_id", "pass_accuracy", "duel_effectiveness", "shot_effectiveness",
+        "free_kick_effectiveness", "fouls", "own_goals", "contribution", "factor",
+        normalised_contribution().alias("normalised_contribution"), "performance",
+    )
+
+FEED_MATCH_SCORECARD_SQL = f"""
+WITH fe AS (SELECT * FROM ({FEED_EVENTS_SQL}) WHERE match_id IS NOT NULL AND player_id IS NOT NULL),
+{counters_cte(where="true", source="fe", ids="tag_ids")}, {metrics_cte()}, {roster_cte(FIRST_FEED_RECORD)}
+SELECT s.match_id, s.player_id, f.team_id, s.pass_accuracy, s.duel_effectiveness, s.shot_effectiveness,
+       s.free_kick_effectiveness, s.fouls, s.own_goals, s.contribution, f.factor,
+       CASE WHEN s.contribution * coalesce(f.factor, 1.0::DOUBLE) = 0 THEN 0.0::DOUBLE
+            ELSE s.contribution * coalesce(f.factor, 1.0::DOUBLE) END AS normalised_contribution,
+       s.performance
+FROM scores s LEFT JOIN first_entry f USING (match_id, player_id)
+"""
