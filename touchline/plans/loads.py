@@ -47,22 +47,23 @@ def label_event_rows(events: DataFrame, event_kinds: DataFrame) -> DataFrame:
 def event_archive_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load events into a typed events table, quarantining unplaceable rows.
 
-    One pass over the input writes a single dataset partitioned by
-    ``load_status``: the ``loaded`` partition is the events table and the
-    ``quarantined`` partition (rows with a null match_id or an unknown event
-    code, with the reason) the quarantine table.  Every input row lands in
-    exactly one of them; repeated rows are kept.
+    Rows with a null match_id or an unknown event code go, with the reason,
+    to ``{root}/quarantine``; every other row goes to ``{root}/events``.  The
+    two writes use complementary filters on the same deterministic label, so
+    every input row lands in exactly one table; repeated rows are kept.  Two
+    plain writes (the input is scanned twice, columns pruned) avoid the
+    per-task sort that a single write partitioned by status would need.
     """
     root = root or new_workspace(spark, "event_archive_load")
     labelled = label_event_rows(read_table(spark, data_dir, "match_events"), read_table(spark, data_dir, "event_kinds"))
-    status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined"))
-    labelled.withColumn("load_status", status).write.mode("overwrite").partitionBy("load_status").parquet(f"{root}/archive")
-    return spark.read.parquet(f"{root}/archive/load_status=loaded").select(*EVENT_COLUMNS)
+    labelled.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
+    loaded = labelled.where(F.col("reason").isNull()).drop("reason")
+    return write_table(loaded, f"{root}/events").select(*EVENT_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
     """The quarantined rows written by ``event_archive_load``."""
-    return spark.read.parquet(f"{root}/archive/load_status=quarantined")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 # --- team sheets --------------------------------------------------------------------
