@@ -15,12 +15,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "touchline", **conf: str) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "touchline", **conf: str) -> SparkSession:
     """A session configured for the jobs: UTC, AQE with skew-join splitting,
-    RocksDB streaming state (kept on local disk, not in the JVM heap), Spark UI off."""
+    RocksDB streaming state (kept on local disk, not in the JVM heap), Spark UI off.
+
+    ``master=None`` leaves the master to ``spark-submit`` (cluster runs).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
