@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m touchline scores.match_scorecard /data/football --output /warehouse/scorecard
-    spark-submit --master yarn -m touchline reports.player_season_table /data/football --show 20
+    spark-submit --py-files touchline.zip touchline/__main__.py reports.player_season_table /data/football
 
 The job is named as ``module.function`` inside ``touchline.plans``; it is
 called with (spark, data_dir).  The result is written as Parquet to
