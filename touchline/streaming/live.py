@@ -200,7 +200,7 @@ def start_normalised_performance(
     counted = (
         unified.withWatermark("arrived_at", watermark)
         .groupBy(F.window("arrived_at", f"{batch_seconds} seconds").alias("w"), "match_id", "player_id", "kind")
-        .agg(*counter_aggregates(), F.when(F.first("kind") == F.lit(feed.MATCH), record).alias("record"))
+        .agg(*counter_aggregates(), F.when(F.col("kind") == F.lit(feed.MATCH), record).alias("record"))
     )
     key = ["batch_start", "match_id", "player_id"]
 
