@@ -116,11 +116,3 @@ def test_normalised_performance_does_not_depend_on_micro_batches(spark, data_roo
     got = spark.read.parquet(out.results).select(*NORMALISED_COLS).toPandas()
     expected = duck(data_dir).execute(plans.LIVE_NORMALISED_PERFORMANCE_SQL).df()
     assert rows_of(got) == rows_of(expected)
-
-
-def test_window_scores_with_late_limit_keep_timely_rows(spark, sf001, tmp_path):
-    out = live.Outputs(str(tmp_path / "out"))
-    lines = live.feed_stream(spark, sf001, "feed_lines.parquet")
-    plans.run_until_drained([live.start_window_scores(lines, out, late_limit="1 day")])
-    got = spark.read.parquet(out.results).count()
-    assert got == plans.stream_window_scores(spark, sf001).count()

@@ -359,20 +359,15 @@ def start_window_scores(
     out: Outputs,
     width: str = "15 minutes",
     trigger: str = BATCH_TRIGGER,
-    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Player scores per tumbling window of event time (epoch aligned, UTC).
 
-    By default every event counts however late it arrives, so no watermark
-    drops rows and window state is kept for good.  ``late_limit`` (for
-    example ``"2 hours"``) sets a watermark on ``ts`` instead: windows older
-    than the limit are closed and their state freed, and events arriving
-    later than that are ignored.  Updated windows are upserted into a table
-    partitioned by window day.
+    Every event counts however late it arrives, so there is no watermark and
+    window state is kept for good (a watermark would free it, but a late event
+    for a freed window would then restart that window's counts from zero).
+    Updated windows are upserted into a table partitioned by window day.
     """
     events = feed.events(feed.classify(lines)).where(F.col("ts").isNotNull() & F.col("player_id").isNotNull())
-    if late_limit:
-        events = events.withWatermark("ts", late_limit)
     counted = events.groupBy(F.window("ts", width).alias("w"), "player_id").agg(*counter_aggregates())
     key = ["window_start", "player_id"]
 
