@@ -93,3 +93,15 @@ def test_sheet_load_keeps_revisions_and_is_stable_on_rerun(spark, odd, tmp_path)
     again = sorted(tuple(r) for r in loads.match_archive_load(spark, odd, root).collect())
     assert again == first
     assert spark.read.parquet(f"{root}/revisions").count() == revisions
+
+
+def test_roster_store_keeps_goals_text_exactly(spark, tmp_path):
+    # Made-up entries whose goals text is missing, empty, "null" and a number.
+    rows = [(1, 0.0, "10", None, 0, 5), (2, 1.05, "10", "", 1, 5), (3, 1.05, "10", "null", 2, 5), (4, 0.5, "20", "2", 0, 5)]
+    entries = spark.createDataFrame(
+        rows, "player_id long, factor double, team_id string, goals_text string, entry_index int, match_id long"
+    )
+    path = str(tmp_path / "store")
+    write_roster_store(entries, path)
+    got = {r.player_id: (r.goals, r.factor, r.team_id) for r in read_roster_store(spark, path).collect()}
+    assert got == {1: (None, 0.0, "10"), 2: ("", 1.05, "10"), 3: ("null", 1.05, "10"), 4: ("2", 0.5, "20")}

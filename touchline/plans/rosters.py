@@ -73,6 +73,10 @@ STORE_SCHEMA = T.StructType(
 )
 
 
+# Written for a missing value, so that empty goals text ("") stays distinct from null.
+NULL_MARKER = "\\N"
+
+
 def write_roster_store(entries: DataFrame, path: str) -> None:
     """Write roster entries as headerless CSV, one partition per match_id.
 
@@ -97,6 +101,7 @@ def write_roster_store(entries: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "false")
+        .option("nullValue", NULL_MARKER)
         .partitionBy("match_id")
         .csv(path)
     )
@@ -106,7 +111,7 @@ def read_roster_store(spark: SparkSession, path: str) -> DataFrame:
     """Read the roster store back with its fixed schema."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).option("header", "false").csv(path)
+    return spark.read.schema(STORE_SCHEMA).option("header", "false").option("nullValue", NULL_MARKER).csv(path)
 
 
 def roster_store(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
