@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from touchline.llm import bpe, decontamination, exact_dedup, language_id, near_dedup
 from touchline.llm.tables import stored
 
-#: A prediction below this probability is no better than a guess between two languages.
-LEAST_SCORE = 0.5
+#: Four languages of equal probability would score 0.25; only texts near that are rejected.
+LEAST_SCORE = 0.3
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

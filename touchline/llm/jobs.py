@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, exact_dedup, language_id, near_dedup, sharding
+from touchline.llm import bpe, decontamination, exact_dedup, language_id, near_dedup, secret_scan, sharding
+from touchline.llm import token_files as token_file_set
+from touchline.session import new_workspace
 
 SHARDS = 128
+#: The id that closes each document in token files.
+END_OF_DOCUMENT = 2
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +68,23 @@ def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.encode_texts(_documents(spark, data_dir), path, keep=["doc_id"], digests=True)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind and where each one stands."""
+    found = secret_scan.find_secrets(_documents(spark, data_dir), keep=["doc_id"])
+    base = tuple(rule.kind for rule in secret_scan.BASE_RULES)
+    return found.select(
+        "doc_id",
+        *(secret_scan.number_of(kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(secret_scan.span_text(base).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.span_text().alias("spans"),
+    )
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token-id files; where each one stands, read from them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = f"{new_workspace(spark, 'token-files')}/ids"
+    token_file_set.write_token_files(_documents(spark, data_dir), path, vocabulary, END_OF_DOCUMENT)
+    return token_file_set.read_token_files(spark, path, checksums=True)
