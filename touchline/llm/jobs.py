@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, exact_dedup, language_id, near_dedup, secret_scan, sharding
+from touchline.llm import bpe, decontamination, exact_dedup, html_text, language_id, near_dedup, repeat_removal, secret_scan, sharding
 from touchline.llm import token_files as token_file_set
 from touchline.session import new_workspace
 
@@ -88,3 +88,22 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_workspace(spark, 'token-files')}/ids"
     token_file_set.write_token_files(_documents(spark, data_dir), path, vocabulary, END_OF_DOCUMENT)
     return token_file_set.read_token_files(spark, path, checksums=True)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    found = html_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"), keep=["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier one already has, and a digest of the rest."""
+    found = repeat_removal.remove_repeats(_documents(spark, data_dir))
+    removed = F.aggregate(F.transform("spans", lambda x, i: F.when(i % 2 == 1, x).otherwise(-x)), F.lit(0).cast("long"), lambda a, x: a + x)
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        (F.size("spans") / 2).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
