@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,9 @@ SLAB_BYTES = 2 << 20
 #: Corpus bytes for each bucket; about one in fourteen bytes starts an anchor.
 BUCKET_BYTES = 16 << 20
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
+_CACHED_BYTES = 64 << 10
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -52,37 +56,65 @@ def _power(n: int) -> np.uint64:
     return np.uint64(pow(_BASE, n, 1 << 64))
 
 
-def segments_of(data: np.ndarray, offsets: np.ndarray) -> Segments:
+def _segments_at(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Starts, ends, documents, anchors and text digests of segments."""
     n = len(data) - LENGTH + 1
-    if n <= 0:
-        none = np.empty(0, np.int64)
-        return Segments(none, none, none, none.astype(np.uint64), none)
-    values = mixed(np.arange(1, 257, dtype=np.uint64))[data]
+    values = _BYTE_VALUES[data]
     wide = {1: values}
     for size in (1, 2, 4, 8):
         part = wide[size]
         wide[2 * size] = part[:-size] * _power(size) + part[size:]
-    pieces = mixed(wide[16][: len(data) - PIECE + 1] * _power(8) + wide[8][16 : 16 + len(data) - PIECE + 1])
-    del wide
-    span = LENGTH - PIECE + 1  # pieces in a string
-    least, size = pieces, 1
+    least = wide[16][: len(data) - PIECE + 1] * _power(8) + wide[8][16 : 16 + len(data) - PIECE + 1]
+    span, size = LENGTH - PIECE + 1, 1  # pieces in a string
     while 2 * size <= span:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
     least = np.minimum(least[:n], least[span - size : span - size + n])
-    docs = np.searchsorted(offsets, np.arange(n), "right") - 1
-    valid = np.arange(n) + LENGTH <= offsets[docs + 1]
+    valid = np.ones(n, bool)
+    for cut in offsets[1:-1].tolist():  # no string crosses into the next document
+        valid[max(0, cut - LENGTH + 1) : cut] = False
     begins = valid.copy()
-    begins[1:] &= ~valid[:-1] | (least[1:] != least[:-1]) | (docs[1:] != docs[:-1])
+    begins[1:] &= ~valid[:-1] | (least[1:] != least[:-1])
+    for cut in offsets[1:-1].tolist():
+        if cut < n:
+            begins[cut] = valid[cut]
     starts = np.flatnonzero(begins)
     stops = np.append(np.flatnonzero(~valid | begins), n)
     ends = stops[np.searchsorted(stops, starts, "right")] + LENGTH - 1
-    # A digest of each segment from running sums; with anchor and length it tells texts apart.
-    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(data) - 1, np.uint64(_BASE))]), dtype=np.uint64)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(values * powers, dtype=np.uint64)])
-    digest = (sums[ends] - sums[starts]) * powers[len(data) - 1 - starts]
-    keys = mixed(digest ^ mixed(least[starts] + (ends - starts).astype(np.uint64)))
-    return Segments(starts, ends, docs[starts], least[starts], np.unique(keys, return_inverse=True)[1])
+    docs = np.searchsorted(offsets, starts, "right") - 1
+    anchors = mixed(least[starts])
+    # Running sums give each segment's digest; with anchor and length it tells texts apart.
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(values * _powers(_BASE, len(data)), dtype=np.uint64)])
+    # Sums weigh a segment by where it stands; multiplying up to a common power undoes that.
+    digests = mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
+    return starts, ends, docs, anchors, mixed(digests ^ anchors + (ends - starts).astype(np.uint64))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``."""
+    return _power_table(base, max(17, n.bit_length()))[:n]
+
+
+@lru_cache(8)
+def _power_table(base: int, bits: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full((1 << bits) - 1, np.uint64(base))]), dtype=np.uint64)
+
+
+def segments_of(data: np.ndarray, offsets: np.ndarray) -> Segments:
+    """All segments of a slab, worked out for a few documents at a time, as fits a core's cache."""
+    parts, row = [], 0
+    while row < len(offsets) - 1:
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _CACHED_BYTES, "right")) - 1)
+        low, high = offsets[row], offsets[stop]
+        if high - low >= LENGTH:
+            starts, ends, docs, *marks = _segments_at(data[low:high], offsets[row : stop + 1] - low)
+            parts.append((starts + low, ends + low, docs + row, *marks))
+        row = stop
+    if not parts:
+        none = np.empty(0, np.int64)
+        return Segments(none, none, none, none.astype(np.uint64), none)
+    starts, ends, docs, anchors, digests = map(np.concatenate, zip(*parts))
+    return Segments(starts, ends, docs, anchors, np.unique(digests, return_inverse=True)[1])
 
 
 def _firsts(segments: Segments, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
