@@ -156,7 +156,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         worded.join(nodes, ["high", "low"]).select("doc_id", "node", F.when(F.col("doc_id") == F.col("node"), F.col("bands")).alias("bands")),
         "near-members",
     )
-    links = near_links(members.where("bands is not null").select("node", "bands"), named, similarity)
+    links = stored(near_links(members.where("bands is not null").select("node", "bands"), named, similarity), "near-links")
     rooted = members.join(components(links), "node", "left").select("doc_id", F.coalesce("root", "node").alias("group_id"))
     sizes = rooted.groupBy("group_id").agg(F.count("*").alias("group_size"))
     grouped = rooted.join(sizes, "group_id").select("doc_id", "group_id", "group_size")
