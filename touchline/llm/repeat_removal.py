@@ -6,9 +6,11 @@ first: every string of that length is filed under the smallest hash of the 24-by
 (its anchor), which equal strings share.  Neighbouring strings under one anchor form a segment.
 
 1. Documents are laid down in slabs of a few megabytes.
-2. Each slab sends its anchors, four bytes each, to buckets that tell which ones recur.
-3. Each slab sends segments under recurring anchors to the buckets, equal ones once.  A bucket
-   sorts their suffixes and reads repeats off neighbours with common prefixes.
+2. Each slab sends its anchors to buckets that tell which ones recur, and whether always in the
+   same segment or in different ones.
+3. Each slab sends digests of its segments under recurring anchors to the buckets, and their
+   texts where they differ.  A bucket sorts the suffixes of the distinct texts and reads repeats
+   off neighbours with common prefixes.
 4. Each slab cuts the repeats out of its texts.
 
 Slabs and buckets have a fixed size; their number grows with the corpus.
@@ -34,7 +36,7 @@ LENGTH = 50
 PIECE = 24
 SLAB_BYTES = 2 << 20
 #: Corpus bytes for each bucket; about one in fourteen bytes starts an anchor.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 3 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -49,7 +51,8 @@ class Segments(NamedTuple):
     ends: np.ndarray  # end of the last string, exclusive
     docs: np.ndarray  # index of the document
     anchors: np.ndarray
-    content: np.ndarray  # number of the segment's text among the slab's distinct ones
+    digests: np.ndarray  # of the segment's text
+    content: np.ndarray  # number of that digest among the slab's distinct ones
 
 
 def _power(n: int) -> np.uint64:
@@ -112,9 +115,9 @@ def segments_of(data: np.ndarray, offsets: np.ndarray) -> Segments:
         row = stop
     if not parts:
         none = np.empty(0, np.int64)
-        return Segments(none, none, none, none.astype(np.uint64), none)
+        return Segments(none, none, none, none.astype(np.uint64), none.astype(np.uint64), none)
     starts, ends, docs, anchors, digests = map(np.concatenate, zip(*parts))
-    return Segments(starts, ends, docs, anchors, np.unique(digests, return_inverse=True)[1])
+    return Segments(starts, ends, docs, anchors, digests, np.unique(digests, return_inverse=True)[1])
 
 
 def _firsts(segments: Segments, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +133,8 @@ class _Slab:
         self.number = row["slab"]
         self.ids = np.array([_LAST_ID if x is None else x for x in row["doc_ids"]], np.int64)
         self.offsets = np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)]).astype(np.int64)
-        self.data = np.frombuffer(row["data"], np.uint8)
+        self.raw = pa.decompress(row["data"], int(self.offsets[-1]), "zstd", asbytes=True)
+        self.data = np.frombuffer(self.raw, np.uint8)
         self.segments = segments_of(self.data, self.offsets)
         self.first, self.first_ids = _firsts(self.segments, self.ids)
 
@@ -147,7 +151,7 @@ def _lay_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, offsets = flat_bytes(part.column("text"))
             row = {
                 "slab": uuid.uuid4().hex, "doc_ids": part.column("doc_id").to_pylist(),
-                "sizes": np.diff(offsets).tolist(), "data": data.tobytes(),
+                "sizes": np.diff(offsets).tolist(), "data": pa.compress(data.tobytes(), "zstd", asbytes=True),
             }
             yield pa.RecordBatch.from_pylist([row], _SLAB_SCHEMA)
 
@@ -166,29 +170,54 @@ def _by_bucket(anchors: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndar
 
 
 def _recurring(slabs: DataFrame, buckets: int) -> DataFrame:
-    """For each slab, its anchors (their upper halves, packed) that also occur elsewhere."""
+    """For each slab, its anchors (their upper halves, packed) that recur.
+
+    ``same`` lists those whose segments all have one text, ``mixed`` the others.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in map(_Slab, _rows(batches)):
-            # Equal segments of one slab are settled there; different ones count as a recurrence.
-            anchors, counts = np.unique(slab.segments.anchors[slab.first], return_counts=True)
+            anchors, digests = slab.segments.anchors[slab.first], slab.segments.digests[slab.first]
             rows = []
             for bucket, part in _by_bucket(anchors, buckets):
-                short = (np.repeat(anchors[part], np.minimum(counts[part], 2)) >> np.uint64(32)).astype("<u4")
+                # Anchor and digest, half of each, in one integer.
+                short = anchors[part] >> np.uint64(32) << np.uint64(32) | digests[part] >> np.uint64(32)
                 rows.append((slab.number, bucket, short.tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["slab", "bucket", "anchors"])
 
     def match(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x, "<u4") for x in table["anchors"].to_pylist()]
-        values, counts = np.unique(np.concatenate(sent), return_counts=True)
-        recurring = values[counts > 1]
-        kept = [np.unique(x[np.isin(x, recurring)]).tobytes() for x in sent]
-        out = pa.table({"slab": table["slab"], "bucket": table["bucket"], "anchors": pa.array(kept, pa.binary())})
-        return out.filter(pa.array([len(x) > 0 for x in kept]))
-
-    schema = "slab string, bucket long, anchors binary"
-    return slabs.mapInArrow(send, schema).groupBy("bucket").applyInArrow(match, schema)
+        sent = [np.frombuffer(x, np.uint64) for x in table["anchors"].to_pylist()]
+        pairs = np.sort(np.concatenate(sent))
+        anchors = pairs >> np.uint64(32)
+        again = anchors[1:] == anchors[:-1]
+        mixed_ones = _distinct(anchors[1:][again & (pairs[1:] != pairs[:-1])])
+        recurring = _distinct(anchors[1:][again])
+        same, other = [], []
+        for x in sent:
+            mine = np.sort(x >> np.uint64(32))
+            mine = mine[_among(mine, recurring)]
+            blend = _among(mine, mixed_ones)
+            same.append(mine[~blend].astype("<u4").tobytes())
+            other.append(mine[blend].astype("<u4").tobytes())
+        columns = [table["slab"], table["bucket"], pa.array(same, pa.binary()), pa.array(other, pa.binary())]
+        found = pa.array([len(a) + len(b) > 0 for a, b in zip(same, other)])
+        return pa.table(columns, names=["slab", "bucket", "same", "mixed"]).filter(found)
+
+    sent = slabs.mapInArrow(send, "slab string, bucket long, anchors binary")
+    return sent.groupBy("bucket").applyInArrow(match, "slab string, bucket long, same binary, mixed binary")
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values without repeats."""
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
 def _repeats(slabs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
@@ -196,51 +225,86 @@ def _repeats(slabs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            slab, raw = _Slab(row), row["data"]
-            anchors = slab.segments.anchors[slab.first]
-            wanted = {x["bucket"]: np.frombuffer(x["anchors"], "<u4") for x in row["recurring"]}
+            slab = _Slab(row)
+            segments, anchors = slab.segments, slab.segments.anchors[slab.first]
+            wanted = {x["bucket"]: [np.frombuffer(x[k], "<u4") for k in ("same", "mixed")] for x in row["recurring"]}
             rows = []
             for bucket, part in _by_bucket(anchors, buckets):
                 if bucket not in wanted:
                     continue
-                part = part[np.isin((anchors[part] >> np.uint64(32)).astype(np.uint32), wanted[bucket])]
+                short = (anchors[part] >> np.uint64(32)).astype(np.uint32)
+                differs = _among(short, wanted[bucket][1])
+                sent = differs | _among(short, wanted[bucket][0])
+                part, differs = part[sent], differs[sent]
                 chosen = slab.first[part]
-                starts, ends = slab.segments.starts[chosen], slab.segments.ends[chosen]
-                text = b"".join([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
-                numbers = np.array([slab.segments.content[chosen], ends - starts, slab.first_ids[part]], "<i8")
+                starts, ends = segments.starts[chosen], segments.ends[chosen]
+                text = b"".join([slab.raw[a:b] for a, b in zip(starts[differs].tolist(), ends[differs].tolist())])
+                digests = segments.digests[chosen].view(np.int64)
+                numbers = np.array([segments.content[chosen], ends - starts, slab.first_ids[part], digests, differs], "<i8")
                 rows.append((slab.number, bucket, numbers.tobytes(), text))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["slab", "bucket", "segments", "text"])
 
     def sort(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, "<i8").reshape(3, -1) for x in table["segments"].to_pylist()]
-        content, lengths, ids = np.concatenate(parts, axis=1)
+        parts = [np.frombuffer(x, "<i8").reshape(5, -1) for x in table["segments"].to_pylist()]
+        content, lengths, ids, digests, differs = np.concatenate(parts, axis=1)
         slab = np.repeat(np.arange(len(parts)), [p.shape[1] for p in parts])
+        order = np.lexsort([ids, digests])
+        begins = np.concatenate([[True], np.diff(digests[order]) != 0])
+        text = np.empty(len(order), np.int64)  # number of each segment's text
+        text[order] = np.cumsum(begins) - 1
+        first = order[begins]  # the segment of each text with the smallest id
+        whole = np.flatnonzero(ids > ids[first][text])
+        found = [(whole, np.zeros(len(whole), np.int64), lengths[whole])]
         data = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
-        # Segments of equal text, one from each slab, are sorted once, for the smallest id.
-        ends = np.cumsum(lengths)
-        order, common = sorted_suffixes(data, ends, LENGTH)
-        owner = np.searchsorted(ends, order, "right")
-        groups = np.flatnonzero(~common)
-        earliest = np.minimum.reduceat(ids[owner], groups) if len(order) else order
-        late = ids[owner] > np.repeat(earliest, np.diff(np.append(groups, len(order))))
-        positions = np.sort(order[late])
-        joined = np.searchsorted(ends, positions, "right")
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(positions) > 1) | (np.diff(joined) > 0)])) if len(positions) else positions
-        last = np.append(first[1:], len(positions)) - 1 if len(positions) else positions
-        owner = joined[first]
-        base = ends[owner] - lengths[owner]
-        found = np.array([content[owner], positions[first] - base, positions[last] - base + LENGTH])
-        cuts = np.searchsorted(slab[owner], np.arange(len(parts) + 1))
-        packed = [found[:, a:b].astype("<i8").tobytes() for a, b in zip(cuts, cuts[1:])]
+        if len(data):
+            places = np.cumsum(lengths * differs) - lengths * differs
+            sorted_once = first[differs[first] > 0]
+            sizes = lengths[sorted_once]
+            ends = np.cumsum(sizes)
+            distinct = data[np.repeat(places[sorted_once] - (ends - sizes), sizes) + np.arange(ends[-1])]
+            owners, starts, stops = _late_ranges(distinct, ends, ids[sorted_once])
+            # Other segments with that text and the same id share its ranges.
+            alike = np.flatnonzero((ids == ids[first][text]) & (differs > 0))
+            alike = alike[np.argsort(text[alike], kind="stable")]
+            which, each = _matches(text[sorted_once][owners], text[alike])
+            found.append((alike[which], starts[each] - (ends - sizes)[owners[each]], stops[each] - (ends - sizes)[owners[each]]))
+        segment, start, stop = map(np.concatenate, zip(*found))
+        by_slab = np.argsort(slab[segment], kind="stable")
+        ranges = np.array([content[segment], start, stop], "<i8")[:, by_slab]
+        cuts = np.searchsorted(slab[segment][by_slab], np.arange(len(parts) + 1))
+        packed = [ranges[:, a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
         out = pa.table({"slab": table["slab"], "repeats": pa.array(packed, pa.binary())})
         return out.filter(pa.array([len(x) > 0 for x in packed]))
 
-    known = recurring.groupBy("slab").agg(F.collect_list(F.struct("bucket", "anchors")).alias("recurring"))
+    known = recurring.groupBy("slab").agg(F.collect_list(F.struct("bucket", "same", "mixed")).alias("recurring"))
     sent = slabs.join(known, "slab").mapInArrow(send, "slab string, bucket long, segments binary, text binary")
     return sent.groupBy("bucket").applyInArrow(sort, "slab string, repeats binary")
 
 
+def _matches(keys: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of equal keys, as indexes into ``sorted_keys`` and into ``keys``."""
+    low = np.searchsorted(sorted_keys, keys)
+    counts = np.searchsorted(sorted_keys, keys, "right") - low
+    each = np.repeat(np.arange(len(keys)), counts)
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + low[each], each
+
+
+def _late_ranges(data: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of strings that also start in one of a smaller id: their string, start and end."""
+    order, common = sorted_suffixes(data, ends, LENGTH)
+    owner = np.searchsorted(ends, order, "right")
+    groups = np.flatnonzero(~common)
+    earliest = np.minimum.reduceat(ids[owner], groups)
+    late = ids[owner] > np.repeat(earliest, np.diff(np.append(groups, len(order))))
+    positions = np.sort(order[late])
+    joined = np.searchsorted(ends, positions, "right")
+    if not len(positions):
+        return positions, positions, positions
+    begins = np.flatnonzero(np.concatenate([[True], (np.diff(positions) > 1) | (np.diff(joined) > 0)]))
+    return joined[begins], positions[begins], positions[np.append(begins[1:], len(positions)) - 1] + LENGTH
+
+
 def _covered(slab: _Slab, repeats: list[bytes]) -> np.ndarray:
     """Which bytes of a slab are part of a repeat."""
     segments = slab.segments
@@ -256,10 +320,8 @@ def _covered(slab: _Slab, repeats: list[bytes]) -> np.ndarray:
         content, start, end = np.concatenate([np.frombuffer(x, "<i8").reshape(3, -1) for x in repeats], axis=1)
         own = np.flatnonzero(~later)
         own = own[np.argsort(segments.content[own], kind="stable")]
-        low = np.searchsorted(segments.content[own], content)
-        counts = np.searchsorted(segments.content[own], content, "right") - low
-        each = np.repeat(np.arange(len(content)), counts)
-        at = segments.starts[own[np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + low[each]]]
+        which, each = _matches(content, segments.content[own])
+        at = segments.starts[own[which]]
         np.add.at(edges, at + start[each], 1)
         np.add.at(edges, at + end[each], -1)
     return np.cumsum(edges[:-1]) > 0
