@@ -128,12 +128,31 @@ def _firsts(segments: Segments, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return chosen, ids[segments.docs[chosen]]
 
 
+def _packed(data: bytes, level: int = 3) -> bytes:
+    """Compressed, with the length in front."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", level).compress(data, asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def _byte_planes(numbers: np.ndarray) -> bytes:
+    """Integers with their first bytes together, then their second ones; compresses well."""
+    return _packed(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes())
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(_unpacked(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class _Slab:
     def __init__(self, row: dict):
         self.number = row["slab"]
         self.ids = np.array([_LAST_ID if x is None else x for x in row["doc_ids"]], np.int64)
         self.offsets = np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)]).astype(np.int64)
-        self.raw = pa.decompress(row["data"], int(self.offsets[-1]), "zstd", asbytes=True)
+        self.raw = _unpacked(row["data"])
         self.data = np.frombuffer(self.raw, np.uint8)
         self.segments = segments_of(self.data, self.offsets)
         self.first, self.first_ids = _firsts(self.segments, self.ids)
@@ -151,7 +170,7 @@ def _lay_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, offsets = flat_bytes(part.column("text"))
             row = {
                 "slab": uuid.uuid4().hex, "doc_ids": part.column("doc_id").to_pylist(),
-                "sizes": np.diff(offsets).tolist(), "data": pa.compress(data.tobytes(), "zstd", asbytes=True),
+                "sizes": np.diff(offsets).tolist(), "data": _packed(data.tobytes(), 6),
             }
             yield pa.RecordBatch.from_pylist([row], _SLAB_SCHEMA)
 
@@ -180,14 +199,14 @@ def _recurring(slabs: DataFrame, buckets: int) -> DataFrame:
             anchors, digests = slab.segments.anchors[slab.first], slab.segments.digests[slab.first]
             rows = []
             for bucket, part in _by_bucket(anchors, buckets):
-                # Anchor and digest, half of each, in one integer.
-                short = anchors[part] >> np.uint64(32) << np.uint64(32) | digests[part] >> np.uint64(32)
-                rows.append((slab.number, bucket, short.tobytes()))
+                # Anchor and digest, half of each, in one integer; steps between them are smaller.
+                short = np.sort(anchors[part] >> np.uint64(32) << np.uint64(32) | digests[part] >> np.uint64(32))
+                rows.append((slab.number, bucket, _byte_planes(np.diff(short, prepend=np.uint64(0)))))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["slab", "bucket", "anchors"])
 
     def match(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x, np.uint64) for x in table["anchors"].to_pylist()]
+        sent = [np.cumsum(_from_planes(x, np.uint64), dtype=np.uint64) for x in table["anchors"].to_pylist()]
         pairs = np.sort(np.concatenate(sent))
         anchors = pairs >> np.uint64(32)
         again = anchors[1:] == anchors[:-1]
@@ -195,7 +214,7 @@ def _recurring(slabs: DataFrame, buckets: int) -> DataFrame:
         recurring = _distinct(anchors[1:][again])
         same, other = [], []
         for x in sent:
-            mine = np.sort(x >> np.uint64(32))
+            mine = x >> np.uint64(32)
             mine = mine[_among(mine, recurring)]
             blend = _among(mine, mixed_ones)
             same.append(mine[~blend].astype("<u4").tobytes())
@@ -241,12 +260,12 @@ def _repeats(slabs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
                 text = b"".join([slab.raw[a:b] for a, b in zip(starts[differs].tolist(), ends[differs].tolist())])
                 digests = segments.digests[chosen].view(np.int64)
                 numbers = np.array([segments.content[chosen], ends - starts, slab.first_ids[part], digests, differs], "<i8")
-                rows.append((slab.number, bucket, numbers.tobytes(), text))
+                rows.append((slab.number, bucket, _byte_planes(numbers.ravel()), _packed(text)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["slab", "bucket", "segments", "text"])
 
     def sort(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, "<i8").reshape(5, -1) for x in table["segments"].to_pylist()]
+        parts = [_from_planes(x, np.int64).reshape(5, -1) for x in table["segments"].to_pylist()]
         content, lengths, ids, digests, differs = np.concatenate(parts, axis=1)
         slab = np.repeat(np.arange(len(parts)), [p.shape[1] for p in parts])
         order = np.lexsort([ids, digests])
@@ -256,7 +275,7 @@ def _repeats(slabs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
         first = order[begins]  # the segment of each text with the smallest id
         whole = np.flatnonzero(ids > ids[first][text])
         found = [(whole, np.zeros(len(whole), np.int64), lengths[whole])]
-        data = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
+        data = np.frombuffer(b"".join(map(_unpacked, table["text"].to_pylist())), np.uint8)
         if len(data):
             places = np.cumsum(lengths * differs) - lengths * differs
             sorted_once = first[differs[first] > 0]
