@@ -31,7 +31,7 @@ WORD_PATTERN = (
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE_PATTERN = f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
 #: Pieces whose ids a task remembers; beyond it, it starts anew.
-REMEMBERED_PIECES = 1 << 20
+REMEMBERED_PIECES = 1 << 19
 #: Marks a special token among pieces.  Lone surrogates cannot occur in a text.
 _SPECIAL = "\ud800"
 _NEVER = np.int64(1) << np.int64(62)
