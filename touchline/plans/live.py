@@ -2,9 +2,9 @@
 
 Each job streams ``feed_lines`` from the data folder with a 2-second trigger,
 runs until every available line is processed, stops, and returns its results
-table.  Results, rejects, rosters and checkpoints live in a fresh folder under
-the session's checkpoint root, so a rerun of the same folder resumes instead of
-double counting.
+table.  Results, rejects, rosters and checkpoints live below ``root``: a second call with
+the same ``root`` resumes where the first stopped.  Without one, each call starts afresh in a
+new folder under the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def _replay(
     root: str | None = None,
 ) -> live.Outputs:
     out = live.Outputs(root or new_workspace(spark, name))
-    lines = live.feed_stream(spark, data_dir, FEED_FILE)
+    lines = live.table_feed_stream(spark, f"{data_dir}/{FEED_FILE}")
     queries = [start(lines, out)]
     if with_rejects:
         queries.append(live.start_rejects(lines, out))
@@ -64,28 +64,28 @@ _BATCH_CORRECTED = [
 ]
 
 
-def live_contribution_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_contribution_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Job 1: each player's metrics and contribution per 2-second feed batch."""
     out = _replay(spark, data_dir, "live_contribution_batches",
-                  lambda lines, o: live.start_batch_scores(lines, o, CORRECTED), with_rejects=True)
+                  lambda lines, o: live.start_batch_scores(lines, o, CORRECTED), with_rejects=True, root=root)
     schema = ("batch_start timestamp, player_id long, pass_accuracy double, duel_effectiveness double, "
               "shot_effectiveness double, free_kick_effectiveness double, contribution double")
     return _results(spark, out, _BATCH_CORRECTED, schema)
 
 
-def live_contribution_batches_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_contribution_batches_as_written(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Job 1 under the legacy rules: 12-key routing, first-tag duels, 3 metrics of 4."""
     out = _replay(spark, data_dir, "live_contribution_batches_as_written",
-                  lambda lines, o: live.start_batch_scores(lines, o, AS_WRITTEN), with_rejects=False)
+                  lambda lines, o: live.start_batch_scores(lines, o, AS_WRITTEN), with_rejects=False, root=root)
     cols = _BATCH_CORRECTED[:5] + ["contribution"]
     schema = ("batch_start timestamp, player_id long, pass_accuracy double, duel_effectiveness double, "
               "shot_effectiveness double, contribution double")
     return _results(spark, out, cols, schema)
 
 
-def live_normalised_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_normalised_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Job 2: per batch, match and player, normalised contribution and performance."""
-    out = _replay(spark, data_dir, "live_normalised_performance", live.start_normalised_performance, with_rejects=True)
+    out = _replay(spark, data_dir, "live_normalised_performance", live.start_normalised_performance, with_rejects=True, root=root)
     cols = ["batch_start", "match_id", "player_id", "contribution", "fouls", "own_goals",
             "factor", "normalised_contribution", "performance"]
     schema = ("batch_start timestamp, match_id long, player_id long, contribution double, fouls long, "
@@ -93,9 +93,9 @@ def live_normalised_performance(spark: SparkSession, data_dir: str) -> DataFrame
     return _results(spark, out, cols, schema)
 
 
-def stream_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_scores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running per-match player scorecard from the feed, as of the last line."""
-    out = _replay(spark, data_dir, "stream_match_scores", live.start_match_scores, with_rejects=True)
+    out = _replay(spark, data_dir, "stream_match_scores", live.start_match_scores, with_rejects=True, root=root)
     cols = ["match_id", "player_id", "pass_accuracy", "duel_effectiveness", "shot_effectiveness",
             "free_kick_effectiveness", "fouls", "own_goals", "contribution", "performance"]
     schema = ("match_id long, player_id long, pass_accuracy double, duel_effectiveness double, "
@@ -104,9 +104,9 @@ def stream_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _results(spark, out, cols, schema)
 
 
-def stream_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_scores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Player scores per 15-minute tumbling window of event time."""
-    out = _replay(spark, data_dir, "stream_window_scores", live.start_window_scores, with_rejects=False)
+    out = _replay(spark, data_dir, "stream_window_scores", live.start_window_scores, with_rejects=False, root=root)
     cols = ["window_start", "window_end", "player_id", "events", "pass_accuracy", "duel_effectiveness",
             "shot_effectiveness", "free_kick_effectiveness", "contribution"]
     schema = ("window_start timestamp, window_end timestamp, player_id long, events long, pass_accuracy double, "

@@ -8,7 +8,6 @@ is a private folder created and registered as the checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     private = tempfile.mkdtemp(prefix="touchline-checkpoints-")
     sc.setCheckpointDir(private)
     return private
@@ -58,6 +59,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     path = f"{checkpoint_root(spark)}/touchline/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path

@@ -31,6 +31,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder (any Hadoop file system)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this module created earlier in the same run."""
     fs, hpath = _fs(spark, path)

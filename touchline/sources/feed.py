@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions import batch_start, is_single_json_value, tag_ids, top_level_keys, utc_timestamp_from_text
+from touchline.functions.timeutil import iso_timestamp
 
 MATCH = "match"
 EVENT = "event"
@@ -68,7 +69,12 @@ def classify(lines: DataFrame) -> DataFrame:
 def typed_events(lines: DataFrame) -> DataFrame:
     """Parse event lines into typed columns (mistyped fields become null)."""
     e = F.from_json(F.col("value"), schemas.FEED_EVENT)
-    parsed = lines.select("seq", "arrived_at", e.alias("e"))
+
+    def text(field: str) -> Column:
+        # The parser turns numbers and objects into text; only a JSON string counts.
+        return F.when(F.col("value").rlike(rf'"{field}"\s*:\s*"'), F.col(f"e.{field}"))
+
+    parsed = lines.select("seq", "arrived_at", "value", e.alias("e"))
     return parsed.select(
         "seq",
         "arrived_at",
@@ -79,9 +85,9 @@ def typed_events(lines: DataFrame) -> DataFrame:
         F.col("e.eventId").alias("event_code"),
         F.col("e.subEventId").alias("sub_event_code"),
         tag_ids(F.col("e.tags")).alias("tag_ids"),
-        F.col("e.matchPeriod").alias("match_period"),
+        text("matchPeriod").alias("match_period"),
         F.col("e.eventSec").alias("event_sec"),
-        F.col("e.ts").try_cast("timestamp").alias("ts"),
+        iso_timestamp(text("ts")).alias("ts"),
     )
 
 

@@ -10,17 +10,16 @@ through a second, stateless query with its own checkpoint.
 
 Scoring batches are 2-second slices of arrival time, expressed as
 2-second event-time windows on ``arrived_at`` (epoch aligned), so the result
-does not depend on how the source is cut into micro-batches.  The arrival
-windows use a watermark, which keeps state bounded; the match and event-time
-window jobs count every event however late it comes, so their state grows with
-the number of keys (use the RocksDB state store for large feeds).
+does not depend on how the source is cut into micro-batches.  Every line counts,
+however late its file lands, so no job has a watermark and state grows with the
+number of keys (use the RocksDB state store for large feeds).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +31,7 @@ from touchline.operators.metrics import AS_WRITTEN, CORRECTED
 from touchline.operators.roster import roster
 from touchline.operators.scoring import positive_zero, with_scores
 from touchline.plans.rosters import read_roster_store, write_roster_store
-from touchline.sinks.tables import path_exists, read_partitioned, upsert_partitions
+from touchline.sinks.tables import is_folder, path_exists, read_partitioned, upsert_partitions
 from touchline.sources import feed
 
 BATCH_TRIGGER = "2 seconds"
@@ -47,6 +46,20 @@ def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parque
     return reader.parquet(source_dir)
 
 
+def table_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a feed table that is either one Parquet file or a folder of part files.
+
+    Spark streams folders only, so a single file is picked from its parent folder by name.
+    A missing table is an error.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"there is no feed table at {path}")
+    if is_folder(spark, path):
+        return feed_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return feed_stream(spark, folder, name, max_files_per_trigger)
+
+
 def socket_feed_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Stream feed lines from a TCP text source, stamped on arrival.
 
@@ -105,8 +118,17 @@ def _replace_keys(key: list[str]):
 
 
 def _preview(df: DataFrame, order: list[str], rows: int) -> None:
-    if rows > 0:
-        df.orderBy(*order).show(rows, truncate=False)
+    """Print the first ``rows`` rows of every arrival batch in ``df``, batch by batch."""
+    if rows <= 0:
+        return
+    place = F.row_number().over(Window.partitionBy("batch_start").orderBy(*order))
+    shown = df.withColumn("place", place).where(F.col("place") <= rows).drop("place").orderBy(*order)
+    batch = None
+    for row in shown.toLocalIterator():
+        if row["batch_start"] != batch:
+            batch = row["batch_start"]
+            print(f"Batch {batch:%Y-%m-%d %H:%M:%S}")
+        print("  " + "  ".join(f"{name}={value}" for name, value in row.asDict().items() if name != "batch_start"))
 
 
 # --- job 1: scores per 2-second arrival batch ------------------------------------
@@ -118,7 +140,6 @@ def start_batch_scores(
     preset: str = CORRECTED,
     trigger: str = BATCH_TRIGGER,
     batch_seconds: int = 2,
-    watermark: str = "30 seconds",
     preview_rows: int = 10,
 ) -> StreamingQuery:
     """Score each player per arrival batch; upsert into ``out.results``.
@@ -131,7 +152,6 @@ def start_batch_scores(
     events = feed.events_as_written(classified) if preset == AS_WRITTEN else feed.events(classified)
     counted = (
         events.where(F.col("player_id").isNotNull())
-        .withWatermark("arrived_at", watermark)
         .groupBy(F.window("arrived_at", f"{batch_seconds} seconds").alias("w"), "player_id")
         .agg(*counter_aggregates())
     )
@@ -165,7 +185,6 @@ def start_normalised_performance(
     out: Outputs,
     trigger: str = BATCH_TRIGGER,
     batch_seconds: int = 2,
-    watermark: str = "30 seconds",
     preview_rows: int = 10,
 ) -> StreamingQuery:
     """Per arrival batch, match and player: contribution, factor, performance.
@@ -198,8 +217,7 @@ def start_normalised_performance(
     )
     record = F.min_by(F.struct("arrived_at", "seq", "value"), F.struct("arrived_at", "seq"))
     counted = (
-        unified.withWatermark("arrived_at", watermark)
-        .groupBy(F.window("arrived_at", f"{batch_seconds} seconds").alias("w"), "match_id", "player_id", "kind")
+        unified.groupBy(F.window("arrived_at", f"{batch_seconds} seconds").alias("w"), "match_id", "player_id", "kind")
         .agg(*counter_aggregates(), F.when(F.col("kind") == F.lit(feed.MATCH), record).alias("record"))
     )
     key = ["batch_start", "match_id", "player_id"]
@@ -228,7 +246,7 @@ def start_normalised_performance(
         store = read_roster_store(spark, out.rosters).join(merged.select("match_id").distinct(), "match_id", "left_semi")
         rows = _attach_factor(merged, store).persist()
         upsert_partitions(rows, out.results, "batch_date", lambda old, new: new)
-        _preview(rows.drop("batch_date"), key, preview_rows)
+        _preview(rows.drop("batch_date").join(scored.select(*key), key, "left_semi"), key, preview_rows)
         rows.unpersist()
         new_rosters.unpersist()
         batch.unpersist()
@@ -243,10 +261,11 @@ def start_normalised_performance(
 
 
 def _store_new_rosters(match_keys: DataFrame, out: Outputs) -> DataFrame:
-    """Write rosters of matches first seen in this micro-batch; return them.
+    """Write rosters whose record is the earliest so far of its match; return them.
 
-    The returned frame is cached: recomputing it after the write would find
-    its matches in the store already.  The caller unpersists it.
+    An earlier record can land later and then replaces the stored one.  A record that is
+    already stored counts again, so a batch that is retried after an interruption does all of
+    its work.  The returned frame is cached; the caller unpersists it.
 
     The store is partitioned by match_id, and every read of it here is a
     semi-join with this micro-batch's matches, so dynamic partition pruning
@@ -261,14 +280,16 @@ def _store_new_rosters(match_keys: DataFrame, out: Outputs) -> DataFrame:
         F.min_by(F.struct("batch_start", "seq", "value"), F.struct("arrived_at", "seq")).alias("r")
     ).select("match_id", "r.*")
     candidates = first.select("match_id")
-    stored = read_roster_store(spark, out.rosters).join(candidates, "match_id", "left_semi").select("match_id").distinct()
-    first = first.join(stored, "match_id", "left_anti").persist()
+    stored = read_roster_store(spark, out.rosters).join(candidates, "match_id", "left_semi")
+    since = stored.groupBy("match_id").agg(F.min("record_batch_micros").alias("since"))
+    earliest = F.col("since").isNull() | (F.unix_micros("batch_start") <= F.col("since"))
+    first = first.join(since, "match_id", "left").where(earliest).drop("since").persist()
     parsed = feed.typed_matches(first.select("seq", F.lit(None).cast("timestamp").alias("arrived_at"), "value"))
     sheets = parsed.select("seq", "teams_data").join(first.select("match_id", "seq", "batch_start"), "seq")
     entries = roster(sheets).join(sheets.select("match_id", "seq", "batch_start"), "match_id").select(
         "*", F.unix_micros("batch_start").alias("record_batch_micros"), F.col("seq").alias("record_seq")
     )
-    if not first.isEmpty():
+    if first.count():
         write_roster_store(entries, out.rosters)
     return first
 
