@@ -3,9 +3,9 @@
 Ids are cut into blocks of fixed length.  Each block starts from a blank model and carries a
 checksum, so it can be read on its own.  For every id three predictions compete: the id that
 last followed the two ids before it (order 2), the one that last followed the id before it
-(order 1), and the block's frequencies of id ranges (order 0).  Their shares of the probability
-follow how often each has been right in the block.  All blocks of a section advance together,
-one id at a time, as rows of numpy arrays.
+(order 1), and the block's frequencies of id ranges (order 0).  The shares of the two guesses
+follow how often each has been right in the block; the frequencies get the rest.  All blocks of
+a section advance together, one id at a time, as rows of numpy arrays.
 """
 
 from __future__ import annotations
@@ -14,76 +14,93 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 #: Slots of a block's memory of what followed a context.
-CONTEXTS = 1024
-_ONE = 1 << 16  # all probabilities of a step add up to this
-_WORD, _LEAST = 16, np.uint64(1 << 32)
-_MASK = np.uint64((1 << 48) - 1)
+CONTEXTS = 512
+#: Ids must be smaller: the coder's 64 bits hold a guess's share, a range's share and an id's place in its range.
+MOST_IDS = 1 << 24
+_GUESS_BITS, _RANGE_BITS = 12, 14  # shares are counted in fractions of these powers of two
+_WORD, _LEAST = np.uint64(16), np.uint64(1 << 48)
+_REFRESH = 32  # steps between updates of the order-0 shares; more often at the start
 
 
 def _id_ranges() -> tuple[np.ndarray, np.ndarray]:
-    """First id and size of each range: four to each power of two, as low ids are more frequent."""
-    starts = [0, 1, 2, 3] + [(4 + k) << e for e in range(30) for k in range(4)]
-    return np.array(starts, np.int64), np.diff([*starts, 1 << 32]).astype(np.int64)
+    """First id of each range and the bits that tell its ids apart: four ranges to each power of two."""
+    powers = [(k, e) for e in range(22) for k in range(4)]
+    return np.array([0, 1, 2, 3, *((4 + k) << e for k, e in powers), MOST_IDS]), np.array([0] * 4 + [e for _, e in powers])
 
 
-_STARTS, _SIZES = _id_ranges()
+_STARTS, _BITS = _id_ranges()
 
 
 class _Model:
     """Predictions for the next id of each block."""
 
     def __init__(self, blocks: int, top_id: int):
+        if top_id >= MOST_IDS:
+            raise ValueError(f"ids must be below {MOST_IDS}")
         self.ranges = int(np.searchsorted(_STARTS, top_id, "right"))
-        self.row, self.order = np.arange(blocks), np.arange(self.ranges + 1, dtype=np.int32)
-        # Cumulative frequencies of id ranges; earlier ranges start with more.
-        self.below = np.tile(np.arange(self.ranges + 1, dtype=np.int32) * 4, (blocks, 1))
-        self.seen = [np.full((blocks, CONTEXTS), -1, np.int32) for _ in range(2)]
-        self.trust = [np.full(blocks, 1 << 12, np.int64) for _ in range(2)]  # share of _ONE
+        self.range_of = np.searchsorted(_STARTS, np.arange(_STARTS[self.ranges]), "right") - 1
+        self.search_steps = self.ranges.bit_length()
+        columns = 1 << self.search_steps  # those after the last range are never reached
+        row = np.arange(blocks)
+        self.memory, self.first = row * CONTEXTS, row * columns
+        self.seen = [np.full(blocks * CONTEXTS, -1, np.int32) for _ in range(2)]
+        self.trust = [np.full(blocks, 1 << 12) for _ in range(2)]  # of 1 << 16
         self.last = [np.zeros(blocks, np.int64) for _ in range(2)]
+        # Column k + 1 counts range k, so that running sums are the ranges' edges.
+        self.counts = np.zeros((blocks, columns), np.int32)
+        self.counts[:, 1 : self.ranges + 1] = 4
+        self.certain = np.minimum(np.arange(columns, dtype=np.int32), self.ranges)  # each range has one for certain
+        self.steps = 0
 
     def predict(self) -> None:
         """Look up what followed the contexts, and share out the probability."""
+        if self.steps % _REFRESH == 0 or self.steps & (self.steps - 1) == 0:
+            total = 4 * self.ranges + 24 * self.steps
+            spare = (1 << _RANGE_BITS) - self.ranges
+            edges = np.cumsum(self.counts, axis=1, dtype=np.int32) * np.int32(spare) // np.int32(total)
+            self.edges = (edges + self.certain).astype(np.int64).ravel()
         one, two = self.last
         keys = one * 40503, one * 40503 + two * 30011 + 7
-        self.slots = [((k ^ (k >> 11)) & (CONTEXTS - 1)) for k in keys]
-        self.guess = [seen[self.row, slot] for seen, slot in zip(self.seen, self.slots)]
-        share_two = np.where(self.guess[1] >= 0, self.trust[1], 0)
-        usable = (self.guess[0] >= 0) & (self.guess[0] != self.guess[1])
-        share_one = np.where(usable, (_ONE - share_two) * self.trust[0] >> 16, 0)
-        self.edges = share_two, share_two + share_one
-        self.left = _ONE - self.edges[1] - self.ranges  # each range has one for certain
-        self.total = self.below[:, -1].astype(np.int64)
-
-    def range_interval(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of an id range's interval in the order-0 share; none is empty."""
-        low = self.edges[1] + which + self.below[self.row, which] * self.left // self.total
-        high = self.edges[1] + which + 1 + self.below[self.row, which + 1] * self.left // self.total
-        return low, high - low
+        self.slots = [((k ^ (k >> 11)) & (CONTEXTS - 1)) + self.memory for k in keys]
+        self.guess = [seen.take(slot) for seen, slot in zip(self.seen, self.slots)]
+        self.known = [guess >= 0 for guess in self.guess]
+        self.share_two = (self.trust[1] >> 4) * self.known[1]
+        usable = self.known[0] & (self.guess[0] != self.guess[1])
+        self.share_one = (((1 << _GUESS_BITS) - self.share_two) * self.trust[0] >> 16) * usable
+        self.guessed = self.share_two + self.share_one
+
+    def guess_interval(self, two: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the share of order 2 (``two``), order 1 (else ``right``) or order 0."""
+        wrong = ~right
+        start = self.share_two * ~two + self.share_one * wrong
+        size = self.share_two * two + self.share_one * (right ^ two) + ((1 << _GUESS_BITS) - self.guessed) * wrong
+        return start.view(np.uint64), size.view(np.uint64)
+
+    def range_interval(self, which: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of an id range's part of the order-0 share; a right guess needs no range."""
+        at, wrong = self.first + which, ~right
+        start = self.edges.take(at) * wrong
+        size = self.edges.take(at + 1) * wrong - start + right * (1 << _RANGE_BITS)
+        return start.view(np.uint64), size.view(np.uint64)
 
     def range_at(self, point: np.ndarray) -> np.ndarray:
-        """The id range whose interval holds ``point``."""
-        which = np.zeros(len(point), np.int64)
-        for step in (64, 32, 16, 8, 4, 2, 1):  # the last range that starts at or before the point
-            tried = np.minimum(which + step, self.ranges - 1)
-            starts = self.edges[1] + tried + self.below[self.row, tried] * self.left // self.total
-            which = np.where(starts <= point, tried, which)
-        return which
+        """The id range whose interval holds ``point``: the last one that starts at or before it."""
+        at = self.first
+        for k in reversed(range(self.search_steps)):
+            at = at + (self.edges.take(at + (1 << k)) <= point) * (1 << k)
+        return at - self.first
 
     def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
         """Take in the ids that came: ``which`` ranges they are in."""
-        for k in (0, 1):
-            known = self.guess[k] >= 0
-            aim = np.where(self.guess[k] == ids, 62000, 1500)
-            self.trust[k] += np.where(known, (aim - self.trust[k]) >> 4, 0)
-            self.seen[k][self.row, self.slots[k]] = ids
-        self.below += (self.order > which.astype(np.int32)[:, None]).view(np.int8) * np.int8(24)
-        full = self.below[:, -1] > 1 << 14
-        if full.any():
-            halved = np.diff(self.below[full], axis=1) + 1 >> 1
-            self.below[full, 1:] = np.cumsum(halved, axis=1)
+        short = ids.astype(np.int32)
+        for guess, known, trust, seen, slot in zip(self.guess, self.known, self.trust, self.seen, self.slots):
+            trust += ((guess == short) * 60500 + 1500 - trust >> 4) * known
+            seen[slot] = short
+        self.counts.reshape(-1)[self.first + which + 1] += 24
         self.last = [ids, self.last[0]]
+        self.steps += 1
 
 
 def _blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,49 +116,46 @@ def _blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def encode_section(ids: np.ndarray, top_id: int) -> list[bytes]:
     """Ids up to ``top_id`` in blocks of bytes, each with its checksum in front."""
     rows, lengths = _blocks(ids)
-    n = len(rows)
-    model, row = _Model(n, top_id), np.arange(n)
-    low, width = np.zeros(n, np.uint64), np.full(n, _MASK)
-    out, at = np.zeros((n, 2 * BLOCK_IDS + 5), np.int64), np.ones(n, np.int64)  # one word for a first carry
-
-    def narrow(start: np.ndarray, size: np.ndarray, unit: np.ndarray) -> None:
-        nonlocal low, width
-        low = low + start.astype(np.uint64) * unit
-        width = size.astype(np.uint64) * unit
-        out[row, at - 1] += (low > _MASK).astype(np.int64)  # carries are settled at the end
-        low &= _MASK
-        small = width < _LEAST
-        out[row[small], at[small]] = (low[small] >> np.uint64(32)).astype(np.int64)
-        at[small] += 1
-        low[small] = (low[small] << np.uint64(_WORD)) & _MASK
-        width[small] <<= np.uint64(_WORD)
-
-    for step in range(int(lengths.max())):
-        value = rows[:, step]
+    n, model = len(rows), _Model(len(rows), top_id)
+    low, width = np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
+    room = 3 * BLOCK_IDS + 2  # an id takes three words at most; one more for a first carry, one for the end
+    out, at = np.zeros(n * room, np.int32), np.arange(n) * room + 1
+
+    for value in np.ascontiguousarray(rows.T[: lengths.max()]):
         model.predict()
-        which = np.searchsorted(_STARTS, value, "right") - 1
-        start, size = model.range_interval(which)
-        two = value == model.guess[1]
-        one = (value == model.guess[0]) & ~two
-        start = np.where(two, 0, np.where(one, model.edges[0], start))
-        size = np.where(two, model.edges[0], np.where(one, model.edges[1] - model.edges[0], size))
-        narrow(start, size, width >> np.uint64(16))
-        guessed = one | two
-        sizes = np.where(guessed, 1, _SIZES[which])
-        narrow(np.where(guessed, 0, value - _STARTS[which]), np.ones(n, np.int64), width // sizes.astype(np.uint64))
+        which = model.range_of.take(value)
+        two, right = value == model.guess[1], value == model.guess[0]
+        right |= two
+        start, size = model.guess_interval(two, right)
+        unit = width >> np.uint64(_GUESS_BITS)
+        step, width = start * unit, size * unit
+        start, size = model.range_interval(which, right)
+        unit = width >> np.uint64(_RANGE_BITS)
+        step += start * unit
+        width = size * unit >> (_BITS.take(which) * ~right).view(np.uint64)
+        step += ((value - _STARTS.take(which)) * ~right).view(np.uint64) * width
+        low += step
+        out[at[low < step] - 1] += 1  # carries are settled at the end
+        small = np.flatnonzero(width < _LEAST)
+        while len(small):
+            out[at[small]] = low[small] >> np.uint64(48)
+            at[small] += 1
+            low[small] <<= _WORD
+            width[small] <<= _WORD
+            small = small[width[small] < _LEAST]
         model.learn(value, which)
-    for _ in range(3):
-        out[row, at] = (low >> np.uint64(32)).astype(np.int64)
-        at += 1
-        low = (low << np.uint64(_WORD)) & _MASK
-    while (over := out >> _WORD).any():
+    end = low + (_LEAST - np.uint64(1))  # one word more names a point inside the last interval
+    out[at[end < low] - 1] += 1
+    out[at] = end >> np.uint64(48)
+    out = out.reshape(n, room)
+    while (over := out >> 16).any():
         out &= 0xFFFF
         out[:, :-1] += over[:, 1:]
-    words = out.astype("<u2")
+    words, ends = out.astype("<u2"), at - np.arange(n) * room + 1
     packed = []
     for k in range(n):
         check = zlib.crc32(rows[k, : lengths[k]].astype("<u4").tobytes())
-        packed.append(check.to_bytes(4, "little") + words[k, 1 : at[k]].tobytes())
+        packed.append(check.to_bytes(4, "little") + words[k, 1 : ends[k]].tobytes())
     return packed
 
 
@@ -154,36 +168,35 @@ def decode_section(packed: list[bytes], count: int, top_id: int) -> np.ndarray:
     words = np.zeros((n, max(map(len, packed)) // 2 + 4), np.uint64)
     for k, block in enumerate(packed):
         words[k, : (len(block) - 4) // 2] = np.frombuffer(block, "<u2", offset=4)
-    model, row = _Model(n, top_id), np.arange(n)
-    code = (words[:, 0] << np.uint64(32)) | (words[:, 1] << np.uint64(16)) | words[:, 2]
-    width, at = np.full(n, _MASK), np.full(n, 3)
-
-    def narrow(start: np.ndarray, size: np.ndarray, unit: np.ndarray) -> None:
-        nonlocal code, width
-        code = code - start.astype(np.uint64) * unit
-        width = size.astype(np.uint64) * unit
-        small = width < _LEAST
-        code[small] = (code[small] << np.uint64(_WORD)) | words[row[small], np.minimum(at[small], words.shape[1] - 1)]
-        at[small] += 1
-        width[small] <<= np.uint64(_WORD)
-
-    for step in range(int(lengths.max())):
+    model, at = _Model(n, top_id), np.arange(n) * words.shape[1] + 4
+    code = words[:, 0] << np.uint64(48) | words[:, 1] << np.uint64(32) | words[:, 2] << _WORD | words[:, 3]
+    width, words = np.full(n, ~np.uint64(0)), words.ravel()
+
+    for k in range(int(lengths.max())):
         model.predict()
-        unit = width >> np.uint64(16)
-        point = np.minimum(code // unit, np.uint64(_ONE - 1)).astype(np.int64)
-        two, guessed = point < model.edges[0], point < model.edges[1]
-        which = model.range_at(point)
-        start, size = model.range_interval(which)
-        start = np.where(two, 0, np.where(guessed, model.edges[0], start))
-        size = np.where(two, model.edges[0], np.where(guessed, model.edges[1] - model.edges[0], size))
-        narrow(start, size, unit)
-        sizes = np.where(guessed, 1, _SIZES[which])
-        unit = width // sizes.astype(np.uint64)
-        inner = np.minimum((code // unit).astype(np.int64), sizes - 1)
-        narrow(inner, np.ones(n, np.int64), unit)
-        value = np.where(two, model.guess[1], np.where(guessed, model.guess[0], _STARTS[which] + inner)).astype(np.int64)
-        rows[:, step] = value
-        model.learn(value, np.searchsorted(_STARTS, value, "right") - 1)
+        unit = width >> np.uint64(_GUESS_BITS)
+        point = np.minimum(code // unit, np.uint64((1 << _GUESS_BITS) - 1)).view(np.int64)
+        two, right = point < model.share_two, point < model.guessed
+        start, size = model.guess_interval(two, right)
+        code -= start * unit
+        width = size * unit
+        unit = width >> np.uint64(_RANGE_BITS)
+        which = model.range_at(np.minimum(code // unit, np.uint64((1 << _RANGE_BITS) - 1)).view(np.int64))
+        start, size = model.range_interval(which, right)
+        code -= start * unit
+        bits = (_BITS.take(which) * ~right).view(np.uint64)
+        width = size * unit >> bits
+        inner = np.minimum(code // width, (np.uint64(1) << bits) - np.uint64(1))
+        code -= inner * width
+        value = np.where(two, model.guess[1], np.where(right, model.guess[0], _STARTS.take(which) + inner.view(np.int64)))
+        small = np.flatnonzero(width < _LEAST)
+        while len(small):
+            code[small] = code[small] << _WORD | words.take(at[small], mode="clip")
+            at[small] += 1
+            width[small] <<= _WORD
+            small = small[width[small] < _LEAST]
+        rows[:, k] = value
+        model.learn(value, model.range_of.take(value))
     for k, block in enumerate(packed):
         if zlib.crc32(rows[k, : lengths[k]].astype("<u4").tobytes()) != int.from_bytes(block[:4], "little"):
             raise ValueError(f"block {k} is damaged: its ids do not match their checksum")

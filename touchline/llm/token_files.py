@@ -1,6 +1,6 @@
 """Token-id files: a corpus as compressed ids in the order of its documents.
 
-A token file set is a Parquet dataset whose rows are sections: whole documents of about two
+A token file set is a Parquet dataset whose rows are sections: whole documents of about four
 million ids, cut into blocks that ``id_coder`` packs.  ``part`` and ``section`` order the
 sections; ``doc_ids`` and ``lengths`` list their documents.
 """
@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +25,17 @@ from touchline.llm.bpe import RememberedIds
 from touchline.llm.id_coder import decode_section, encode_section
 from touchline.llm.text_arrays import slices
 
-SECTION_IDS = 2 << 20
+SECTION_IDS = 4 << 20
+#: What is cut from the end of a word.  Apostrophes stay, as contractions are tokens of their own.
+PUNCTUATION = "!\"#$%&()*+,-./:;<=?@[]^_{|}~"
 SECTION = "part long, section long, doc_ids array<long>, lengths array<long>, top_id long, blocks array<binary>"
 
 
 class WordTokenizer:
-    """Encodes with a ``tokenizers`` vocabulary, each distinct piece between white space once.
+    """Encodes with a ``tokenizers`` vocabulary, each distinct word once.
 
-    Right for vocabularies that drop white space, whose tokens never cross it.
+    Right for vocabularies that lower all letters and drop white space, whose tokens never cross
+    it nor the border between a word and the punctuation after it.
     """
 
     def __init__(self, spec: str):
@@ -37,16 +43,44 @@ class WordTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self.top_id = max(self.library.get_vocab(with_added_tokens=True).values())
-        self.known = RememberedIds()
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
+        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.pieces, self.words = RememberedIds(), RememberedIds()
+
+    def _lowered(self, text: str) -> str:
+        """The text with A-Z lowered, unless that could change its ids.
+
+        It could where a letter composes with the accent after it in one case only, or where it
+        spells a special token.
+        """
+        lowered = text.encode().lower().decode()
+        same = is_normalized("NFC", text) and is_normalized("NFC", lowered)
+        return lowered if same and not any(token in lowered for token in self.special) else text
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of what stands between white space: a word and the punctuation after it."""
+        parts = []
+        for piece in pieces:
+            word = piece.rstrip(PUNCTUATION)
+            if not ("a" <= word[-1:] <= "z" or "à" <= word[-1:] <= "ö"):
+                word = piece
+            parts.append((word, piece[len(word) :]))
+        self.words.learn((x for pair in parts for x in pair), self._encode_words)
+        return [self.words[word] + self.words[rest] for word, rest in parts]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as packed 32-bit integers; null counts as empty."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.known.learn((p for parts in split for p in parts), self._encode)
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        split = [self._lowered(text or "").replace("\n", " ").split(" ") for text in texts]
+        self.pieces.learn((p for parts in split for p in parts), self._encode_pieces)
+        return [b"".join(map(self.pieces.__getitem__, parts)) for parts in split]
+
+
+@cache
+def _loaded(spec: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python process, so that they share the words it knows."""
+    return WordTokenizer(spec)
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id: int) -> None:
@@ -61,7 +95,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each task
-        tokenizer, part, number = WordTokenizer(shared.value), TaskContext.get().partitionId(), 0
+        tokenizer, part, number = _loaded(shared.value), TaskContext.get().partitionId(), 0
         top_id = max(tokenizer.top_id, end_id)
         names: list[int | None] = []
         ids: list[bytes] = []
