@@ -1,8 +1,12 @@
 """Keyed tables: any batching, any order and reruns give the same table."""
 
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from touchline.plans import loads, scores
+from touchline.sinks import tables
 from touchline.sources.archive import read_table
 
 
@@ -39,3 +43,28 @@ def test_score_table_redelivery_replaces_matches(spark, odd, tmp_path):
     after = loads.deliver_matches(partial, path)
     assert after.where((F.col("match_id") == match_id) & (F.col("player_id") == player_id)).count() == 0
     assert after.count() == before - 1
+
+
+def test_replacement_stopped_half_way_loses_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+
+    def deliver(rows):
+        new = spark.createDataFrame(rows, "id long, value string, part int")
+        return tables.upsert_partitions(
+            new, path, "part",
+            lambda old, new: new if old is None else old.join(new.select("id"), "id", "left_anti").unionByName(new),
+        )
+
+    deliver([(1, "a", 0), (2, "b", 0), (3, "c", 1)])
+
+    def stop(*args):  # the old files are gone and the new ones are not there yet
+        shutil.rmtree(f"{path}/part=0")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_put_in_place", stop)
+        with pytest.raises(KeyboardInterrupt):
+            deliver([(2, "B", 0)])
+    expected = [(1, "a", 0), (2, "B", 0), (3, "c", 1)]
+    assert _sorted(deliver([(2, "B", 0)])) == expected  # the retry
+    assert _sorted(deliver([(3, "C", 1)])) == [*expected[:2], (3, "C", 1)]  # the old copy is not applied again
