@@ -2,7 +2,7 @@
 
 import pytest
 
-from touchline.plans import audits, feed, live, loads, reports, rosters, scores
+from touchline.plans import audits, feed, live, loads, matches, reports, rosters, scores
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -48,6 +48,8 @@ CASES = [
     (reports.events_by_type_and_tag, reports.EVENTS_BY_TYPE_AND_TAG_SQL),
     (reports.player_profile_seed, reports.PLAYER_PROFILE_SEED_SQL),
     (reports.events_with_match, reports.EVENTS_WITH_MATCH_SQL),
+    (matches.league_table, matches.LEAGUE_TABLE_SQL),
+    (matches.pass_network, matches.PASS_NETWORK_SQL),
     (loads.event_archive_load, loads.EVENT_ARCHIVE_LOAD_SQL),
     (loads.match_archive_load, loads.MATCH_ARCHIVE_LOAD_SQL),
     (loads.player_register_upsert, loads.PLAYER_REGISTER_UPSERT_SQL),
@@ -63,6 +65,7 @@ CASES = [
     (feed.feed_match_scorecard, feed.FEED_MATCH_SCORECARD_SQL),
     (live.live_contribution_batches, live.LIVE_CONTRIBUTION_BATCHES_SQL),
     (live.live_contribution_batches_as_written, live.LIVE_CONTRIBUTION_BATCHES_AS_WRITTEN_SQL),
+    (live.live_player_discipline, live.LIVE_PLAYER_DISCIPLINE_SQL),
     (live.live_normalised_performance, live.LIVE_NORMALISED_PERFORMANCE_SQL),
     (live.stream_match_scores, live.STREAM_MATCH_SCORES_SQL),
     (live.stream_window_scores, live.STREAM_WINDOW_SCORES_SQL),

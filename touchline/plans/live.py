@@ -83,6 +83,13 @@ def live_contribution_batches_as_written(spark: SparkSession, data_dir: str, roo
     return _results(spark, out, cols, schema)
 
 
+def live_player_discipline(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each player's fouls and own goals per 2-second feed batch."""
+    out = _replay(spark, data_dir, "live_player_discipline", live.start_batch_discipline, with_rejects=False, root=root)
+    schema = "batch_start timestamp, player_id long, fouls long, own_goals long"
+    return _results(spark, out, ["batch_start", "player_id", "fouls", "own_goals"], schema)
+
+
 def live_normalised_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Job 2: per batch, match and player, normalised contribution and performance."""
     out = _replay(spark, data_dir, "live_normalised_performance", live.start_normalised_performance, with_rejects=True, root=root)
@@ -139,6 +146,13 @@ SELECT batch_start, player_id, pass_accuracy, duel_effectiveness, shot_effective
 FROM scores
 """
 
+LIVE_PLAYER_DISCIPLINE_SQL = f"""
+WITH {_FE}
+SELECT batch_start, player_id, count(*) FILTER (event_code = 2) AS fouls,
+       count(*) FILTER (list_contains(tag_ids, 102)) AS own_goals
+FROM fe GROUP BY batch_start, player_id
+"""
+
 _FE_AS_WRITTEN = _feed_events(FEED_EVENTS_AS_WRITTEN_SQL, "e.player_id IS NOT NULL")
 _AS_WRITTEN_CONTRIBUTION = r5("(" + r5("pass_accuracy + duel_effectiveness") + " + shot_effectiveness) / 4::DOUBLE")
 

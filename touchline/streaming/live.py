@@ -177,6 +177,30 @@ def start_batch_scores(
     )
 
 
+def start_batch_discipline(lines: DataFrame, out: Outputs, trigger: str = BATCH_TRIGGER, batch_seconds: int = 2) -> StreamingQuery:
+    """Count each player's fouls and own goals per arrival batch; upsert into ``out.results``."""
+    events = feed.events(feed.classify(lines)).where(F.col("player_id").isNotNull())
+    counted = (
+        events.groupBy(F.window("arrived_at", f"{batch_seconds} seconds").alias("w"), "player_id")
+        .agg(*counter_aggregates())
+        .select(F.col("w.start").alias("batch_start"), "player_id", "fouls", "own_goals")
+    )
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_date", utc_day(F.col("batch_start"))).persist()
+        if not rows.isEmpty():
+            upsert_partitions(rows, out.results, "batch_date", _replace_keys(["batch_start", "player_id"]))
+        rows.unpersist()
+
+    return (
+        counted.writeStream.outputMode("update")
+        .option("checkpointLocation", out.checkpoint("discipline"))
+        .trigger(processingTime=trigger)
+        .foreachBatch(merge_batch)
+        .start()
+    )
+
+
 # --- job 2: normalised contribution and performance per batch ---------------------
 
 
