@@ -50,6 +50,12 @@ def test_exact_groups(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(last.values())
 
 
+def test_repeated_texts_under_one_id_all_stay(spark):
+    rows = [(i, t, "x", "y") for i in (7, None) for t in (f"first {i}", f"second {i}", f"first {i}", f"second {i}")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, {r: 0 for r in spark.createDataFrame(rows, SCHEMA).collect()}))
+
+
 def test_near_groups(spark, texts):
     def shingles(t):
         found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())

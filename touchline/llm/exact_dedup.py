@@ -84,4 +84,6 @@ def drop_copies(docs: DataFrame) -> DataFrame:
         chosen = kept.where(condition)
         return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["kept_id"]) & (digest == chosen["text_sha256"]), "left_semi")
 
-    return rows("rows = 1").unionByName(rows("rows > 1").dropDuplicates(["doc_id"]))
+    mark = "_".join(["digest", *docs.columns])  # longer than any column's name
+    repeated = rows("rows > 1").withColumn(mark, digest).dropDuplicates(["doc_id", mark]).drop(mark)
+    return rows("rows = 1").unionByName(repeated)
