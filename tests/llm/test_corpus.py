@@ -72,6 +72,31 @@ def test_near_groups(spark, texts):
     assert got == dict(enumerate(root))
 
 
+def test_variants_of_a_text_with_the_largest_id(spark):
+    r = random.Random(8)
+    original = [f"o{k}" for k in range(200)]
+    variants = []
+    for i in range(600):
+        changed = {k + r.randrange(30): f"v{i}" for k in (10, 60, 110, 160)}
+        variants.append(" ".join(changed.get(k, w) for k, w in enumerate(original)))
+    got = near_dedup.near_groups(frame(spark, [*variants, " ".join(original)])).collect()
+    assert {(x.group_id, x.group_size) for x in got} == {(0, 601)}
+
+
+def test_pairs_by_rarest_shingles_are_complete(spark, texts, monkeypatch):
+    monkeypatch.setattr(near_dedup, "band_pairs", lambda nodes: nodes.selectExpr("node", "node as other").limit(0))
+    test_near_groups(spark, texts)
+
+
+def test_near_copies_under_a_repeated_id(spark):
+    r = random.Random(9)
+    a, b = words(r, 100), words(r, 100)
+    rows = [(3, a), (5, a + " tail"), (5, b), (8, b), (9, b + " tail")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA)
+    assert sorted((x.doc_id, x.group_id, x.group_size) for x in near_dedup.near_groups(docs).collect()) == [(3, 3, 2), (5, 3, 2), (5, 5, 3), (8, 5, 3), (9, 5, 3)]
+    assert sorted((x.doc_id, x.text) for x in near_dedup.drop_near_copies(docs).collect()) == [(3, a), (5, b)]
+
+
 def test_repeated_passages(spark, texts):
     seen, expected = {}, {}
     for i, t in enumerate(texts):

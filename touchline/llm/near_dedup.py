@@ -6,26 +6,36 @@ weight as the rate, each to a random register; a register keeps the shingle that
 A shingle stops once its next arrival is later than all registers' first ones.  Two documents
 agree in a register with a probability equal to their probability Jaccard similarity.
 
-Documents that agree in a band of registers are compared with the band's smallest document
-alone, so candidates grow with the documents, not with the pairs in a group.
+Candidates come in two steps.  Documents that agree in a band of registers are compared with the
+band's most typical document, which links most near copies at a cost that grows with the documents,
+not with the pairs in a group.  A join on the rarest shingles then finds every link that is left
+between the groups so far: two similar documents cannot differ in all of their rarest shingles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.components import components
 from touchline.llm.tables import stored
-from touchline.llm.text_arrays import flat_bytes, map_text, mixed, words_of
+from touchline.llm.text_arrays import flat_bytes, map_text, mixed, slices, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 25 bands of 5 registers miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, BAND_WIDTH = 25, 5
 REGISTERS = BANDS * BAND_WIDTH
+#: Shingles are counted in so many buckets; the counts only order them, from rare to common.
+COUNT_BUCKETS = 1 << 16
+_SHARE_BITS = 24
+#: Bits that tell which texts may be needed; 8 MB in all.
+MARK_SLOTS = 1 << 26
 #: Each band is also read on into the next one.  Where many documents share a passage, they
 #: meet in short bands; true near copies among them still find each other in long ones.
 LONG_BAND = 10
@@ -79,8 +89,52 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_rows
     return holder.reshape(n_rows, REGISTERS)
 
 
-def _sketch_columns(part: pa.RecordBatch) -> list:
-    """Content digest (two longs) and band keys; no keys for a text without words."""
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """In how many texts the shingles of each bucket occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNT_BUCKETS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes = shingles(part.column("text"))[1]
+                total += np.bincount((hashes % np.uint64(COUNT_BUCKETS)).astype(np.int64), minlength=COUNT_BUCKETS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+
+    sums = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    out = np.zeros(COUNT_BUCKETS, np.int64)
+    for bucket, n in sums.collect():  # one row for each bucket
+        out[bucket] = n
+    return out
+
+
+def _rarest(
+    rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_rows: int, counts: np.ndarray, similarity: float
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text's rarest shingles, and how far its shingles are from common ones on average.
+
+    Of each text come as many shingles as hold more than ``1 - similarity`` of its weight.  Each is
+    an integer of its hash and, in the lowest bits, the share of the weight that is rarer still.
+    """
+    common = counts[(hashes % np.uint64(COUNT_BUCKETS)).astype(np.int64)]
+    totals = np.bincount(rows, weights, n_rows)
+    oddness = -np.bincount(rows, weights * np.log1p(common), n_rows) / np.maximum(totals, 1)
+    order = np.lexsort([hashes, common, rows])
+    sums = np.cumsum(weights[order]) - weights[order]
+    edges = np.searchsorted(rows, np.arange(n_rows + 1))
+    filled = edges[:-1] < edges[1:]
+    begins = np.zeros(n_rows)
+    begins[filled] = sums[edges[:-1][filled]]
+    rarer = (sums - begins[rows]) / totals[rows]
+    chosen = rarer <= 1 - similarity + 1e-9
+    packed = hashes[order] << np.uint64(_SHARE_BITS) | (rarer * (1 << _SHARE_BITS)).astype(np.uint64)
+    cuts = np.searchsorted(rows[chosen], np.arange(n_rows + 1))
+    packed = packed[chosen].view(np.int64)
+    return [packed[i:j] for i, j in zip(cuts, cuts[1:])], oddness
+
+
+def _sketch_columns(part: pa.RecordBatch, counts: np.ndarray, similarity: float) -> list:
+    """Content digest (two longs), band keys, rarest shingles and oddness; no keys for a text without words."""
     rows, hashes, weights = shingles(part.column("text"))
     n = part.num_rows
     marks = signatures(rows, hashes, weights, n)
@@ -98,7 +152,8 @@ def _sketch_columns(part: pa.RecordBatch) -> list:
                 key = mixed(key ^ wrapped[:, j])
             keys[:, band + BANDS * k] = key
     present = np.bincount(rows, minlength=n) > 0
-    return [*digests, [k if p else None for k, p in zip(keys.view(np.int64), present)]]
+    bands = [k if p else None for k, p in zip(keys.view(np.int64), present)]
+    return [*digests, bands, *_rarest(rows, hashes, weights, n, counts, similarity)]
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -124,16 +179,119 @@ def _similarity_columns(part: pa.RecordBatch) -> list:
     return [[probability_jaccard(a, b) for a, b in zip(*sides)]]
 
 
-def near_links(sketches: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Verified links (``a``, ``b``, ``similarity``) between documents of different content."""
-    keys = sketches.select("node", F.explode("bands").alias("key"))
-    least = keys.groupBy("key").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = keys.join(least, "key").where("node <> other").select("node", "other").distinct()
-    left = texts.select(F.col("doc_id").alias("node"), "text")
-    right = texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
-    both = pairs.join(left, "node").join(right, "other")
+def _with_marks(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose ``mark`` is not in ``wanted``, so that few texts are shuffled."""
+    slot = F.col("mark").bitwiseAND(MARK_SLOTS - 1)
+    bit = F.expr("shiftleft(1L, CAST(mark & 63 AS INT))")
+    table = wanted.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(MARK_SLOTS // 64, np.uint64)
+    bits[table["place"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("mark").to_numpy() & (MARK_SLOTS - 1)
+            found = shared.value[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)
+            yield batch.filter(pa.array(found.astype(bool)))
+
+    return texts.mapInArrow(choose, texts.schema)
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (``node``, ``other``) that are similar, as links (``a``, ``b``)."""
+    pairs = stored(pairs, "near-pairs")
+    ends = pairs.select("node").union(pairs.select("other")).distinct()
+    wanted = stored(nodes.join(ends, "node").select("node", "doc_id", "mark"), "near-wanted")
+    # Rows that repeat id and text fetch the same text.
+    found = stored(_with_marks(texts, wanted).join(wanted, ["doc_id", "mark"]).select("node", "text").dropDuplicates(["node"]), "near-texts")
+    both = pairs.join(found, "node").join(found.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
     scored = map_text(both, {"similarity": "double"}, lambda: _similarity_columns, keep=["node", "other"])
-    return scored.where(F.col("similarity") >= similarity).select(F.col("node").alias("a"), F.col("other").alias("b"), "similarity")
+    return stored(scored.where(F.col("similarity") >= similarity).select(F.col("node").alias("a"), F.col("other").alias("b")), "near-links")
+
+
+def band_pairs(nodes: DataFrame) -> DataFrame:
+    """Each node with the most typical one of every band it is in."""
+    keys = nodes.select("node", "oddness", F.explode("bands").alias("key"))
+    typical = keys.groupBy("key").agg(F.min_by("node", "oddness").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = keys.join(typical, "key").where("node <> other")
+    return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+
+
+def can_be_similar(a: np.ndarray, b: np.ndarray, counts: np.ndarray, similarity: float) -> bool:
+    """Whether two documents' rarest shingles leave room for ``similarity``.
+
+    Up to where the first of the two lists ends, all that the documents do not share is known.
+    """
+    keys = [x.view(np.uint64) >> np.uint64(_SHARE_BITS) for x in (a, b)]
+    common = [counts[(k % np.uint64(COUNT_BUCKETS)).astype(np.int64)] for k in keys]
+    count, key = min((c[-1], k[-1]) for c, k in zip(common, keys))
+    bound = 0.0
+    for x, k, c, others in zip((a, b), keys, common, reversed(keys)):
+        weights = np.diff(x & ((1 << _SHARE_BITS) - 1), append=0)
+        weights[-1] = 0  # not known
+        alone = ((c < count) | (c == count) & (k <= key)) & ~np.isin(k, others)
+        bound += 1 / (1 - weights[alone].sum() / (1 << _SHARE_BITS))
+    return bound <= 1 + 1 / similarity + 1e-4
+
+
+def _promising(pairs: DataFrame, nodes: DataFrame, counts: Broadcast, similarity: float) -> DataFrame:
+    """``pairs`` without those that their rarest shingles rule out."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for name in ("rarest", "other_rarest"):
+                column = batch.column(name)
+                values, cuts = column.values.to_numpy(), column.offsets.to_numpy()
+                sides.append([values[i:j] for i, j in zip(cuts, cuts[1:])])
+            possible = [can_be_similar(a, b, counts.value, similarity) for a, b in zip(*sides)]
+            yield batch.select(["node", "other"]).filter(pa.array(possible, pa.bool_()))
+
+    lists = nodes.select("node", "rarest")
+    both = pairs.join(lists, "node").join(lists.toDF("other", "other_rarest"), "other")
+    return both.mapInArrow(choose, "node long, other long")
+
+
+def remaining_pairs(nodes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of nodes in different groups that can be similar, by their rarest shingles.
+
+    Let two documents share the parts X and Y of their weights.  Their similarity is at most
+    1 / (1/X + 1/Y - 1).  What is rarer than the first shingle they share is in neither part.
+    """
+    shingle = F.explode("rarest").alias("shingle")
+    filed = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), shingle)
+    share = F.col("shingle").bitwiseAND((1 << _SHARE_BITS) - 1) / float(1 << _SHARE_BITS)
+    same = Window.partitionBy(F.shiftrightunsigned("shingle", _SHARE_BITS))
+    across = filed.withColumn("low", F.min("root").over(same)).withColumn("high", F.max("root").over(same)).where("low < high")
+    key = F.shiftrightunsigned("shingle", _SHARE_BITS).alias("key")
+    left = stored(across.select("node", "root", key, (1 / (1 - share)).alias("least")), "near-shingles")
+    right = left.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "least")))
+    possible = (F.col("root") < F.col("other_root")) & (F.col("least") + F.col("other_least") <= 1 + 1 / similarity + 1e-6)
+    return left.join(right, "key").where(possible).select("node", F.col("other_node").alias("other")).distinct()
+
+
+def _grouped_rows(docs: DataFrame, similarity: float) -> DataFrame:
+    """Rows of ``docs`` that have an id: ``doc_id``, ``mark`` (a hash of the text), ``row`` (a number) and ``root``."""
+    named = docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).where("doc_id is not null")
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(named))
+    added = {"high": "long", "low": "long", "bands": "array<long>", "rarest": "array<long>", "oddness": "double"}
+
+    def prepare():
+        return lambda part: _sketch_columns(part, counts.value, similarity)
+
+    sketches = map_text(named, added, prepare, keep=["doc_id", "mark"])
+    sketches = stored(sketches.withColumn("row", F.monotonically_increasing_id()), "near-sketches")
+    worded = sketches.where("bands is not null")
+    classes = worded.groupBy("high", "low").agg(F.min("row").alias("node"))
+    members = stored(worded.select("doc_id", "mark", "row", "high", "low").join(classes, ["high", "low"]).drop("high", "low"), "near-members")
+    firsts = members.where("row = node").select("row")
+    nodes = worded.join(firsts, "row").withColumnRenamed("row", "node")
+    links = _verified(band_pairs(nodes), nodes, named, similarity)
+    possible = _promising(stored(remaining_pairs(nodes, components(links), similarity), "near-possible"), nodes, counts, similarity)
+    more = _verified(possible, nodes, named, similarity)
+    rooted = members.join(components(links.unionByName(more)), "node", "left")
+    alone = sketches.where("bands is null").select("doc_id", "mark", "row", F.col("row").alias("root"))
+    return rooted.select("doc_id", "mark", "row", F.coalesce("root", "node").alias("root")).unionByName(alone)
 
 
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -145,29 +303,21 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     whatever their number.  Texts without a word (null and empty ones too) stand alone, and so
     does a row without an id.  Rows that repeat an id are grouped by their own texts.
     """
-    named = docs.select("doc_id", "text").where("doc_id is not null")
-    sketches = stored(
-        map_text(named, {"high": "long", "low": "long", "bands": "array<long>"}, lambda: _sketch_columns, keep=["doc_id"]),
-        "near-sketches",
-    )
-    worded = sketches.where("bands is not null")
-    nodes = worded.groupBy("high", "low").agg(F.min("doc_id").alias("node"))
-    members = stored(
-        worded.join(nodes, ["high", "low"]).select("doc_id", "node", F.when(F.col("doc_id") == F.col("node"), F.col("bands")).alias("bands")),
-        "near-members",
-    )
-    links = stored(near_links(members.where("bands is not null").select("node", "bands"), named, similarity), "near-links")
-    rooted = members.join(components(links), "node", "left").select("doc_id", F.coalesce("root", "node").alias("group_id"))
-    sizes = rooted.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    grouped = rooted.join(sizes, "group_id").select("doc_id", "group_id", "group_size")
-    alone = sketches.where("bands is null").select("doc_id").unionByName(docs.where("doc_id is null").select("doc_id"))
-    return grouped.unionByName(alone.select("doc_id", F.col("doc_id").alias("group_id"), F.lit(1).cast("long").alias("group_size")))
+    rows = stored(_grouped_rows(docs, similarity).select("doc_id", "root"), "near-rows")
+    groups = rows.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
+    unnamed = docs.where("doc_id is null").select("doc_id", F.col("doc_id").alias("group_id"), F.lit(1).cast("long").alias("group_size"))
+    return rows.join(groups, "root").select("doc_id", "group_id", "group_size").unionByName(unnamed)
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near copies, that of the smallest doc_id.
 
-    An id that repeats goes only if all of its rows are copies of other documents.
+    Rows that repeat an id stay or go by their own texts; rows that repeat both id and text stay
+    or go together.
     """
-    copies = near_groups(docs, similarity).groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("group_id")).alias("copy"))
-    return docs.join(copies.where("copy").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(_grouped_rows(docs, similarity), "near-rows")
+    kept = rows.groupBy("root").agg(F.min("doc_id").alias("least"))
+    kept = rows.join(kept, "root").where("doc_id = least").groupBy("root", "doc_id").agg(F.min("mark").alias("kept_mark"))
+    copies = rows.join(kept.select("root", F.col("doc_id").alias("kept_id"), "kept_mark"), "root")
+    copies = copies.where("doc_id <> kept_id or mark <> kept_mark").select(F.col("doc_id").alias("copy_id"), "mark").distinct()
+    return docs.join(copies, (docs["doc_id"] == copies["copy_id"]) & (F.xxhash64(docs["text"]) == copies["mark"]), "left_anti")
