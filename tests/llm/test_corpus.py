@@ -97,7 +97,11 @@ def test_near_copies_under_a_repeated_id(spark):
     assert sorted((x.doc_id, x.text) for x in near_dedup.drop_near_copies(docs).collect()) == [(3, a), (5, b)]
 
 
-def test_repeated_passages(spark, texts):
+@pytest.mark.parametrize("crowd", [1, repeat_removal.CROWD])  # strings by their own hashes, or by suffix sorting
+def test_repeated_passages(spark, texts, crowd):
+    r = random.Random(6)
+    passage = words(r, 30)
+    texts = [*texts, *(f"{words(r, 9)} {passage} {words(r, 9)}" for _ in range(60))]
     seen, expected = {}, {}
     for i, t in enumerate(texts):
         raw = (t or "").encode()
@@ -106,7 +110,7 @@ def test_repeated_passages(spark, texts):
             if seen.setdefault(raw[k : k + 50], i) < i:
                 kept[k : k + 50] = False
         expected[i] = np.frombuffer(raw, np.uint8)[kept].tobytes()
-    assert {r.doc_id: bytes(r.kept) for r in repeat_removal.remove_repeats(frame(spark, texts)).collect()} == expected
+    assert {r.doc_id: bytes(r.kept) for r in repeat_removal.remove_repeats(frame(spark, texts), crowd).collect()} == expected
 
 
 @pytest.mark.parametrize("block_bytes", [1, 1 << 20])  # one automaton for each item, or for all

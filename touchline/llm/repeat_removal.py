@@ -10,7 +10,8 @@ first: every string of that length is filed under the smallest hash of the 24-by
    same segment or in different ones.
 3. Each slab sends digests of its segments under recurring anchors to the buckets, and their
    texts where they differ.  A bucket sorts the suffixes of the distinct texts and reads repeats
-   off neighbours with common prefixes.
+   off neighbours with common prefixes.  Where an anchor has very many texts, as at the edges of a
+   common passage, its strings go to buckets of their own hashes instead.
 4. Each slab cuts the repeats out of its texts.
 
 Slabs and buckets have a fixed size; their number grows with the corpus.
@@ -37,11 +38,15 @@ PIECE = 24
 SLAB_BYTES = 2 << 20
 #: Corpus bytes for each bucket; about one in fourteen bytes starts an anchor.
 BUCKET_BYTES = 3 << 20
+#: Different segment texts under one anchor that a bucket sorts at most.
+CROWD = 2000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 _CACHED_BYTES = 64 << 10
 _LAST_ID = np.iinfo(np.int64).max
+#: What a bucket is told about a segment: to compare its digest (0), to sort its text, or that it repeats.
+_SORTED, _KNOWN = 1, 2
 
 
 class Segments(NamedTuple):
@@ -188,10 +193,57 @@ def _by_bucket(anchors: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndar
         yield int(places[part[0]]), part
 
 
-def _recurring(slabs: DataFrame, buckets: int) -> DataFrame:
+def _string_digests(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Digests of the strings of ``LENGTH`` bytes at ``positions``."""
+    out = np.empty(len(positions), np.uint64)
+    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+    for k in range(0, len(positions), 1 << 16):
+        part = positions[k : k + (1 << 16)]
+        padded = np.zeros((len(part), -(-LENGTH // 8) * 8), np.uint8)
+        padded[:, :LENGTH] = strings[part]
+        digest = np.full(len(part), _BASE, np.uint64)
+        for word in padded.view(np.uint64).T:
+            digest = mixed(digest ^ word)
+        out[k : k + (1 << 16)] = digest
+    return out
+
+
+def _string_rows(slab: _Slab, part: np.ndarray, buckets: int) -> Iterator[tuple[str, int, bytes, bytes]]:
+    """The strings of some segments, as segments of their own, for the buckets of their digests.
+
+    Of each string go only those of the slab's smallest id.  The others are repeats already; they
+    go, as ranges, to one bucket that hands them back.
+    """
+    chosen = slab.first[part]
+    starts, content = slab.segments.starts[chosen], slab.segments.content[chosen]
+    counts = slab.segments.ends[chosen] - starts - LENGTH + 1
+    which = np.repeat(np.arange(len(part)), counts)
+    offsets = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+    digests, ids = _string_digests(slab.data, starts[which] + offsets), slab.first_ids[part][which]
+    order = np.lexsort([ids, digests])
+    begins = np.concatenate([[True], digests[order][1:] != digests[order][:-1]])
+    late = np.empty(len(order), bool)
+    late[order] = ids[order] > ids[order[begins]][np.cumsum(begins) - 1]
+    early = np.flatnonzero(~late)
+    for bucket, x in _by_bucket(digests[early], buckets):
+        x = early[x]
+        same = np.zeros(len(x), np.int64)
+        numbers = np.array([content[which[x]], same + LENGTH, ids[x], digests[x].view(np.int64), same, offsets[x]], "<i8")
+        yield slab.number, bucket, _byte_planes(numbers.ravel()), _packed(b"")
+    late = np.flatnonzero(late)
+    if len(late):
+        begins = np.flatnonzero(np.concatenate([[True], (np.diff(late) > 1) | (np.diff(which[late]) > 0)]))
+        first, last = late[begins], late[np.append(begins[1:], len(late)) - 1]
+        same = np.zeros(len(first), np.int64)
+        numbers = np.array([content[which[first]], offsets[last] - offsets[first] + LENGTH, same + _LAST_ID, same, same + _KNOWN, offsets[first]], "<i8")
+        yield slab.number, int(slab.number, 16) % buckets, _byte_planes(numbers.ravel()), _packed(b"")
+
+
+def _recurring(slabs: DataFrame, buckets: int, crowd: int) -> DataFrame:
     """For each slab, its anchors (their upper halves, packed) that recur.
 
-    ``same`` lists those whose segments all have one text, ``mixed`` the others.
+    ``same`` lists those whose segments all have one text, ``crowded`` those with more than
+    ``crowd`` texts, ``mixed`` the others.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,19 +264,23 @@ def _recurring(slabs: DataFrame, buckets: int) -> DataFrame:
         again = anchors[1:] == anchors[:-1]
         mixed_ones = _distinct(anchors[1:][again & (pairs[1:] != pairs[:-1])])
         recurring = _distinct(anchors[1:][again])
-        same, other = [], []
+        held, texts = np.unique(_distinct(pairs) >> np.uint64(32), return_counts=True)
+        crowded_ones = held[texts > crowd]
+        same, other, crowded = [], [], []
         for x in sent:
             mine = x >> np.uint64(32)
             mine = mine[_among(mine, recurring)]
             blend = _among(mine, mixed_ones)
             same.append(mine[~blend].astype("<u4").tobytes())
-            other.append(mine[blend].astype("<u4").tobytes())
-        columns = [table["slab"], table["bucket"], pa.array(same, pa.binary()), pa.array(other, pa.binary())]
-        found = pa.array([len(a) + len(b) > 0 for a, b in zip(same, other)])
-        return pa.table(columns, names=["slab", "bucket", "same", "mixed"]).filter(found)
+            many = _among(mine, crowded_ones)
+            other.append(mine[blend & ~many].astype("<u4").tobytes())
+            crowded.append(mine[blend & many].astype("<u4").tobytes())
+        columns = [table["slab"], table["bucket"], *(pa.array(x, pa.binary()) for x in (same, other, crowded))]
+        found = pa.array([any(x) for x in zip(same, other, crowded)])
+        return pa.table(columns, names=["slab", "bucket", "same", "mixed", "crowded"]).filter(found)
 
     sent = slabs.mapInArrow(send, "slab string, bucket long, anchors binary")
-    return sent.groupBy("bucket").applyInArrow(match, "slab string, bucket long, same binary, mixed binary")
+    return sent.groupBy("bucket").applyInArrow(match, "slab string, bucket long, same binary, mixed binary, crowded binary")
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -246,45 +302,51 @@ def _repeats(slabs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
         for row in _rows(batches):
             slab = _Slab(row)
             segments, anchors = slab.segments, slab.segments.anchors[slab.first]
-            wanted = {x["bucket"]: [np.frombuffer(x[k], "<u4") for k in ("same", "mixed")] for x in row["recurring"]}
-            rows = []
+            wanted = {x["bucket"]: [np.frombuffer(x[k], "<u4") for k in ("same", "mixed", "crowded")] for x in row["recurring"]}
+            rows, crowded = [], []
             for bucket, part in _by_bucket(anchors, buckets):
                 if bucket not in wanted:
                     continue
                 short = (anchors[part] >> np.uint64(32)).astype(np.uint32)
+                crowded.append(part[_among(short, wanted[bucket][2])])
                 differs = _among(short, wanted[bucket][1])
                 sent = differs | _among(short, wanted[bucket][0])
                 part, differs = part[sent], differs[sent]
+                if not len(part):
+                    continue
                 chosen = slab.first[part]
                 starts, ends = segments.starts[chosen], segments.ends[chosen]
                 text = b"".join([slab.raw[a:b] for a, b in zip(starts[differs].tolist(), ends[differs].tolist())])
                 digests = segments.digests[chosen].view(np.int64)
-                numbers = np.array([segments.content[chosen], ends - starts, slab.first_ids[part], digests, differs], "<i8")
+                numbers = np.array([segments.content[chosen], ends - starts, slab.first_ids[part], digests, differs, np.zeros(len(part), np.int64)], "<i8")
                 rows.append((slab.number, bucket, _byte_planes(numbers.ravel()), _packed(text)))
+            if any(map(len, crowded)):
+                rows.extend(_string_rows(slab, np.concatenate(crowded), buckets))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["slab", "bucket", "segments", "text"])
 
     def sort(table: pa.Table) -> pa.Table:
-        parts = [_from_planes(x, np.int64).reshape(5, -1) for x in table["segments"].to_pylist()]
-        content, lengths, ids, digests, differs = np.concatenate(parts, axis=1)
+        parts = [_from_planes(x, np.int64).reshape(6, -1) for x in table["segments"].to_pylist()]
+        content, lengths, ids, digests, kinds, offsets = np.concatenate(parts, axis=1)
         slab = np.repeat(np.arange(len(parts)), [p.shape[1] for p in parts])
         order = np.lexsort([ids, digests])
         begins = np.concatenate([[True], np.diff(digests[order]) != 0])
         text = np.empty(len(order), np.int64)  # number of each segment's text
         text[order] = np.cumsum(begins) - 1
         first = order[begins]  # the segment of each text with the smallest id
-        whole = np.flatnonzero(ids > ids[first][text])
-        found = [(whole, np.zeros(len(whole), np.int64), lengths[whole])]
+        whole = np.flatnonzero((ids > ids[first][text]) | (kinds == _KNOWN))
+        found = [(whole, offsets[whole], offsets[whole] + lengths[whole])]
+        differs = kinds == _SORTED
         data = np.frombuffer(b"".join(map(_unpacked, table["text"].to_pylist())), np.uint8)
         if len(data):
             places = np.cumsum(lengths * differs) - lengths * differs
-            sorted_once = first[differs[first] > 0]
+            sorted_once = first[differs[first]]
             sizes = lengths[sorted_once]
             ends = np.cumsum(sizes)
             distinct = data[np.repeat(places[sorted_once] - (ends - sizes), sizes) + np.arange(ends[-1])]
             owners, starts, stops = _late_ranges(distinct, ends, ids[sorted_once])
             # Other segments with that text and the same id share its ranges.
-            alike = np.flatnonzero((ids == ids[first][text]) & (differs > 0))
+            alike = np.flatnonzero((ids == ids[first][text]) & differs)
             alike = alike[np.argsort(text[alike], kind="stable")]
             which, each = _matches(text[sorted_once][owners], text[alike])
             found.append((alike[which], starts[each] - (ends - sizes)[owners[each]], stops[each] - (ends - sizes)[owners[each]]))
@@ -296,7 +358,7 @@ def _repeats(slabs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
         out = pa.table({"slab": table["slab"], "repeats": pa.array(packed, pa.binary())})
         return out.filter(pa.array([len(x) > 0 for x in packed]))
 
-    known = recurring.groupBy("slab").agg(F.collect_list(F.struct("bucket", "same", "mixed")).alias("recurring"))
+    known = recurring.groupBy("slab").agg(F.collect_list(F.struct("bucket", "same", "mixed", "crowded")).alias("recurring"))
     sent = slabs.join(known, "slab").mapInArrow(send, "slab string, bucket long, segments binary, text binary")
     return sent.groupBy("bucket").applyInArrow(sort, "slab string, repeats binary")
 
@@ -346,7 +408,7 @@ def _covered(slab: _Slab, repeats: list[bytes]) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """The texts of ``docs`` (``doc_id``, an integer, and ``text``) without repeated passages.
 
     Returns ``doc_id``, ``spans`` (start and end of each removed run of bytes, one after the
@@ -358,7 +420,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     slabs = stored(laid.mapInArrow(_lay_down, _SLAB), "slabs")
     size = slabs.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
     buckets = max(8, size // BUCKET_BYTES)
-    repeats = _repeats(slabs, _recurring(slabs, buckets), buckets)
+    repeats = _repeats(slabs, _recurring(slabs, buckets, crowd), buckets)
     repeats = repeats.groupBy("slab").agg(F.collect_list("repeats").alias("repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
