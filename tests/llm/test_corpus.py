@@ -208,6 +208,15 @@ def test_language_on_held_out_texts(spark):
     assert np.mean([x.lang == x.lang_pred for x in got]) >= 0.99 and all(0 <= x.score <= 1 for x in got)
 
 
+def test_rare_language_is_learned(spark):
+    r = random.Random(2)
+    sound = {"aa": "ka lo mi tu ne", "bb": "sch ung ein ich der", "cc": "qua zyx vow jup"}
+    rows = [(i, " ".join(r.choices(sound[k].split(), k=12)), k) for i in range(3000) for k in sound if k != "cc" or i < 30]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs, sample_rows=60)
+    assert {x.lang_pred for x in language_id.identify(docs.where("lang = 'cc'"), model).collect()} == {"cc"}
+
+
 def test_page_text_on_held_out_pages(spark):
     model = html_text.train_field(page_samples.labelled_pages(300), epochs=3)
     page = '<nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p>One\n two.<p>Three.</article><footer>&copy; x</footer>'

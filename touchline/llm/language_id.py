@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.text_arrays import flat_bytes, map_text, slices
@@ -25,6 +25,8 @@ BUCKETS = 1 << BUCKET_BITS
 UNKNOWN = "und"
 #: Texts that the weights are fitted on; frequencies are counted over all training texts.
 SAMPLE_ROWS = 4000
+#: Texts of each language that are used in any case, if there are as many.
+LANGUAGE_ROWS = 50
 _SPACE = 32
 
 
@@ -177,7 +179,8 @@ def _fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit a model to ``labelled`` (``doc_id``, ``text``, ``lang``); null texts or langs do not count.
 
-    At most ``sample_rows`` texts, those whose id and text hash lowest, are used for the weights.
+    The weights are fitted on ``sample_rows`` texts, those whose id and length hash lowest, and on
+    the first ``LANGUAGE_ROWS`` of each language in that order, so that rare languages are learned too.
     """
     known = labelled.where("text is not null and lang is not null")
     frequencies = document_frequencies(known)
@@ -186,9 +189,13 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     inverse = np.log((1 + frequencies[BUCKETS]) / (1 + frequencies[:BUCKETS])) + 1
     ranked = known.select(F.xxhash64("doc_id", F.length("text")).alias("rank"), "lang", "text")
     limit = ranked.select("rank").orderBy("rank").limit(sample_rows).agg(F.max("rank")).first()[0]
-    sampled = ranked.where(F.col("rank") <= limit)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
+    edges = ranked.select("lang", "rank").withColumn("place", place).where(F.col("place") <= LANGUAGE_ROWS)
+    edges = edges.groupBy("lang").agg(F.max("rank").alias("edge"))  # one row for each language
+    sampled = ranked.join(F.broadcast(edges), "lang").where(F.col("rank") <= F.greatest("edge", F.lit(limit)))
     sample = map_text(sampled, {"counts": "binary"}, lambda: _packed_counts, keep=["rank", "lang"]).toPandas()
-    sample = sample.sort_values(["rank", "lang"])[:sample_rows]
+    sample = sample.sort_values(["rank", "lang"])
+    sample = sample[(np.arange(len(sample)) < sample_rows) | (sample.groupby("lang").cumcount() < LANGUAGE_ROWS)]
     languages = sorted(set(sample["lang"]))
     labels = np.array([languages.index(x) for x in sample["lang"]])
     examples = []
