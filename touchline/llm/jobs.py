@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, exact_dedup, html_text, language_id, near_dedup, repeat_removal, secret_scan, sharding
+from touchline.llm import bpe, decontamination, exact_dedup, html_text, language_id, near_dedup, repeat_removal, secret_scan, sharding, top_search
 from touchline.llm import token_files as token_file_set
 from touchline.session import new_workspace
 
@@ -107,3 +107,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("spans") / 2).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors most like every twentieth one, by exact comparison with all."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return top_search.top_products(vectors, vectors["vec_id"] % 20 == 0, k=20, scale=64)
