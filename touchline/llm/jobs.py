@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, exact_dedup, html_text, language_id, near_dedup, repeat_removal, secret_scan, sharding, top_search
+from touchline.llm import bpe, decontamination, exact_dedup, html_text, language_id, near_dedup, repeat_removal, secret_scan, sharding, spelling, top_search, word_runs
 from touchline.llm import token_files as token_file_set
 from touchline.session import new_workspace
 
@@ -113,3 +113,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors most like every twentieth one, by exact comparison with all."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return top_search.top_products(vectors, vectors["vec_id"] % 20 == 0, k=20, scale=64)
+
+
+def word_run_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs of words each document has, the strongest one, and digests of all and of the text without repeats."""
+    found = word_runs.find_word_runs(docs, keep=["doc_id"]).withColumn("best", word_runs.strongest_run())
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Frequent words of the documents and the more common word that each is a variant of."""
+    return spelling.spelling_variants(docs)

@@ -26,6 +26,7 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "array<long>": pa.list_(pa.int64()),
     "array<string>": pa.list_(pa.string()),
+    "array<struct<start: long, length: long, period: long>>": pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "length", "period")])),
 }
 
 _CODES = np.arange(256)
