@@ -68,6 +68,17 @@ def test_mistyped_fields_read_as_null(spark):
     assert r.sub_event_code is None and r.tag_ids == [] and r.ts is None and r.event_sec == 3.0
 
 
+def test_lines_that_are_not_quite_json(spark):
+    # Lines made up for the test: each is read leniently by default.
+    values = ["{'eventId':8}", '{"eventId":8,"eventSec":NaN}', '{"eventId":8},{"end":"1"}]', '{"eventId":8}]', "null", '"x"']
+    df = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], "seq long, arrived_at timestamp, value string")
+    assert [r.reason for r in feed.classify(df).orderBy("seq").collect()] == ["not_json"] * 4 + ["not_object"] * 2
+    odd = ['{"eventId":8,"eventSec":"NaN","matchPeriod":5,"x":{"matchPeriod":"1H"}}', '{"eventId":8,"eventSec":"Infinity","ts":{"a":"b"}}']
+    df = spark.createDataFrame([(i, None, v) for i, v in enumerate(odd)], "seq long, arrived_at timestamp, value string")
+    got = feed.events(feed.classify(df)).collect()
+    assert [(r.event_code, r.event_sec, r.match_period, r.ts) for r in got] == [(8, None, None, None)] * 2
+
+
 def ints(x):
     return x if isinstance(x, int) and not isinstance(x, bool) else None
 

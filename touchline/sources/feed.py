@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline import schemas
 from touchline.functions import batch_start, is_single_json_value, tag_ids, top_level_keys, utc_timestamp_from_text
+from touchline.functions.jsontext import STRICT_JSON, evaluated_once
 from touchline.functions.timeutil import iso_timestamp
 
 MATCH = "match"
@@ -34,45 +36,47 @@ UNKNOWN_RECORD = "unknown_record"
 
 EVENT_KEY_COUNT = 12
 
+#: Event fields as a line has them; texts keep their own type, so that numbers are told apart.
+_EVENT_LINE = T.StructType(
+    [T.StructField(f.name, T.VariantType()) if f.name in ("matchPeriod", "ts") else f for f in schemas.FEED_EVENT]
+)
+
 
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``kind``, ``kind_as_written`` and ``reason`` to feed lines."""
     value = F.col("value")
-    single = is_single_json_value(value)
-    keys = F.when(single, top_level_keys(value))
-    is_object = keys.isNotNull()
-
-    def has_key(name: str) -> Column:
-        return F.coalesce(F.array_contains(keys, F.lit(name)), F.lit(False))
 
-    kind = (
-        F.when(is_object & has_key("teamsData"), F.lit(MATCH))
-        .when(is_object & has_key("eventId"), F.lit(EVENT))
-        .otherwise(F.lit(REJECT))
-    )
-    kind_as_written = (
-        F.when(is_object & (F.size(F.array_distinct(keys)) == EVENT_KEY_COUNT), F.lit(EVENT))
-        .when(is_object, F.lit(MATCH))
-        .otherwise(F.lit(REJECT))
-    )
-    blank = F.coalesce(F.regexp_like(value, F.lit(r"^\s*$")), F.lit(True))
-    reason = (
-        F.when(kind != F.lit(REJECT), F.lit(None).cast("string"))
-        .when(blank, F.lit(BLANK))
-        .when(~single, F.lit(NOT_JSON))
-        .when(~is_object, F.lit(NOT_OBJECT))
-        .otherwise(F.lit(UNKNOWN_RECORD))
-    )
-    return lines.withColumns({"kind": kind, "kind_as_written": kind_as_written, "reason": reason})
+    def route(keys: Column) -> Column:
+        def has_key(name: str) -> Column:
+            return F.coalesce(F.array_contains(keys, F.lit(name)), F.lit(False))
+
+        is_object = keys.isNotNull()
+        kind = F.when(has_key("teamsData"), F.lit(MATCH)).when(has_key("eventId"), F.lit(EVENT)).otherwise(F.lit(REJECT))
+        by_count = F.when(F.size(F.array_distinct(keys)) == EVENT_KEY_COUNT, F.lit(EVENT)).otherwise(F.lit(MATCH))
+        blank = F.coalesce(F.regexp_like(value, F.lit(r"^\s*$")), F.lit(True))
+        reason = (
+            F.when(kind != F.lit(REJECT), F.lit(None).cast("string"))
+            .when(is_object, F.lit(UNKNOWN_RECORD))
+            .when(blank, F.lit(BLANK))
+            .when(is_single_json_value(value), F.lit(NOT_OBJECT))
+            .otherwise(F.lit(NOT_JSON))
+        )
+        return F.struct(
+            kind.alias("kind"), F.when(is_object, by_count).otherwise(F.lit(REJECT)).alias("kind_as_written"), reason.alias("reason")
+        )
+
+    routed = lines.withColumn("route", evaluated_once(top_level_keys(value), route))
+    return routed.select(*lines.columns, "route.kind", "route.kind_as_written", "route.reason")
 
 
 def typed_events(lines: DataFrame) -> DataFrame:
     """Parse event lines into typed columns (mistyped fields become null)."""
-    e = F.from_json(F.col("value"), schemas.FEED_EVENT)
+    e = F.from_json(F.col("value"), _EVENT_LINE, STRICT_JSON)
 
     def text(field: str) -> Column:
-        # The parser turns numbers and objects into text; only a JSON string counts.
-        return F.when(F.col("value").rlike(rf'"{field}"\s*:\s*"'), F.col(f"e.{field}"))
+        # A number or an object could be read as text too; only a JSON string counts.
+        value = F.col(f"e.{field}")
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
     parsed = lines.select("seq", "arrived_at", "value", e.alias("e"))
     return parsed.select(
@@ -110,7 +114,7 @@ def _lineup_total(teams: Column) -> Column:
 
 def typed_matches(lines: DataFrame) -> DataFrame:
     """Parse match-record lines into typed columns."""
-    m = F.from_json(F.col("value"), schemas.FEED_MATCH)
+    m = F.from_json(F.col("value"), schemas.FEED_MATCH, STRICT_JSON)
     parsed = lines.select("seq", "arrived_at", m.alias("m"))
     teams = F.col("m.teamsData")
     return parsed.select(
