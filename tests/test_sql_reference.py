@@ -67,6 +67,8 @@ CASES = [
     (live.live_contribution_batches_as_written, live.LIVE_CONTRIBUTION_BATCHES_AS_WRITTEN_SQL),
     (live.live_player_discipline, live.LIVE_PLAYER_DISCIPLINE_SQL),
     (live.live_normalised_performance, live.LIVE_NORMALISED_PERFORMANCE_SQL),
+    (live.feed_archive_sync, live.FEED_ARCHIVE_SYNC_SQL),
+    (live.live_scoreboard, live.LIVE_SCOREBOARD_SQL),
     (live.stream_match_scores, live.STREAM_MATCH_SCORES_SQL),
     (live.stream_window_scores, live.STREAM_WINDOW_SCORES_SQL),
     (rosters.roster_json, rosters.ROSTER_JSON_SQL),

@@ -56,7 +56,7 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001, tmp_path):
 
     run(1)
     run(1)  # restart over the same checkpoint: nothing new to add
-    got = spark.read.parquet(out.results).select(*MATCH_COLS)
+    got = live.match_scores(spark, out)
     assert _rows(got, MATCH_COLS) == _rows(_batch_match_scores(spark, sf001), MATCH_COLS)
 
 
@@ -69,7 +69,7 @@ def test_batch_scores_do_not_depend_on_micro_batches(spark, sf001, tmp_path):
     out = live.Outputs(str(tmp_path / "out"))
     lines = spark.readStream.schema(live.schemas.FEED_LINE).option("maxFilesPerTrigger", 1).parquet(f"{source}/part-*")
     plans.run_until_drained([live.start_batch_scores(lines, out, preview_rows=0)])
-    got = spark.read.parquet(out.results).select(*BATCH_COLS)
+    got = live.batch_scores(spark, out)
     events = feed.with_batch(feed_plans.feed_events(spark, sf001).join(
         read_table(spark, sf001, "feed_lines").select("seq", "arrived_at"), "seq"))
     expected = with_scores(
@@ -113,6 +113,6 @@ def test_normalised_performance_does_not_depend_on_micro_batches(spark, data_roo
     out = live.Outputs(str(tmp_path / "out"))
     lines = spark.readStream.schema(live.schemas.FEED_LINE).option("maxFilesPerTrigger", 1).parquet(f"{source}/part-*")
     plans.run_until_drained([live.start_normalised_performance(lines, out, trigger="1 second", preview_rows=0)])
-    got = spark.read.parquet(out.results).select(*NORMALISED_COLS).toPandas()
+    got = live.normalised_performance(spark, out).select(*NORMALISED_COLS).toPandas()
     expected = duck(data_dir).execute(plans.LIVE_NORMALISED_PERFORMANCE_SQL).df()
     assert rows_of(got) == rows_of(expected)

@@ -66,8 +66,6 @@ STORE_SCHEMA = T.StructType(
         T.StructField("team_id", T.StringType()),
         T.StructField("goals", T.StringType()),
         T.StructField("entry_index", T.IntegerType()),
-        T.StructField("record_batch_micros", T.LongType()),
-        T.StructField("record_seq", T.LongType()),
         T.StructField("match_id", T.LongType()),
     ]
 )
@@ -80,11 +78,10 @@ NULL_MARKER = "\\N"
 def write_roster_store(entries: DataFrame, path: str) -> None:
     """Write roster entries as headerless CSV, one partition per match_id.
 
-    Each line holds player, factor, team, goals text, the entry's index in its
-    team list and, for rosters taken from the live feed, the arrival batch
-    (epoch microseconds) and line number of the match record.  Only the partitions of the matches written are replaced
-    (dynamic partition overwrite), so rewriting a match never duplicates its
-    entries and other matches stay untouched.
+    Each line holds player, factor, team, goals text and the entry's index in its
+    team list.  Only the partitions of the matches written are replaced (dynamic
+    partition overwrite), so rewriting a match never duplicates its entries and
+    other matches stay untouched.
     """
     (
         entries.select(
@@ -93,9 +90,6 @@ def write_roster_store(entries: DataFrame, path: str) -> None:
             "team_id",
             F.col("goals_text").alias("goals"),
             "entry_index",
-            (F.col("record_batch_micros") if "record_batch_micros" in entries.columns else F.lit(None))
-            .cast("long").alias("record_batch_micros"),
-            (F.col("record_seq") if "record_seq" in entries.columns else F.lit(None)).cast("long").alias("record_seq"),
             "match_id",
         )
         .write.mode("overwrite")

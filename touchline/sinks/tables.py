@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 _APPLIED = "_APPLIED"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -35,19 +36,19 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (any Hadoop file system)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder (any Hadoop file system)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this module created earlier in the same run."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     fs.delete(hpath, True)
 
 
@@ -78,7 +79,7 @@ def _put_in_place(spark: SparkSession, staging: str, path: str, partition_col: s
         .partitionBy(partition_col)
         .parquet(path)
     )
-    fs, mark = _fs(spark, f"{staging}/{_APPLIED}")
+    fs, mark = file_system(spark, f"{staging}/{_APPLIED}")
     fs.create(mark, True).close()
 
 
@@ -91,7 +92,7 @@ def _finish_interrupted(spark: SparkSession, path: str, partition_col: str, sche
     root = _staging_root(path)
     if not path_exists(spark, root):
         return
-    fs, hpath = _fs(spark, root)
+    fs, hpath = file_system(spark, root)
     for status in fs.listStatus(hpath):
         staging = status.getPath().toString()
         if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/{_APPLIED}"):

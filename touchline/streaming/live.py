@@ -1,37 +1,31 @@
 """Live scoring of the JSON feed with Structured Streaming.
 
-Each job is one stateful streaming aggregate of the conditional counters
-(exactly once through its checkpoint) whose updated rows are merged, in
-``foreachBatch``, into a Parquet results table.  Each micro-batch's rows are
-cached before use, so the stateful aggregate runs once per micro-batch.  Rows carry full aggregate
-values, not increments, so replaying a micro-batch after a failure rewrites
-the same rows: the merge is idempotent.  Rejected feed lines go to a side table
-through a second, stateless query with its own checkpoint.
-
-Scoring batches are 2-second slices of arrival time, expressed as
-2-second event-time windows on ``arrived_at`` (epoch aligned), so the result
-does not depend on how the source is cut into micro-batches.  Every line counts,
-however late its file lands, so no job has a watermark and state grows with the
-number of keys (use the RocksDB state store for large feeds).
+Counts are additive: each micro-batch counts its own lines and adds the counts to a table that merges
+them by key when it is read (``touchline.sinks.merge_log``).  So every line counts exactly once,
+however late its file lands, a trigger's work follows its own lines, and no state is kept for
+windows or matches that may never see another event.  Rejected feed lines go to a side table
+through a second query with its own checkpoint.
+
+Scoring batches are 2-second slices of arrival time, aligned to the epoch, so the result does not
+depend on how the source is cut into micro-batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline import schemas
-from touchline.functions import utc_day
-from touchline.operators.counters import counter_aggregates
+from touchline.operators.counters import ALL_COUNTERS, counter_aggregates
 from touchline.operators.metrics import AS_WRITTEN, CORRECTED
-from touchline.operators.roster import roster
-from touchline.operators.scoring import positive_zero, with_scores
-from touchline.plans.rosters import read_roster_store, write_roster_store
-from touchline.sinks.tables import is_folder, path_exists, read_partitioned, upsert_partitions
+from touchline.operators.roster import first_entries
+from touchline.operators.scoring import normalised_contribution, with_scores
+from touchline.sinks.merge_log import MergeLog
+from touchline.sinks.tables import is_folder, path_exists
 from touchline.sources import feed
 
 BATCH_TRIGGER = "2 seconds"
@@ -108,15 +102,6 @@ def start_rejects(lines: DataFrame, out: Outputs, trigger: str = BATCH_TRIGGER)
     )
 
 
-def _replace_keys(key: list[str]):
-    def merge(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        if existing is None:
-            return incoming
-        return existing.join(incoming.select(*key), key, "left_anti").unionByName(incoming)
-
-    return merge
-
-
 def _preview(df: DataFrame, order: list[str], rows: int) -> None:
     """Print the first ``rows`` rows of every arrival batch in ``df``, batch by batch."""
     if rows <= 0:
@@ -131,8 +116,23 @@ def _preview(df: DataFrame, order: list[str], rows: int) -> None:
         print("  " + "  ".join(f"{name}={value}" for name, value in row.asDict().items() if name != "batch_start"))
 
 
+def _counts(path: str, keys: list[str]) -> MergeLog:
+    return MergeLog(path, keys, [F.sum(name).alias(name) for name in ALL_COUNTERS])
+
+
+def _start(rows: DataFrame, out: Outputs, trigger: str, merge: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    return (
+        rows.writeStream.option("checkpointLocation", out.checkpoint("scores"))
+        .trigger(processingTime=trigger)
+        .foreachBatch(merge)
+        .start()
+    )
+
+
 # --- job 1: scores per 2-second arrival batch ------------------------------------
 
+BATCH_KEY = ["batch_start", "player_id"]
+
 
 def start_batch_scores(
     lines: DataFrame,
@@ -142,295 +142,137 @@ def start_batch_scores(
     batch_seconds: int = 2,
     preview_rows: int = 10,
 ) -> StreamingQuery:
-    """Score each player per arrival batch; upsert into ``out.results``.
+    """Count each player's events per arrival batch; ``batch_scores`` reads the scores.
 
-    corrected: every event line counts; metrics null on a zero denominator.
-    as_written: events by the 12-key rule, first-tag duels, three metrics over
-    four, and only players with a pass, a duel and an on-target shot.
+    as_written routes events by the 12-key rule.  Each trigger prints the scores of its own lines.
     """
     classified = feed.classify(lines)
     events = feed.events_as_written(classified) if preset == AS_WRITTEN else feed.events(classified)
-    counted = (
-        events.where(F.col("player_id").isNotNull())
-        .groupBy(F.window("arrived_at", f"{batch_seconds} seconds").alias("w"), "player_id")
-        .agg(*counter_aggregates())
-    )
+    events = feed.with_batch(events.where(F.col("player_id").isNotNull()), batch_seconds)
     metrics = _METRICS if preset == CORRECTED else _METRICS[:3]
-    key = ["batch_start", "player_id"]
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = with_scores(batch.withColumn("batch_start", F.col("w.start")), preset)
-        rows = scored.select(
-            *key, *metrics, "contribution", utc_day(F.col("batch_start")).alias("batch_date")
-        ).persist()
-        if not rows.isEmpty():
-            upsert_partitions(rows, out.results, "batch_date", _replace_keys(key))
-            _preview(rows.drop("batch_date"), key, preview_rows)
-        rows.unpersist()
 
-    return (
-        counted.writeStream.outputMode("update")
-        .option("checkpointLocation", out.checkpoint("scores"))
-        .trigger(processingTime=trigger)
-        .foreachBatch(merge_batch)
-        .start()
-    )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy(*BATCH_KEY).agg(*counter_aggregates()).persist()
+        _counts(out.results, BATCH_KEY).append(counted, batch_id)
+        _preview(with_scores(counted, preset).select(*BATCH_KEY, *metrics, "contribution"), BATCH_KEY, preview_rows)
+        counted.unpersist()
 
+    return _start(events, out, trigger, add)
 
-def start_batch_discipline(lines: DataFrame, out: Outputs, trigger: str = BATCH_TRIGGER, batch_seconds: int = 2) -> StreamingQuery:
-    """Count each player's fouls and own goals per arrival batch; upsert into ``out.results``."""
-    events = feed.events(feed.classify(lines)).where(F.col("player_id").isNotNull())
-    counted = (
-        events.groupBy(F.window("arrived_at", f"{batch_seconds} seconds").alias("w"), "player_id")
-        .agg(*counter_aggregates())
-        .select(F.col("w.start").alias("batch_start"), "player_id", "fouls", "own_goals")
-    )
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_date", utc_day(F.col("batch_start"))).persist()
-        if not rows.isEmpty():
-            upsert_partitions(rows, out.results, "batch_date", _replace_keys(["batch_start", "player_id"]))
-        rows.unpersist()
+def batch_scores(spark: SparkSession, out: Outputs, preset: str = CORRECTED) -> DataFrame | None:
+    """Counters and scores per (batch_start, player_id), or None before the first batch.
 
-    return (
-        counted.writeStream.outputMode("update")
-        .option("checkpointLocation", out.checkpoint("discipline"))
-        .trigger(processingTime=trigger)
-        .foreachBatch(merge_batch)
-        .start()
-    )
+    corrected: metrics are null on a zero denominator.  as_written: first-tag duels, three metrics
+    over four, and only players with a pass, a duel and an on-target shot.
+    """
+    counted = _counts(out.results, BATCH_KEY).read(spark)
+    return None if counted is None else with_scores(counted, preset)
 
 
 # --- job 2: normalised contribution and performance per batch ---------------------
 
+PLAYER_BATCH_KEY = ["batch_start", "match_id", "player_id"]
+
+
+def _first_records(out: Outputs) -> MergeLog:
+    first = F.min_by("record", F.struct("record.arrived_at", "record.seq")).alias("record")
+    return MergeLog(out.rosters, ["match_id"], [first])
+
 
 def start_normalised_performance(
-    lines: DataFrame,
-    out: Outputs,
-    trigger: str = BATCH_TRIGGER,
-    batch_seconds: int = 2,
-    preview_rows: int = 10,
+    lines: DataFrame, out: Outputs, trigger: str = BATCH_TRIGGER, batch_seconds: int = 2, preview_rows: int = 10
 ) -> StreamingQuery:
-    """Per arrival batch, match and player: contribution, factor, performance.
-
-    Match records and events share one streaming aggregate keyed by
-    (batch window, match_id, player_id, kind): event keys carry counters, match
-    keys carry the earliest record of the batch.  Each micro-batch first
-    writes the rosters of newly seen matches to the roster store (the first
-    record per match in feed order wins), then scores the events and applies
-    factors of rosters whose record arrived in the same or an earlier batch.
+    """Count events per arrival batch, match and player, and keep each match's first record.
+
+    Each trigger adds the rosters of its match records before its counts, reads neither of
+    them back, and prints the scores of its own lines.
     """
-    classified = feed.classify(lines).where(F.col("kind") != F.lit(feed.REJECT))
-    ev = feed.typed_events(classified.where(F.col("kind") == F.lit(feed.EVENT))).where(
-        F.col("match_id").isNotNull() & F.col("player_id").isNotNull()
-    )
-    match_id = F.from_json(F.col("value"), "wyId bigint")["wyId"]
-    mt = classified.where(F.col("kind") == F.lit(feed.MATCH)).select(
-        "seq", "arrived_at", "value", match_id.alias("match_id")
-    ).where(F.col("match_id").isNotNull())
-    unified = ev.select(
-        "seq", "arrived_at", "match_id", "player_id", "event_code", "sub_event_code", "tag_ids",
-        F.lit(feed.EVENT).alias("kind"), F.lit(None).cast("string").alias("value"),
-    ).unionByName(
-        mt.select(
-            "seq", "arrived_at", "match_id",
-            F.lit(None).cast("long").alias("player_id"), F.lit(None).cast("int").alias("event_code"),
-            F.lit(None).cast("int").alias("sub_event_code"), F.array().cast("array<int>").alias("tag_ids"),
-            F.lit(feed.MATCH).alias("kind"), "value",
-        )
-    )
-    record = F.min_by(F.struct("arrived_at", "seq", "value"), F.struct("arrived_at", "seq"))
-    counted = (
-        unified.groupBy(F.window("arrived_at", f"{batch_seconds} seconds").alias("w"), "match_id", "player_id", "kind")
-        .agg(*counter_aggregates(), F.when(F.col("kind") == F.lit(feed.MATCH), record).alias("record"))
-    )
-    key = ["batch_start", "match_id", "player_id"]
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_start", F.col("w.start")).persist()
-        if batch.isEmpty():
-            batch.unpersist()
-            return
-        spark = batch.sparkSession
-        new_rosters = _store_new_rosters(batch.where(F.col("kind") == F.lit(feed.MATCH)), out)
-        scored = with_scores(batch.where(F.col("kind") == F.lit(feed.EVENT))).select(
-            *key, "contribution", "fouls", "own_goals", "performance"
-        )
-        touched_days = scored.select(utc_day(F.col("batch_start")).alias("batch_date")).unionByName(
-            new_rosters.select(utc_day(F.col("batch_start")).alias("batch_date"))
-        ).distinct()
-        existing = None
-        if path_exists(spark, out.results):
-            existing = (
-                read_partitioned(spark, out.results, _NORMALISED_SCHEMA)
-                .join(touched_days, "batch_date", "left_semi")
-                .select(*key, "contribution", "fouls", "own_goals", "performance")
-            )
-        merged = scored if existing is None else existing.join(scored.select(*key), key, "left_anti").unionByName(scored)
-        store = read_roster_store(spark, out.rosters).join(merged.select("match_id").distinct(), "match_id", "left_semi")
-        rows = _attach_factor(merged, store).persist()
-        upsert_partitions(rows, out.results, "batch_date", lambda old, new: new)
-        _preview(rows.drop("batch_date").join(scored.select(*key), key, "left_semi"), key, preview_rows)
-        rows.unpersist()
-        new_rosters.unpersist()
-        batch.unpersist()
 
-    return (
-        counted.writeStream.outputMode("update")
-        .option("checkpointLocation", out.checkpoint("scores"))
-        .trigger(processingTime=trigger)
-        .foreachBatch(merge_batch)
-        .start()
-    )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        records = feed.matches(batch).where(F.col("match_id").isNotNull())
+        record = F.struct("arrived_at", "seq", "teams_data").alias("record")
+        first = F.min_by("record", F.struct("record.arrived_at", "record.seq")).alias("record")
+        _first_records(out).append(records.select("match_id", record).groupBy("match_id").agg(first), batch_id)
+        events = feed.events(batch).where(F.col("match_id").isNotNull() & F.col("player_id").isNotNull())
+        counted = feed.with_batch(events, batch_seconds).groupBy(*PLAYER_BATCH_KEY).agg(*counter_aggregates()).persist()
+        _counts(out.results, PLAYER_BATCH_KEY).append(counted, batch_id)
+        scored = with_scores(counted).select(*PLAYER_BATCH_KEY, "contribution", "fouls", "own_goals", "performance")
+        _preview(scored, PLAYER_BATCH_KEY, preview_rows)
+        counted.unpersist()
+        batch.unpersist()
 
+    return _start(feed.classify(lines).where(F.col("kind") != F.lit(feed.REJECT)), out, trigger, add)
 
-def _store_new_rosters(match_keys: DataFrame, out: Outputs) -> DataFrame:
-    """Write rosters whose record is the earliest so far of its match; return them.
 
-    An earlier record can land later and then replaces the stored one.  A record that is
-    already stored counts again, so a batch that is retried after an interruption does all of
-    its work.  The returned frame is cached; the caller unpersists it.
+def normalised_performance(spark: SparkSession, out: Outputs, batch_seconds: int = 2) -> DataFrame | None:
+    """Contribution, factor and performance per (batch_start, match_id, player_id).
 
-    The store is partitioned by match_id, and every read of it here is a
-    semi-join with this micro-batch's matches, so dynamic partition pruning
-    lists only their partitions instead of the whole store.
+    The factor is that of the player's first entry on the match's first record, from the arrival
+    batch of that record on.  None before the first batch.
     """
-    spark = match_keys.sparkSession
-    records = match_keys.select(
-        "match_id", "batch_start", F.col("record.arrived_at").alias("arrived_at"),
-        F.col("record.seq").alias("seq"), F.col("record.value").alias("value"),
-    )
-    first = records.groupBy("match_id").agg(
-        F.min_by(F.struct("batch_start", "seq", "value"), F.struct("arrived_at", "seq")).alias("r")
-    ).select("match_id", "r.*")
-    candidates = first.select("match_id")
-    stored = read_roster_store(spark, out.rosters).join(candidates, "match_id", "left_semi")
-    since = stored.groupBy("match_id").agg(F.min("record_batch_micros").alias("since"))
-    earliest = F.col("since").isNull() | (F.unix_micros("batch_start") <= F.col("since"))
-    first = first.join(since, "match_id", "left").where(earliest).drop("since").persist()
-    parsed = feed.typed_matches(first.select("seq", F.lit(None).cast("timestamp").alias("arrived_at"), "value"))
-    sheets = parsed.select("seq", "teams_data").join(first.select("match_id", "seq", "batch_start"), "seq")
-    entries = roster(sheets).join(sheets.select("match_id", "seq", "batch_start"), "match_id").select(
-        "*", F.unix_micros("batch_start").alias("record_batch_micros"), F.col("seq").alias("record_seq")
-    )
-    if first.count():
-        write_roster_store(entries, out.rosters)
-    return first
-
-
-def _attach_factor(rows: DataFrame, store: DataFrame) -> DataFrame:
-    """Join each row to its player's first roster entry if it had arrived."""
-    entries = store.groupBy("match_id", "player_id").agg(
-        F.min_by(F.struct("factor", "record_batch_micros"), F.struct("team_id", "entry_index")).alias("e")
-    ).select("match_id", "player_id", F.col("e.factor").alias("factor"), F.col("e.record_batch_micros").alias("since"))
-    joined = rows.join(entries, ["match_id", "player_id"], "left")
-    arrived = F.coalesce(F.col("since") <= F.unix_micros("batch_start"), F.lit(False))
-    factor = F.when(arrived, F.col("factor"))
-    return joined.select(
-        "batch_start", "match_id", "player_id", "contribution", "fouls", "own_goals",
-        factor.alias("factor"),
-        normalised_contribution_of(F.col("contribution"), factor).alias("normalised_contribution"),
-        "performance",
-        utc_day(F.col("batch_start")).alias("batch_date"),
+    counted = _counts(out.results, PLAYER_BATCH_KEY).read(spark)
+    records = _first_records(out).read(spark)
+    if counted is None or records is None:
+        return None
+    sheets = feed.with_batch(records.select("match_id", "record.*"), batch_seconds)
+    entries = first_entries(sheets).select("match_id", "player_id", F.col("factor").alias("sheet_factor"))
+    entries = entries.join(sheets.select("match_id", F.col("batch_start").alias("since")), "match_id")
+    factor = F.when(F.col("since") <= F.col("batch_start"), F.col("sheet_factor"))
+    return (
+        with_scores(counted)
+        .join(entries, ["match_id", "player_id"], "left")
+        .withColumn("factor", factor)
+        .withColumn("normalised_contribution", normalised_contribution())
     )
 
 
-def normalised_contribution_of(contribution: Column, factor: Column) -> Column:
-    """Contribution times factor (1.0 when absent), with -0.0 written as 0.0."""
-    return positive_zero(contribution * F.coalesce(factor, F.lit(1.0)))
+# --- running scorecard per match -------------------------------------------------
 
+MATCH_KEY = ["match_id", "player_id"]
 
-_NORMALISED_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_start", T.TimestampType()),
-        T.StructField("match_id", T.LongType()),
-        T.StructField("player_id", T.LongType()),
-        T.StructField("contribution", T.DoubleType()),
-        T.StructField("fouls", T.LongType()),
-        T.StructField("own_goals", T.LongType()),
-        T.StructField("factor", T.DoubleType()),
-        T.StructField("normalised_contribution", T.DoubleType()),
-        T.StructField("performance", T.DoubleType()),
-        T.StructField("batch_date", T.DateType()),
-    ]
-)
 
+def start_match_scores(lines: DataFrame, out: Outputs, trigger: str = BATCH_TRIGGER) -> StreamingQuery:
+    """Count each player's events per match as lines arrive; ``match_scores`` reads the scorecard."""
+    events = feed.events(feed.classify(lines)).where(F.col("match_id").isNotNull() & F.col("player_id").isNotNull())
 
-# --- running scorecard per match -------------------------------------------------
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _counts(out.results, MATCH_KEY).append(batch.groupBy(*MATCH_KEY).agg(*counter_aggregates()), batch_id)
 
-MATCH_BUCKETS = 64
+    return _start(events, out, trigger, add)
 
 
-def start_match_scores(
-    lines: DataFrame,
-    out: Outputs,
-    trigger: str = BATCH_TRIGGER,
-    buckets: int = MATCH_BUCKETS,
-) -> StreamingQuery:
-    """Keep a per-match player scorecard current as lines arrive.
-
-    The aggregate is keyed by (match_id, player_id) and never drops late
-    lines.  Updated keys are upserted into a table partitioned by a hash
-    bucket of match_id, so a micro-batch rewrites only the buckets of the
-    matches it touched.
-    """
-    events = feed.events(feed.classify(lines)).where(F.col("match_id").isNotNull() & F.col("player_id").isNotNull())
-    counted = events.groupBy("match_id", "player_id").agg(*counter_aggregates())
-    key = ["match_id", "player_id"]
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = with_scores(batch).select(
-            *key, *_METRICS, "fouls", "own_goals", "contribution", "performance",
-            F.pmod(F.xxhash64("match_id"), F.lit(buckets)).cast("int").alias("match_bucket"),
-        ).persist()
-        if not rows.isEmpty():
-            upsert_partitions(rows, out.results, "match_bucket", _replace_keys(key))
-        rows.unpersist()
-
-    return (
-        counted.writeStream.outputMode("update")
-        .option("checkpointLocation", out.checkpoint("scores"))
-        .trigger(processingTime=trigger)
-        .foreachBatch(merge_batch)
-        .start()
-    )
+def match_scores(spark: SparkSession, out: Outputs) -> DataFrame | None:
+    """Counters and scores per (match_id, player_id), or None before the first batch."""
+    counted = _counts(out.results, MATCH_KEY).read(spark)
+    return None if counted is None else with_scores(counted)
 
 
 # --- scores per event-time window -------------------------------------------------
 
+WINDOW_KEY = ["window_start", "window_end", "player_id"]
+
 
 def start_window_scores(
-    lines: DataFrame,
-    out: Outputs,
-    width: str = "15 minutes",
-    trigger: str = BATCH_TRIGGER,
+    lines: DataFrame, out: Outputs, width: str = "15 minutes", trigger: str = BATCH_TRIGGER
 ) -> StreamingQuery:
-    """Player scores per tumbling window of event time (epoch aligned, UTC).
+    """Count each player's events per tumbling window of event time (epoch aligned, UTC).
 
-    Every event counts however late it arrives, so there is no watermark and
-    window state is kept for good (a watermark would free it, but a late event
-    for a freed window would then restart that window's counts from zero).
-    Updated windows are upserted into a table partitioned by window day.
+    A late event adds to its window like any other, so there is no watermark to wait for and no
+    window state to free.
     """
     events = feed.events(feed.classify(lines)).where(F.col("ts").isNotNull() & F.col("player_id").isNotNull())
-    counted = events.groupBy(F.window("ts", width).alias("w"), "player_id").agg(*counter_aggregates())
-    key = ["window_start", "player_id"]
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = with_scores(
-            batch.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end"))
-        ).select(
-            "window_start", "window_end", "player_id", "events", *_METRICS, "contribution",
-            utc_day(F.col("window_start")).alias("window_date"),
-        ).persist()
-        if not rows.isEmpty():
-            upsert_partitions(rows, out.results, "window_date", _replace_keys(key))
-        rows.unpersist()
 
-    return (
-        counted.writeStream.outputMode("update")
-        .option("checkpointLocation", out.checkpoint("scores"))
-        .trigger(processingTime=trigger)
-        .foreachBatch(merge_batch)
-        .start()
-    )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        window = F.window("ts", width)
+        rows = batch.withColumn("w", window).select("*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
+        _counts(out.results, WINDOW_KEY).append(rows.groupBy(*WINDOW_KEY).agg(*counter_aggregates()), batch_id)
+
+    return _start(events, out, trigger, add)
+
+
+def window_scores(spark: SparkSession, out: Outputs) -> DataFrame | None:
+    """Counters and scores per window and player, or None before the first batch."""
+    counted = _counts(out.results, WINDOW_KEY).read(spark)
+    return None if counted is None else with_scores(counted)
