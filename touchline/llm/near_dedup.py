@@ -8,8 +8,10 @@ agree in a register with a probability equal to their probability Jaccard simila
 
 Candidates come in two steps.  Documents that agree in a band of registers are compared with the
 band's most typical document, which links most near copies at a cost that grows with the documents,
-not with the pairs in a group.  A join on the rarest shingles then finds every link that is left
-between the groups so far: two similar documents cannot differ in all of their rarest shingles.
+not with the pairs in a group.  Their rarest shingles then find every link that is left between the
+groups so far: two similar documents cannot differ in all of them.  Documents that share one are
+compared by small bitmaps of their shingles first, block by block, and only pairs that these leave
+open become rows whose texts are fetched.
 """
 
 from __future__ import annotations
@@ -18,12 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import components
-from touchline.llm.tables import stored
+from touchline.llm.tables import short_lived, stored
 from touchline.llm.text_arrays import flat_bytes, map_text, mixed, slices, words_of
 
 SHINGLE_WORDS = 5
@@ -39,6 +40,10 @@ MARK_SLOTS = 1 << 26
 #: Each band is also read on into the next one.  Where many documents share a passage, they
 #: meet in short bands; true near copies among them still find each other in long ones.
 LONG_BAND = 10
+#: Bits of a document's bitmap, in which each shingle sets one.
+BITMAP_BITS = 1024
+#: Documents under one shingle that are compared at once; more are split into blocks.
+BLOCK_ROWS = 1024
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,7 +139,10 @@ def _rarest(
 
 
 def _sketch_columns(part: pa.RecordBatch, counts: np.ndarray, similarity: float) -> list:
-    """Content digest (two longs), band keys, rarest shingles and oddness; no keys for a text without words."""
+    """Content digest (two longs), band keys, rarest shingles, oddness, bitmap and number of shingles.
+
+    There are no keys for a text without words.
+    """
     rows, hashes, weights = shingles(part.column("text"))
     n = part.num_rows
     marks = signatures(rows, hashes, weights, n)
@@ -153,7 +161,11 @@ def _sketch_columns(part: pa.RecordBatch, counts: np.ndarray, similarity: float)
             keys[:, band + BANDS * k] = key
     present = np.bincount(rows, minlength=n) > 0
     bands = [k if p else None for k, p in zip(keys.view(np.int64), present)]
-    return [*digests, bands, *_rarest(rows, hashes, weights, n, counts, similarity)]
+    flags = np.zeros((n, BITMAP_BITS), bool)
+    flags[rows, (mixed(hashes) % np.uint64(BITMAP_BITS)).astype(np.int64)] = True
+    bitmaps = [x.tobytes() for x in np.packbits(flags, axis=1)]
+    totals = np.bincount(rows, weights, n).astype(np.int64)
+    return [*digests, bands, *_rarest(rows, hashes, weights, n, counts, similarity), bitmaps, totals]
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -199,14 +211,15 @@ def _with_marks(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` (``node``, ``other``) that are similar, as links (``a``, ``b``)."""
-    pairs = stored(pairs, "near-pairs")
-    ends = pairs.select("node").union(pairs.select("other")).distinct()
-    wanted = stored(nodes.join(ends, "node").select("node", "doc_id", "mark"), "near-wanted")
-    # Rows that repeat id and text fetch the same text.
-    found = stored(_with_marks(texts, wanted).join(wanted, ["doc_id", "mark"]).select("node", "text").dropDuplicates(["node"]), "near-texts")
-    both = pairs.join(found, "node").join(found.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
-    scored = map_text(both, {"similarity": "double"}, lambda: _similarity_columns, keep=["node", "other"])
-    return stored(scored.where(F.col("similarity") >= similarity).select(F.col("node").alias("a"), F.col("other").alias("b")), "near-links")
+    with short_lived(pairs.sparkSession, "near-verified") as keep:
+        pairs = keep(pairs, "pairs")
+        ends = pairs.select("node").union(pairs.select("other")).distinct()
+        wanted = keep(nodes.join(ends, "node").select("node", "doc_id", "mark"), "wanted")
+        # Rows that repeat id and text fetch the same text.
+        found = keep(_with_marks(texts, wanted).join(wanted, ["doc_id", "mark"]).select("node", "text").dropDuplicates(["node"]), "texts")
+        both = pairs.join(found, "node").join(found.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
+        scored = map_text(both, {"similarity": "double"}, lambda: _similarity_columns, keep=["node", "other"])
+        return stored(scored.where(F.col("similarity") >= similarity).select(F.col("node").alias("a"), F.col("other").alias("b")), "near-links")
 
 
 def band_pairs(nodes: DataFrame) -> DataFrame:
@@ -217,64 +230,74 @@ def band_pairs(nodes: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
 
 
-def can_be_similar(a: np.ndarray, b: np.ndarray, counts: np.ndarray, similarity: float) -> bool:
-    """Whether two documents' rarest shingles leave room for ``similarity``.
+def open_pairs(cell: np.ndarray, alone: np.ndarray, block: np.ndarray, root: np.ndarray, least: np.ndarray, bits: np.ndarray,
+               total: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one cell (a sorted column) and different roots that may be similar.
 
-    Up to where the first of the two lists ends, all that the documents do not share is known.
+    If a shares the part X of its weight with b, and b the part Y with a, their similarity is at most
+    1 / (1/X + 1/Y - 1).  ``least`` is 1/X at least, as a document shares nothing rarer than the
+    first shingle it shares.  Neither does it share a shingle whose bit the other one lacks.
+    ``alone`` marks cells of a single block; in others, rows of the same block have met before.
     """
-    keys = [x.view(np.uint64) >> np.uint64(_SHARE_BITS) for x in (a, b)]
-    common = [counts[(k % np.uint64(COUNT_BUCKETS)).astype(np.int64)] for k in keys]
-    count, key = min((c[-1], k[-1]) for c, k in zip(common, keys))
-    bound = 0.0
-    for x, k, c, others in zip((a, b), keys, common, reversed(keys)):
-        weights = np.diff(x & ((1 << _SHARE_BITS) - 1), append=0)
-        weights[-1] = 0  # not known
-        alone = ((c < count) | (c == count) & (k <= key)) & ~np.isin(k, others)
-        bound += 1 / (1 - weights[alone].sum() / (1 << _SHARE_BITS))
-    return bound <= 1 + 1 / similarity + 1e-4
-
-
-def _promising(pairs: DataFrame, nodes: DataFrame, counts: Broadcast, similarity: float) -> DataFrame:
-    """``pairs`` without those that their rarest shingles rule out."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = []
-            for name in ("rarest", "other_rarest"):
-                column = batch.column(name)
-                values, cuts = column.values.to_numpy(), column.offsets.to_numpy()
-                sides.append([values[i:j] for i, j in zip(cuts, cuts[1:])])
-            possible = [can_be_similar(a, b, counts.value, similarity) for a, b in zip(*sides)]
-            yield batch.select(["node", "other"]).filter(pa.array(possible, pa.bool_()))
-
-    lists = nodes.select("node", "rarest")
-    both = pairs.join(lists, "node").join(lists.toDF("other", "other_rarest"), "other")
-    return both.mapInArrow(choose, "node long, other long")
+    limit = 1 + 1 / similarity + 1e-6
+    ends = np.searchsorted(cell, cell, "right")
+    first, found = np.arange(len(cell)), []
+    for step in range(1, len(cell)):
+        first = first[first + step < ends[first]]
+        if not len(first):
+            break
+        a, b = first, first + step
+        near = (root[a] != root[b]) & (least[a] + least[b] <= limit) & (alone[a] | (block[a] != block[b]))
+        a, b = a[near], b[near]
+        apart = [np.bitwise_count(bits[x] & ~bits[y]).sum(axis=1) / total[x] for x, y in ((a, b), (b, a))]
+        shared = [np.maximum(1 - x, 1e-9) for x in apart]
+        possible = 1 / shared[0] + 1 / shared[1] <= limit
+        found.append(np.stack([a[possible], b[possible]]))
+    return tuple(np.concatenate(found, axis=1)) if found else (first[:0], first[:0])
 
 
 def remaining_pairs(nodes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of nodes in different groups that can be similar, by their rarest shingles.
-
-    Let two documents share the parts X and Y of their weights.  Their similarity is at most
-    1 / (1/X + 1/Y - 1).  What is rarer than the first shingle they share is in neither part.
-    """
+    """All pairs of nodes in different groups that can be similar, by their rarest shingles and bitmaps."""
     shingle = F.explode("rarest").alias("shingle")
-    filed = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), shingle)
+    filed = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "bitmap", "total", shingle)
     share = F.col("shingle").bitwiseAND((1 << _SHARE_BITS) - 1) / float(1 << _SHARE_BITS)
-    same = Window.partitionBy(F.shiftrightunsigned("shingle", _SHARE_BITS))
-    across = filed.withColumn("low", F.min("root").over(same)).withColumn("high", F.max("root").over(same)).where("low < high")
-    key = F.shiftrightunsigned("shingle", _SHARE_BITS).alias("key")
-    left = stored(across.select("node", "root", key, (1 / (1 - share)).alias("least")), "near-shingles")
-    right = left.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "least")))
-    possible = (F.col("root") < F.col("other_root")) & (F.col("least") + F.col("other_least") <= 1 + 1 / similarity + 1e-6)
-    return left.join(right, "key").where(possible).select("node", F.col("other_node").alias("other")).distinct()
+    filed = filed.withColumn("key", F.shiftrightunsigned("shingle", _SHARE_BITS)).withColumn("least", 1 / (1 - share)).drop("shingle")
+    crossing = filed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high")
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    dealt = filed.join(crossing.select("key", blocks.alias("blocks")), "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    # Each pair of blocks meets in one cell; a single block meets itself.
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.xxhash64("key", F.least("block", "with"), F.greatest("block", "with")).alias("cell")
+    columns = ["node", "root", "least", "bitmap", "total", "block", (F.col("block") == F.col("with")).alias("alone")]
+    cells = dealt.select(cell, *columns).repartition("cell").sortWithinPartitions("cell")
+
+    def choose(table: pa.Table) -> pa.RecordBatch:
+        values = {c: table.column(c).to_numpy() for c in ("cell", "node", "root", "least", "total", "block", "alone")}
+        bits = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(table), -1)
+        a, b = open_pairs(*(values[c] for c in ("cell", "alone", "block", "root", "least")), bits, values["total"], similarity)
+        ends = np.unique(np.sort(np.stack([values["node"][a], values["node"][b]]), axis=0), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], names=["node", "other"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:  # the last cell of a batch may go on in the next one
+            table = pa.Table.from_batches([batch])
+            waiting = table if waiting is None else pa.concat_tables([waiting, table])
+            last = int(np.searchsorted(cells_of := waiting.column("cell").to_numpy(), cells_of[-1])) if len(waiting) else 0
+            if last:
+                yield choose(waiting.slice(0, last))
+                waiting = waiting.slice(last)
+        if waiting is not None and len(waiting):
+            yield choose(waiting)
+
+    return cells.mapInArrow(compare, "node long, other long").distinct()
 
 
 def _grouped_rows(docs: DataFrame, similarity: float) -> DataFrame:
     """Rows of ``docs`` that have an id: ``doc_id``, ``mark`` (a hash of the text), ``row`` (a number) and ``root``."""
     named = docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).where("doc_id is not null")
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(named))
-    added = {"high": "long", "low": "long", "bands": "array<long>", "rarest": "array<long>", "oddness": "double"}
+    added = {"high": "long", "low": "long", "bands": "array<long>", "rarest": "array<long>", "oddness": "double", "bitmap": "binary", "total": "long"}
 
     def prepare():
         return lambda part: _sketch_columns(part, counts.value, similarity)
@@ -287,8 +310,7 @@ def _grouped_rows(docs: DataFrame, similarity: float) -> DataFrame:
     firsts = members.where("row = node").select("row")
     nodes = worded.join(firsts, "row").withColumnRenamed("row", "node")
     links = _verified(band_pairs(nodes), nodes, named, similarity)
-    possible = _promising(stored(remaining_pairs(nodes, components(links), similarity), "near-possible"), nodes, counts, similarity)
-    more = _verified(possible, nodes, named, similarity)
+    more = _verified(remaining_pairs(nodes, components(links), similarity), nodes, named, similarity)
     rooted = members.join(components(links.unionByName(more)), "node", "left")
     alone = sketches.where("bands is null").select("doc_id", "mark", "row", F.col("row").alias("root"))
     return rooted.select("doc_id", "mark", "row", F.coalesce("root", "node").alias("root")).unionByName(alone)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.session import new_workspace
+from touchline.sinks.tables import remove_own_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -15,3 +19,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_workspace(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def short_lived(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` whose tables are deleted at the end of the block.
+
+    What the block returns must be written by then.
+    """
+    folder = new_workspace(spark, name)
+
+    def keep(df: DataFrame, table: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{table}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{table}")
+
+    yield keep
+    remove_own_folder(spark, folder)
