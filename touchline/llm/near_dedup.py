@@ -16,7 +16,7 @@ open become rows whose texts are fetched.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -191,24 +191,52 @@ def _similarity_columns(part: pa.RecordBatch) -> list:
     return [[probability_jaccard(a, b) for a, b in zip(*sides)]]
 
 
-def _with_marks(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``texts`` without most rows whose ``mark`` is not in ``wanted``, so that few texts are shuffled."""
+def _mark_bits(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of integers that is true for every ``mark`` in ``wanted``, and for few others.
+
+    It only keeps most rows that are not needed out of a shuffle; the join after it decides.
+    """
     slot = F.col("mark").bitwiseAND(MARK_SLOTS - 1)
     bit = F.expr("shiftleft(1L, CAST(mark & 63 AS INT))")
     table = wanted.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(MARK_SLOTS // 64, np.uint64)
     bits[table["place"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+    shared = wanted.sparkSession.sparkContext.broadcast(bits)
+
+    def test(marks: np.ndarray) -> np.ndarray:
+        slots = marks & (MARK_SLOTS - 1)
+        return (shared.value[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+    return test
+
+
+def _with_marks(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose ``mark`` is not in ``wanted``."""
+    test = _mark_bits(wanted)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = batch.column("mark").to_numpy() & (MARK_SLOTS - 1)
-            found = shared.value[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)
-            yield batch.filter(pa.array(found.astype(bool)))
+            yield batch.filter(pa.array(test(batch.column("mark").to_numpy())))
 
     return texts.mapInArrow(choose, texts.schema)
 
 
+def _with_keys(nodes: DataFrame, keys: DataFrame) -> DataFrame:
+    """``nodes`` with those of their ``rarest`` shingles, and few others, whose key is a ``mark`` in ``keys``."""
+    test, place = _mark_bits(keys), nodes.columns.index("rarest")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("rarest")
+            values = column.flatten()
+            kept = test((values.to_numpy().view(np.uint64) >> np.uint64(_SHARE_BITS)).view(np.int64))
+            ends = np.concatenate([[0], np.cumsum(kept)])[column.offsets.to_numpy() - column.offsets[0].as_py()]
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.filter(pa.array(kept)))
+            yield batch.set_column(place, "rarest", lists).filter(pa.array(np.diff(ends) > 0))
+
+    return nodes.mapInArrow(choose, nodes.schema)
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` (``node``, ``other``) that are similar, as links (``a``, ``b``)."""
     with short_lived(pairs.sparkSession, "near-verified") as keep:
@@ -258,16 +286,17 @@ def open_pairs(cell: np.ndarray, alone: np.ndarray, block: np.ndarray, root: np.
 
 def remaining_pairs(nodes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """All pairs of nodes in different groups that can be similar, by their rarest shingles and bitmaps."""
-    shingle = F.explode("rarest").alias("shingle")
-    filed = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "bitmap", "total", shingle)
+    key = F.shiftrightunsigned("shingle", _SHARE_BITS).alias("mark")
+    rooted = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "rarest", "bitmap", "total")
+    crossing = rooted.select("root", F.explode("rarest").alias("shingle")).groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    crossing = stored(crossing.where("low < high").select("mark", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")), "near-shingles")
     share = F.col("shingle").bitwiseAND((1 << _SHARE_BITS) - 1) / float(1 << _SHARE_BITS)
-    filed = filed.withColumn("key", F.shiftrightunsigned("shingle", _SHARE_BITS)).withColumn("least", 1 / (1 - share)).drop("shingle")
-    crossing = filed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    dealt = filed.join(crossing.select("key", blocks.alias("blocks")), "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    filed = _with_keys(rooted, crossing).select("node", "root", "bitmap", "total", F.explode("rarest").alias("shingle"))
+    filed = filed.select("*", key, (1 / (1 - share)).alias("least")).drop("shingle")
+    dealt = filed.join(crossing, "mark").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # Each pair of blocks meets in one cell; a single block meets itself.
     dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cell = F.xxhash64("key", F.least("block", "with"), F.greatest("block", "with")).alias("cell")
+    cell = F.xxhash64("mark", F.least("block", "with"), F.greatest("block", "with")).alias("cell")
     columns = ["node", "root", "least", "bitmap", "total", "block", (F.col("block") == F.col("with")).alias("alone")]
     cells = dealt.select(cell, *columns).repartition("cell").sortWithinPartitions("cell")
 
