@@ -18,6 +18,10 @@ from pyspark.sql import types as T
 #: Text bytes that a task works on at once; a longer text makes a slice of its own.
 SLICE_BYTES = 1 << 20
 
+#: Bytes that Spark sends to a Python task at once.  The default of 64 MB is held several times over.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 ARROW_TYPES = {
     "long": pa.int64(),
     "double": pa.float64(),
@@ -118,8 +122,12 @@ def map_text(
 
     ``prepare`` runs once in each task and returns the function that gives a slice's new
     columns, in the order of ``added``.  ``keep`` names the columns of ``df`` to return (all
-    by default).  A column of ``df`` that has an added name is replaced.
+    by default).  A column of ``df`` that has an added name is replaced.  The session's limit for
+    Arrow batches is lowered to ``BATCH_BYTES``, and stays so.
     """
+    conf = df.sparkSession.conf
+    if int(conf.get(_BATCH_SETTING).rstrip("b")) > BATCH_BYTES:
+        conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     kept = [c for c in (df.columns if keep is None else keep) if c not in added]
     new_fields = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))
     schema = T.StructType([*(df.schema[c] for c in kept), *new_fields])
