@@ -40,7 +40,8 @@ MARK_SLOTS = 1 << 26
 #: Each band is also read on into the next one.  Where many documents share a passage, they
 #: meet in short bands; true near copies among them still find each other in long ones.
 LONG_BAND = 10
-#: Bits of a document's bitmap, in which each shingle sets one.
+#: Bits of a document's small bitmap, in which each shingle sets one.  Its wide one has eight bits
+#: or more for each shingle.
 BITMAP_BITS = 1024
 #: Documents under one shingle that are compared at once; more are split into blocks.
 BLOCK_ROWS = 1024
@@ -138,8 +139,17 @@ def _rarest(
     return [packed[i:j] for i, j in zip(cuts, cuts[1:])], oddness
 
 
+def _bitmaps(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """A bitmap for each text with one bit set for each shingle; ``sizes`` are powers of two."""
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    flags = np.zeros(edges[-1], bool)
+    flags[edges[rows] + (mixed(hashes) & (sizes[rows] - 1).astype(np.uint64)).astype(np.int64)] = True
+    packed = np.packbits(flags).tobytes()
+    return [packed[i:j] for i, j in zip(edges // 8, edges[1:] // 8)]
+
+
 def _sketch_columns(part: pa.RecordBatch, counts: np.ndarray, similarity: float) -> list:
-    """Content digest (two longs), band keys, rarest shingles, oddness, bitmap and number of shingles.
+    """Content digest (two longs), band keys, rarest shingles, oddness, two bitmaps and number of shingles.
 
     There are no keys for a text without words.
     """
@@ -161,11 +171,10 @@ def _sketch_columns(part: pa.RecordBatch, counts: np.ndarray, similarity: float)
             keys[:, band + BANDS * k] = key
     present = np.bincount(rows, minlength=n) > 0
     bands = [k if p else None for k, p in zip(keys.view(np.int64), present)]
-    flags = np.zeros((n, BITMAP_BITS), bool)
-    flags[rows, (mixed(hashes) % np.uint64(BITMAP_BITS)).astype(np.int64)] = True
-    bitmaps = [x.tobytes() for x in np.packbits(flags, axis=1)]
     totals = np.bincount(rows, weights, n).astype(np.int64)
-    return [*digests, bands, *_rarest(rows, hashes, weights, n, counts, similarity), bitmaps, totals]
+    wide = 1 << np.ceil(np.log2(np.maximum(8 * np.bincount(rows, minlength=n), BITMAP_BITS))).astype(np.int64)
+    bitmaps = [_bitmaps(rows, hashes, sizes) for sizes in (np.full(n, BITMAP_BITS), wide)]
+    return [*digests, bands, *_rarest(rows, hashes, weights, n, counts, similarity), *bitmaps, totals]
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -237,10 +246,35 @@ def _with_keys(nodes: DataFrame, keys: DataFrame) -> DataFrame:
     return nodes.mapInArrow(choose, nodes.schema)
 
 
+def can_be_similar(a: bytes, b: bytes, a_total: int, b_total: int, similarity: float) -> bool:
+    """Whether two documents' wide bitmaps leave room for ``similarity``.
+
+    A bit that only one of them has set stands for a shingle, or several, that the other lacks.
+    """
+    sides = [np.frombuffer(x, np.uint64) for x in (a, b)]
+    size = min(len(x) for x in sides)
+    one, two = (np.bitwise_or.reduce(x.reshape(-1, size)) for x in sides)
+    apart = [np.bitwise_count(x & ~y).sum() / total for x, y, total in ((one, two, a_total), (two, one, b_total))]
+    return max(apart) < 1 and sum(1 / (1 - x) for x in apart) <= 1 + 1 / similarity + 1e-6
+
+
+def _open_to_both(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """``pairs`` (``node``, ``other``) without those that the wide bitmaps rule out."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(*(batch.column(c).to_pylist() for c in ("wide", "other_wide", "total", "other_total")))
+            yield batch.select(["node", "other"]).filter(pa.array([can_be_similar(*x, similarity) for x in sides], pa.bool_()))
+
+    maps = nodes.select("node", "wide", "total")
+    both = pairs.join(maps, "node").join(maps.toDF("other", "other_wide", "other_total"), "other")
+    return both.mapInArrow(choose, "node long, other long")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` (``node``, ``other``) that are similar, as links (``a``, ``b``)."""
     with short_lived(pairs.sparkSession, "near-verified") as keep:
-        pairs = keep(pairs, "pairs")
+        pairs = keep(_open_to_both(pairs, nodes, similarity), "pairs")
         ends = pairs.select("node").union(pairs.select("other")).distinct()
         wanted = keep(nodes.join(ends, "node").select("node", "doc_id", "mark"), "wanted")
         # Rows that repeat id and text fetch the same text.
@@ -326,7 +360,7 @@ def _grouped_rows(docs: DataFrame, similarity: float) -> DataFrame:
     """Rows of ``docs`` that have an id: ``doc_id``, ``mark`` (a hash of the text), ``row`` (a number) and ``root``."""
     named = docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).where("doc_id is not null")
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(named))
-    added = {"high": "long", "low": "long", "bands": "array<long>", "rarest": "array<long>", "oddness": "double", "bitmap": "binary", "total": "long"}
+    added = {"high": "long", "low": "long", "bands": "array<long>", "rarest": "array<long>", "oddness": "double", "bitmap": "binary", "wide": "binary", "total": "long"}
 
     def prepare():
         return lambda part: _sketch_columns(part, counts.value, similarity)
