@@ -42,7 +42,7 @@ MARK_SLOTS = 1 << 26
 LONG_BAND = 10
 #: Bits of a document's small bitmap, in which each shingle sets one.  Its wide one has eight bits
 #: or more for each shingle.
-BITMAP_BITS = 1024
+BITMAP_BITS = 512
 #: Documents under one shingle that are compared at once; more are split into blocks.
 BLOCK_ROWS = 1024
 
@@ -266,7 +266,9 @@ def _open_to_both(pairs: DataFrame, nodes: DataFrame, similarity: float) -> Data
             sides = zip(*(batch.column(c).to_pylist() for c in ("wide", "other_wide", "total", "other_total")))
             yield batch.select(["node", "other"]).filter(pa.array([can_be_similar(*x, similarity) for x in sides], pa.bool_()))
 
-    maps = nodes.select("node", "wide", "total")
+    pairs = stored(pairs, "near-candidates")
+    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).select(F.xxhash64("node").alias("mark"))
+    maps = _with_marks(nodes.select("node", "wide", "total", F.xxhash64("node").alias("mark")), ends).drop("mark")
     both = pairs.join(maps, "node").join(maps.toDF("other", "other_wide", "other_total"), "other")
     return both.mapInArrow(choose, "node long, other long")
 
@@ -370,8 +372,7 @@ def _grouped_rows(docs: DataFrame, similarity: float) -> DataFrame:
     worded = sketches.where("bands is not null")
     classes = worded.groupBy("high", "low").agg(F.min("row").alias("node"))
     members = stored(worded.select("doc_id", "mark", "row", "high", "low").join(classes, ["high", "low"]).drop("high", "low"), "near-members")
-    firsts = members.where("row = node").select("row")
-    nodes = worded.join(firsts, "row").withColumnRenamed("row", "node")
+    nodes = worded.join(members.where("row <> node").select("row"), "row", "left_anti").withColumnRenamed("row", "node")
     links = _verified(band_pairs(nodes), nodes, named, similarity)
     more = _verified(remaining_pairs(nodes, components(links), similarity), nodes, named, similarity)
     rooted = members.join(components(links.unionByName(more)), "node", "left")
