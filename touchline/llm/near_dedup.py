@@ -42,7 +42,7 @@ MARK_SLOTS = 1 << 26
 LONG_BAND = 10
 #: Bits of a document's small bitmap, in which each shingle sets one.  Its wide one has eight bits
 #: or more for each shingle.
-BITMAP_BITS = 512
+BITMAP_BITS = 1024
 #: Documents under one shingle that are compared at once; more are split into blocks.
 BLOCK_ROWS = 1024
 
