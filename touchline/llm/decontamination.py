@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.text_arrays import flat_bytes, map_text, words_of
+from touchline.llm.text_arrays import flat_bytes, map_text, without_clashes, words_of
 
 #: Bytes of item text in one automaton, which is broadcast; more items make more automata.
 BLOCK_BYTES = 4 << 20
@@ -230,6 +230,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, window: int = 10, coverage:
     A document of which leaks cover the share ``coverage`` of all words, or more, is dropped;
     one without a leak is left as it is.  With ``coverage=0`` every document with a leak goes.
     """
+    docs, own_columns = without_clashes(docs, ["n_words", "leak_words", "leak_bytes", "leak_items"])
     found = find_leaks(docs, items, window)
     share = leaked_words() / F.col("n_words")
     kept = found.where((F.size("leak_words") == 0) | (share < coverage))
@@ -247,4 +248,4 @@ def without_leaks(docs: DataFrame, items: DataFrame, window: int = 10, coverage:
 
     if coverage > 0:
         kept = map_text(kept, {"text": "string"}, cutter)
-    return kept.select(*docs.columns)
+    return kept.select(*own_columns)

@@ -120,6 +120,8 @@ class LanguageModel:
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text and its probability."""
+        if not self.languages:
+            return [UNKNOWN] * len(column), np.zeros(len(column))
         buckets, edges, lettered = ngram_buckets(pc.fill_null(column, ""))
         logits = np.tile(self.bias, (len(column), 1))
         filled = np.flatnonzero(np.diff(edges))
@@ -181,11 +183,13 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
 
     The weights are fitted on ``sample_rows`` texts, those whose id and length hash lowest, and on
     the first ``LANGUAGE_ROWS`` of each language in that order, so that rare languages are learned too.
+    Of rows that share id, length and language one is used.  Without labelled text the model has no
+    languages and finds all texts unknown.
     """
     known = labelled.where("text is not null and lang is not null")
     frequencies = document_frequencies(known)
     if not frequencies[BUCKETS]:
-        raise ValueError("there is no labelled text to learn from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0)
     inverse = np.log((1 + frequencies[BUCKETS]) / (1 + frequencies[:BUCKETS])) + 1
     ranked = known.select(F.xxhash64("doc_id", F.length("text")).alias("rank"), "lang", "text")
     limit = ranked.select("rank").orderBy("rank").limit(sample_rows).agg(F.max("rank")).first()[0]
@@ -193,6 +197,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     edges = ranked.select("lang", "rank").withColumn("place", place).where(F.col("place") <= LANGUAGE_ROWS)
     edges = edges.groupBy("lang").agg(F.max("rank").alias("edge"))  # one row for each language
     sampled = ranked.join(F.broadcast(edges), "lang").where(F.col("rank") <= F.greatest("edge", F.lit(limit)))
+    sampled = sampled.groupBy("rank", "lang").agg(F.min("text").alias("text"))
     sample = map_text(sampled, {"counts": "binary"}, lambda: _packed_counts, keep=["rank", "lang"]).toPandas()
     sample = sample.sort_values(["rank", "lang"])
     sample = sample[(np.arange(len(sample)) < sample_rows) | (sample.groupby("lang").cumcount() < LANGUAGE_ROWS)]

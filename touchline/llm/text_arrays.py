@@ -12,7 +12,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Text bytes that a task works on at once; a longer text makes a slice of its own.
@@ -140,3 +141,14 @@ def map_text(
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *new], names=[*kept, *added])
 
     return df.mapInArrow(run, schema)
+
+
+def without_clashes(df: DataFrame, added: list[str]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with other names for columns called like one in ``added``, and expressions that undo it."""
+    taken = {name.lower() for name in added}
+    names = {c: c for c in df.columns}
+    for c in df.columns:
+        while names[c].lower() in taken:
+            names[c] += "_"
+        taken.add(names[c].lower())
+    return df.toDF(*names.values()), [F.col(f"`{new}`").alias(old) for old, new in names.items()]
