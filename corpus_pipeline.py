@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import bpe, decontamination, exact_dedup, language_id, near_dedup
 from touchline.llm.tables import stored
+from touchline.llm.text_arrays import without_clashes
 
 #: Four languages of equal probability would score 0.25; only texts near that are rejected.
 LEAST_SCORE = 0.3
@@ -22,12 +23,15 @@ LEAST_SCORE = 0.3
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill ``lang`` where it is missing.
 
-    Null and letterless texts go.
+    Null and letterless texts go.  If no document has a language there is nothing to learn from, and all stay.
     """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs
+    docs, own_columns = without_clashes(docs, ["lang_pred", "score"])
     found = language_id.identify(docs, model)
     sure = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return sure.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return sure.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*own_columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
