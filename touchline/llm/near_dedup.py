@@ -45,6 +45,8 @@ LONG_BAND = 10
 BITMAP_BITS = 1024
 #: Documents under one shingle that are compared at once; more are split into blocks.
 BLOCK_ROWS = 1024
+#: Pairs whose wide bitmaps are compared in one task.
+CELL_PAIRS = 10_000
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -259,18 +261,32 @@ def can_be_similar(a: bytes, b: bytes, a_total: int, b_total: int, similarity: f
 
 
 def _open_to_both(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """``pairs`` (``node``, ``other``) without those that the wide bitmaps rule out."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = zip(*(batch.column(c).to_pylist() for c in ("wide", "other_wide", "total", "other_total")))
-            yield batch.select(["node", "other"]).filter(pa.array([can_be_similar(*x, similarity) for x in sides], pa.bool_()))
+    """``pairs`` (``node``, ``other``) without those that the wide bitmaps rule out.
 
+    Pairs are dealt to cells by the smallest node that the first of the two is paired with, so most
+    pairs of a crowd share a cell, and a bitmap goes once to each cell, not once to each pair.
+    """
     pairs = stored(pairs, "near-candidates")
-    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).select(F.xxhash64("node").alias("mark"))
-    maps = _with_marks(nodes.select("node", "wide", "total", F.xxhash64("node").alias("mark")), ends).drop("mark")
-    both = pairs.join(maps, "node").join(maps.toDF("other", "other_wide", "other_total"), "other")
-    return both.mapInArrow(choose, "node long, other long")
+    both_ways = pairs.union(pairs.select("other", "node"))
+    crowds = both_ways.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("crowd"))
+    tagged = pairs.join(crowds, "node")
+    # Both sides of a large crowd are split, so that each part has about CELL_PAIRS pairs.
+    parts = tagged.groupBy("crowd").agg(F.ceil(F.sqrt(F.count("*") / CELL_PAIRS)).alias("parts"))
+    cells = max(1, -(-pairs.count() // CELL_PAIRS))
+    sides = [F.pmod(F.xxhash64(c), F.col("parts")) for c in ("node", "other")]
+    cell = F.pmod(F.xxhash64("crowd", *sides), F.lit(cells)).alias("cell")
+    dealt = stored(tagged.join(parts, "crowd").select(cell, "node", "other"), "near-cells")
+    needed = dealt.select("cell", "node").union(dealt.select("cell", "other")).distinct()
+    maps = _with_marks(nodes.select("node", "wide", "total", F.xxhash64("node").alias("mark")), needed.select(F.xxhash64("node").alias("mark")))
+
+    def choose(pairs: pa.Table, maps: pa.Table) -> pa.Table:
+        known = dict(zip(maps["known"].to_pylist(), zip(maps["wide"].to_pylist(), maps["total"].to_pylist())))
+        sides = ((known[a], known[b]) for a, b in zip(pairs["node"].to_pylist(), pairs["other"].to_pylist()))
+        possible = [can_be_similar(a[0], b[0], a[1], b[1], similarity) for a, b in sides]
+        return pairs.select(["node", "other"]).filter(pa.array(possible, pa.bool_()))
+
+    with_maps = needed.join(maps, "node").select(F.col("cell").alias("place"), F.col("node").alias("known"), "wide", "total")
+    return dealt.groupBy("cell").cogroup(with_maps.groupBy("place")).applyInArrow(choose, "node long, other long")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
