@@ -179,7 +179,7 @@ def test_words_encoded_once_equal_the_library():
     ours, library, r = token_files.WordTokenizer(spec), Tokenizer.from_str(spec), random.Random(2)
     parts = [
         "a", "W", "w", "\u030a", "é", "É", "Σ", "İ", " ", "\n", "\x85", "\xa0", "'s", "'T", "don't", ",", "!!", "—", "$", "1", "٣",
-        "<|endoftext|>", "<|EndOfText|>", ">", "ß", "÷", "日本", "🙂", "hello", "World", "\\", "_",
+        "<|endoftext|>", "<|EndOfText|>", ">", "ß", "÷", "日本", "🙂", "hello", "World", "\\", "_", "|",
     ]
     texts = ["".join(r.choices(parts, k=r.randrange(12))) for _ in range(5000)]
     expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
@@ -190,12 +190,13 @@ def test_damaged_blocks_are_noticed():
     ids = np.arange(5000) % 700
     for rare in (0, 1, id_coder.MOST_IDS - 1):  # ids that cost the most bits, among very frequent ones
         some = np.where(np.arange(5000) % 977 == 5, rare, 3)
-        assert (id_coder.decode_section(id_coder.encode_section(some, id_coder.MOST_IDS - 1), 5000, id_coder.MOST_IDS - 1) == some).all()
-    packed = id_coder.encode_section(ids, 700)
-    assert (id_coder.decode_section(packed, 5000, 700) == ids).all()
+        assert (id_coder.decode_section(*id_coder.encode_section(some), 5000) == some).all()
+    assert not len(id_coder.decode_section(*id_coder.encode_section(ids[:0]), 0))
+    frequencies, packed = id_coder.encode_section(ids)
+    assert (id_coder.decode_section(frequencies, packed, 5000) == ids).all()
     packed[1] = packed[1][:20] + bytes([packed[1][20] ^ 1]) + packed[1][21:]
     with pytest.raises(ValueError, match="block 1"):
-        id_coder.decode_section(packed, 5000, 700)
+        id_coder.decode_section(frequencies, packed, 5000)
 
 
 def test_language_on_held_out_texts(spark):

@@ -1,7 +1,7 @@
 """Token-id files: a corpus as compressed ids in the order of its documents.
 
 A token file set is a Parquet dataset whose rows are sections: whole documents of about four
-million ids, cut into blocks that ``id_coder`` packs.  ``part`` and ``section`` order the
+million ids, cut into blocks that ``id_coder`` packs with one table of frequencies.  ``part`` and ``section`` order the
 sections; ``doc_ids`` and ``lengths`` list their documents.
 """
 
@@ -28,7 +28,9 @@ from touchline.llm.text_arrays import slices
 SECTION_IDS = 4 << 20
 #: What is cut from the end of a word.  Apostrophes stay, as contractions are tokens of their own.
 PUNCTUATION = "!\"#$%&()*+,-./:;<=?@[]^_{|}~"
-SECTION = "part long, section long, doc_ids array<long>, lengths array<long>, top_id long, blocks array<binary>"
+#: Stands between words that are encoded together.
+BORDER, WORDS_AT_ONCE = "|", 256
+SECTION = "part long, section long, doc_ids array<long>, lengths array<long>, frequencies binary, blocks array<binary>"
 
 
 class WordTokenizer:
@@ -42,8 +44,8 @@ class WordTokenizer:
         self.library = Tokenizer.from_str(spec)
         self.library.no_truncation()
         self.library.no_padding()
-        self.top_id = max(self.library.get_vocab(with_added_tokens=True).values())
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.border_ids = self.library.encode(BORDER, add_special_tokens=False).ids
         self.pieces, self.words = RememberedIds(), RememberedIds()
 
     def _lowered(self, text: str) -> str:
@@ -56,9 +58,24 @@ class WordTokenizer:
         same = is_normalized("NFC", text) and is_normalized("NFC", lowered)
         return lowered if same and not any(token in lowered for token in self.special) else text
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_each(self, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.  Words go to the library many at a time, with a border between them."""
+        groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        texts = [f" {BORDER} ".join(group) for group in groups]
+        found: list[bytes] = []
+        for group, encoded in zip(groups, self.library.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            borders = 4 * np.flatnonzero(ids == self.border_ids[0])
+            if len(self.border_ids) > 1 or len(borders) != len(group) - 1:  # a word holds the border itself
+                found += self._encode_each(group)
+                continue
+            packed = ids.tobytes()
+            found += [packed[i:j] for i, j in zip([0, *(borders + 4).tolist()], [*borders.tolist(), len(packed)])]
+        return found
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of what stands between white space: a word and the punctuation after it."""
         parts = []
@@ -73,7 +90,7 @@ class WordTokenizer:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as packed 32-bit integers; null counts as empty."""
         split = [self._lowered(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.pieces.learn((p for parts in split for p in parts), self._encode_pieces)
+        self.pieces.learn(set().union(*split), self._encode_pieces)
         return [b"".join(map(self.pieces.__getitem__, parts)) for parts in split]
 
 
@@ -96,21 +113,20 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each task
         tokenizer, part, number = _loaded(shared.value), TaskContext.get().partitionId(), 0
-        top_id = max(tokenizer.top_id, end_id)
         names: list[int | None] = []
         ids: list[bytes] = []
 
         def section() -> pa.RecordBatch:
-            blocks = encode_section(np.frombuffer(b"".join(ids), "<u4").astype(np.int64), top_id)
+            frequencies, blocks = encode_section(np.frombuffer(b"".join(ids), "<u4").astype(np.int64))
             row = {
                 "part": part, "section": number, "doc_ids": names, "lengths": [len(x) // 4 for x in ids],
-                "top_id": top_id, "blocks": blocks,
+                "frequencies": frequencies, "blocks": blocks,
             }
             return pa.RecordBatch.from_pylist([row], schema)
 
         schema = pa.schema({
             "part": pa.int64(), "section": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
-            "top_id": pa.int64(), "blocks": pa.list_(pa.binary()),
+            "frequencies": pa.binary(), "blocks": pa.list_(pa.binary()),
         })
         size = 0
         for batch in batches:
@@ -151,7 +167,7 @@ def read_token_files(spark: SparkSession, path: str, checksums: bool = False) ->
             for k in range(batch.num_rows):  # one section at a time
                 row = batch.slice(k, 1).to_pylist()[0]
                 lengths = np.array(row["lengths"], np.int64)
-                packed = decode_section(row["blocks"], int(lengths.sum()), row["top_id"]).astype("<u4").tobytes()
+                packed = decode_section(row["frequencies"], row["blocks"], int(lengths.sum())).astype("<u4").tobytes()
                 ends = np.cumsum(lengths)
                 ids = [packed[4 * a : 4 * b] for a, b in zip(ends - lengths, ends)]
                 last = pa.array(list(map(zlib.crc32, ids)), pa.int64()) if checksums else pa.array(ids, pa.binary())
