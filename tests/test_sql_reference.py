@@ -2,7 +2,7 @@
 
 import pytest
 
-from touchline.plans import audits, feed, live, loads, matches, reports, rosters, scores
+from touchline.plans import attacks, audits, feed, live, loads, matches, ratings, reports, rosters, scores
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -50,6 +50,9 @@ CASES = [
     (reports.events_with_match, reports.EVENTS_WITH_MATCH_SQL),
     (matches.league_table, matches.LEAGUE_TABLE_SQL),
     (matches.pass_network, matches.PASS_NETWORK_SQL),
+    (attacks.possessions, attacks.POSSESSIONS_SQL),
+    (ratings.player_plus_minus, ratings.PLAYER_PLUS_MINUS_SQL),
+    (ratings.similar_players, ratings.SIMILAR_PLAYERS_SQL),
     (loads.event_archive_load, loads.EVENT_ARCHIVE_LOAD_SQL),
     (loads.match_archive_load, loads.MATCH_ARCHIVE_LOAD_SQL),
     (loads.player_register_upsert, loads.PLAYER_REGISTER_UPSERT_SQL),

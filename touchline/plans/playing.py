@@ -38,11 +38,11 @@ def shot_expected_goals(spark: SparkSession, data_dir: str, path: str | None = N
     return shots.select("id", "match_id", "player_id", "is_goal", expected.alias("expected_goals"))
 
 
-def playing_time(first_sheets: DataFrame) -> DataFrame:
-    """``minutes`` on the pitch per (match_id, player_id), for those who played at all.
+def stints(first_sheets: DataFrame) -> DataFrame:
+    """From which minute (``start``) each player was on the pitch, and when they ``went_off`` (null: never).
 
     A player counts by their first entry on the sheet.  Line-up players start at 0, others when they
-    first come on; all stay until they first go off, or to the end.  Minutes are held within 0 to 90.
+    first come on; who never does has no row.
     """
     teams = first_sheets.select("match_id", F.explode("teams_data").alias("team_id", "team"))
     changes = teams.select("match_id", "team_id", F.explode("team.formation.substitutions").alias("s"))
@@ -54,12 +54,17 @@ def playing_time(first_sheets: DataFrame) -> DataFrame:
     entries = first_entries(first_sheets).select(*key, "squad_role")
     timed = entries.join(first_minute("playerIn", "came_on"), key, "left").join(first_minute("playerOut", "went_off"), key, "left")
     start = F.when(F.col("squad_role") == "lineup", 0).otherwise(F.col("came_on"))
+    return timed.select(*key, start.alias("start"), "went_off").where("start IS NOT NULL")
+
+
+def playing_time(first_sheets: DataFrame) -> DataFrame:
+    """``minutes`` on the pitch per (match_id, player_id), held within 0 to 90, for those who played at all."""
 
     def held(minute):
         return F.least(F.greatest(minute, F.lit(0)), F.lit(FULL_TIME))
 
-    minutes = held(F.coalesce("went_off", F.lit(FULL_TIME))) - held(start)
-    return timed.where(start.isNotNull()).select("match_id", "player_id", minutes.cast("long").alias("minutes")).where("minutes > 0")
+    minutes = held(F.coalesce("went_off", F.lit(FULL_TIME))) - held(F.col("start"))
+    return stints(first_sheets).select("match_id", "player_id", minutes.cast("long").alias("minutes")).where("minutes > 0")
 
 
 def player_per90_table(spark: SparkSession, data_dir: str) -> DataFrame:
