@@ -16,19 +16,25 @@ from pyspark.sql import types as T
 
 from touchline import schemas
 from touchline.functions import tag_ids, utc_timestamp_from_text
+from touchline.sources.json_arrays import array_elements
 
 
-def read_json_archive(spark: SparkSession, path: str, schema: T.StructType, arrays: bool = True) -> DataFrame:
-    """Read JSON archive files with a fixed schema (mistyped fields -> null)."""
+def read_json_archive(spark: SparkSession, path: str, schema: T.StructType | str, arrays: bool = True, split: bool = False) -> DataFrame:
+    """Read JSON archive files with a fixed schema (mistyped fields -> null).
+
+    ``split`` reads each array with many tasks.  It pays for files that are too large for one.
+    """
+    if arrays and split:
+        return array_elements(spark, path).select(F.from_json("value", schema).alias("record")).select("record.*")
     reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
     if arrays:
         reader = reader.option("multiLine", "true")
     return reader.json(path)
 
 
-def read_event_archive(spark: SparkSession, path: str, arrays: bool = True) -> DataFrame:
+def read_event_archive(spark: SparkSession, path: str, arrays: bool = True, split: bool = False) -> DataFrame:
     """Archived events in feed form, typed like the ``match_events`` table."""
-    raw = read_json_archive(spark, path, schemas.FEED_EVENT, arrays)
+    raw = read_json_archive(spark, path, schemas.FEED_EVENT, arrays, split)
     return raw.select(
         F.col("id"),
         F.col("matchId").alias("match_id"),
@@ -46,9 +52,9 @@ def read_event_archive(spark: SparkSession, path: str, arrays: bool = True) -> D
     )
 
 
-def read_match_archive(spark: SparkSession, path: str, arrays: bool = True) -> DataFrame:
+def read_match_archive(spark: SparkSession, path: str, arrays: bool = True, split: bool = False) -> DataFrame:
     """Archived match records in feed form, typed like the ``matches`` table."""
-    raw = read_json_archive(spark, path, schemas.FEED_MATCH, arrays)
+    raw = read_json_archive(spark, path, schemas.FEED_MATCH, arrays, split)
     return raw.select(
         F.col("wyId").alias("match_id"),
         F.col("label"),
