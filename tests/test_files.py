@@ -18,14 +18,27 @@ def test_event_archive_arrays_and_lines(spark, tmp_path):
     (tmp_path / "arrays" / "a.json").write_text(json.dumps(events, indent=2))
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "a.json").write_text("\n".join(json.dumps(e) for e in events))
-    for folder, arrays in (("arrays", True), ("lines", False)):
-        rows = sorted(read_event_archive(spark, str(tmp_path / folder), arrays).collect(), key=lambda r: r.id)
+    for folder, arrays, split in (("arrays", True, False), ("arrays", True, True), ("lines", False, False)):
+        rows = sorted(read_event_archive(spark, str(tmp_path / folder), arrays, split).collect(), key=lambda r: r.id)
         assert [r.id for r in rows] == [1, 2]
         assert rows[0].tag_ids == [1801, 302] and rows[1].tag_ids == []
         assert rows[1].sub_event_code is None and rows[1].event_sec == 2.0
         assert rows[0].ts is not None and rows[1].ts is None
 
 
+def test_times_without_a_zone_are_utc(spark, tmp_path):
+    # Made-up events: the same instant with and without a zone.
+    times = ["2024-05-05T19:30:04Z", "2024-05-05T19:30:04", "2024-05-05T21:30:04+02:00", "yesterday"]
+    (tmp_path / "a.json").write_text(json.dumps([{"id": i, "ts": t} for i, t in enumerate(times)]))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = read_event_archive(spark, str(tmp_path)).selectExpr("id", "unix_seconds(ts) AS seconds").orderBy("id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.seconds for r in rows] == [1714937404] * 3 + [None]
+
+
 def test_match_archive(spark, tmp_path):
     # A made-up match record whose substitutions field is not a list.
     record = {"wyId": 9, "label": "A - B", "dateutc": "2024-05-05 19:30:00", "competitionId": 1, "seasonId": 2,

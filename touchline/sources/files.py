@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from touchline import schemas
 from touchline.functions import tag_ids, utc_timestamp_from_text
+from touchline.functions.timeutil import iso_timestamp
 from touchline.sources.json_arrays import array_elements
 
 
@@ -48,7 +49,7 @@ def read_event_archive(spark: SparkSession, path: str, arrays: bool = True, spli
         tag_ids(F.col("tags")).alias("tag_ids"),
         F.col("matchPeriod").alias("match_period"),
         F.col("eventSec").alias("event_sec"),
-        F.col("ts").try_cast("timestamp").alias("ts"),
+        iso_timestamp(F.col("ts")).alias("ts"),
     )
 
 
