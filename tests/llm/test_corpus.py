@@ -88,6 +88,16 @@ def test_pairs_by_rarest_shingles_are_complete(spark, texts, monkeypatch):
     test_near_groups(spark, texts)
 
 
+def test_long_documents_that_share_half_are_no_candidates(spark, monkeypatch):
+    r = random.Random(5)
+    parts = [words(r, 900, 10**6) for _ in range(12)]
+    found, verified = [], near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: found.append(pairs.count()) or verified(pairs, *rest))
+    docs = frame(spark, [f"{a} {b}" for a, b in zip(parts, parts[1:])])
+    assert {x.group_size for x in near_dedup.near_groups(docs).collect()} == {1}
+    assert found == [0, 0]
+
+
 def test_near_copies_under_a_repeated_id(spark):
     r = random.Random(9)
     a, b = words(r, 100), words(r, 100)

@@ -10,8 +10,9 @@ Candidates come in two steps.  Documents that agree in a band of registers are c
 band's most typical document, which links most near copies at a cost that grows with the documents,
 not with the pairs in a group.  Their rarest shingles then find every link that is left between the
 groups so far: two similar documents cannot differ in all of them.  Documents that share one are
-compared by small bitmaps of their shingles first, block by block, and only pairs that these leave
-open become rows whose texts are fetched.
+compared by small bitmaps first, block by block, and only pairs that these leave open become rows
+whose texts are fetched.  Each shingle flips one bit of a bitmap, so two documents differ in at least
+as many shingles as their bitmaps do in bits.
 """
 
 from __future__ import annotations
@@ -29,20 +30,23 @@ from touchline.llm.text_arrays import flat_bytes, map_text, mixed, slices, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: 25 bands of 5 registers miss a pair of similarity 0.8 once in 20,000 times.
-BANDS, BAND_WIDTH = 25, 5
-REGISTERS = BANDS * BAND_WIDTH
+#: Every fifth register starts a band of 8.  A pair of similarity 0.8 meets in one of them 99 times in
+#: 100, and documents that only share a passage seldom do.
+BANDS, BAND_STEP, BAND_WIDTH = 25, 5, 8
+REGISTERS = BANDS * BAND_STEP
 #: Shingles are counted in so many buckets; the counts only order them, from rare to common.
 COUNT_BUCKETS = 1 << 16
 _SHARE_BITS = 24
 #: Bits that tell which texts may be needed; 8 MB in all.
 MARK_SLOTS = 1 << 26
-#: Each band is also read on into the next one.  Where many documents share a passage, they
-#: meet in short bands; true near copies among them still find each other in long ones.
-LONG_BAND = 10
-#: Bits of a document's small bitmap, in which each shingle sets one.  Its wide one has eight bits
-#: or more for each shingle.
+#: Lowest bits of a mark, which are much alike among rare shingles and choose no slot.
+_SKIPPED_BITS = 14
+#: Bits of a document's small bitmap.  Its wide one has two bits or more for each shingle.
 BITMAP_BITS = 1024
+#: Bits of a shingle's hash that name the bucket in which it is looked for in other documents.
+_BUCKET_BITS = 10
+#: Tables of up to so many rows go whole to every executor, so that sketches need not be shuffled to join them.
+SMALL_ROWS = 2_000_000
 #: Documents under one shingle that are compared at once; more are split into blocks.
 BLOCK_ROWS = 1024
 #: Pairs whose wide bitmaps are compared in one task.
@@ -142,16 +146,15 @@ def _rarest(
 
 
 def _bitmaps(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """A bitmap for each text with one bit set for each shingle; ``sizes`` are powers of two."""
+    """A bitmap for each text in which each shingle flips one bit; ``sizes`` are powers of two."""
     edges = np.concatenate([[0], np.cumsum(sizes)])
-    flags = np.zeros(edges[-1], bool)
-    flags[edges[rows] + (mixed(hashes) & (sizes[rows] - 1).astype(np.uint64)).astype(np.int64)] = True
-    packed = np.packbits(flags).tobytes()
+    places = edges[rows] + (mixed(hashes) & (sizes[rows] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(places, minlength=edges[-1]) & 1).astype(bool)).tobytes()
     return [packed[i:j] for i, j in zip(edges // 8, edges[1:] // 8)]
 
 
 def _sketch_columns(part: pa.RecordBatch, counts: np.ndarray, similarity: float) -> list:
-    """Content digest (two longs), band keys, rarest shingles, oddness, two bitmaps and number of shingles.
+    """Content digest (two longs), band keys, rarest shingles, oddness, two bitmaps, numbers of distinct and of all shingles.
 
     There are no keys for a text without words.
     """
@@ -163,20 +166,18 @@ def _sketch_columns(part: pa.RecordBatch, counts: np.ndarray, similarity: float)
         sums = np.zeros(n, np.uint64)
         np.add.at(sums, rows, mixed(mixed(hashes + salt) * weights.astype(np.uint64)))
         digests.append(sums.view(np.int64))
-    wrapped = np.concatenate([marks, marks], axis=1)
-    keys = np.empty((n, 2 * BANDS), np.uint64)
-    for k, width in enumerate((BAND_WIDTH, LONG_BAND)):
-        for band in range(BANDS):
-            key = np.full(n, band + BANDS * k + 1, np.uint64)
-            for j in range(band * BAND_WIDTH, band * BAND_WIDTH + width):
-                key = mixed(key ^ wrapped[:, j])
-            keys[:, band + BANDS * k] = key
-    present = np.bincount(rows, minlength=n) > 0
-    bands = [k if p else None for k, p in zip(keys.view(np.int64), present)]
+    keys = np.empty((n, BANDS), np.uint64)
+    for band in range(BANDS):
+        key = np.full(n, band + 1, np.uint64)
+        for j in range(band * BAND_STEP, band * BAND_STEP + BAND_WIDTH):
+            key = mixed(key ^ marks[:, j % REGISTERS])
+        keys[:, band] = key
+    distinct = np.bincount(rows, minlength=n)
+    bands = [k if d else None for k, d in zip(keys.view(np.int64), distinct)]
     totals = np.bincount(rows, weights, n).astype(np.int64)
-    wide = 1 << np.ceil(np.log2(np.maximum(8 * np.bincount(rows, minlength=n), BITMAP_BITS))).astype(np.int64)
+    wide = 1 << np.ceil(np.log2(np.maximum(2 * distinct, BITMAP_BITS))).astype(np.int64)
     bitmaps = [_bitmaps(rows, hashes, sizes) for sizes in (np.full(n, BITMAP_BITS), wide)]
-    return [*digests, bands, *_rarest(rows, hashes, weights, n, counts, similarity), *bitmaps, totals]
+    return [*digests, bands, *_rarest(rows, hashes, weights, n, counts, similarity), *bitmaps, distinct, totals]
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -207,15 +208,15 @@ def _mark_bits(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 
     It only keeps most rows that are not needed out of a shuffle; the join after it decides.
     """
-    slot = F.col("mark").bitwiseAND(MARK_SLOTS - 1)
-    bit = F.expr("shiftleft(1L, CAST(mark & 63 AS INT))")
+    slot = F.shiftright("mark", _SKIPPED_BITS).bitwiseAND(MARK_SLOTS - 1)
+    bit = F.expr(f"shiftleft(1L, CAST(shiftright(mark, {_SKIPPED_BITS}) & 63 AS INT))")
     table = wanted.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(MARK_SLOTS // 64, np.uint64)
     bits[table["place"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     shared = wanted.sparkSession.sparkContext.broadcast(bits)
 
     def test(marks: np.ndarray) -> np.ndarray:
-        slots = marks & (MARK_SLOTS - 1)
+        slots = marks >> _SKIPPED_BITS & (MARK_SLOTS - 1)
         return (shared.value[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
 
     return test
@@ -232,32 +233,45 @@ def _with_marks(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(choose, texts.schema)
 
 
-def _with_keys(nodes: DataFrame, keys: DataFrame) -> DataFrame:
-    """``nodes`` with those of their ``rarest`` shingles, and few others, whose key is a ``mark`` in ``keys``."""
-    test, place = _mark_bits(keys), nodes.columns.index("rarest")
+def _with_keys(nodes: DataFrame, keys: DataFrame, name: str, shift: int = 0) -> DataFrame:
+    """``nodes`` with those integers of their lists ``name``, and few others, that are a ``mark`` in ``keys`` without their lowest bits."""
+    test, place = _mark_bits(keys), nodes.columns.index(name)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("rarest")
+            column = batch.column(name)
             values = column.flatten()
-            kept = test((values.to_numpy().view(np.uint64) >> np.uint64(_SHARE_BITS)).view(np.int64))
+            kept = test((values.to_numpy().view(np.uint64) >> np.uint64(shift)).view(np.int64))
             ends = np.concatenate([[0], np.cumsum(kept)])[column.offsets.to_numpy() - column.offsets[0].as_py()]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.filter(pa.array(kept)))
-            yield batch.set_column(place, "rarest", lists).filter(pa.array(np.diff(ends) > 0))
+            yield batch.set_column(place, name, lists).filter(pa.array(np.diff(ends) > 0))
 
     return nodes.mapInArrow(choose, nodes.schema)
 
 
-def can_be_similar(a: bytes, b: bytes, a_total: int, b_total: int, similarity: float) -> bool:
-    """Whether two documents' wide bitmaps leave room for ``similarity``.
+def _with_small(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
+    """``rows`` joined to a table that is nearly always small; they stay where they are if it is."""
+    return rows.join(F.broadcast(other) if other.count() <= SMALL_ROWS else other, key, how)
 
-    A bit that only one of them has set stands for a shingle, or several, that the other lacks.
+
+def leaves_room(apart: np.ndarray, sizes: tuple[np.ndarray, np.ndarray], totals: tuple[np.ndarray, np.ndarray], similarity: float) -> np.ndarray:
+    """Whether documents that differ in ``apart`` shingles or more can have ``similarity``.
+
+    ``sizes`` are their numbers of distinct shingles, whose difference tells how many of ``apart``
+    each one has alone.  If a shares the part X of its weight with b, and b the part Y with a, their
+    similarity is at most 1 / (1/X + 1/Y - 1).
     """
-    sides = [np.frombuffer(x, np.uint64) for x in (a, b)]
-    size = min(len(x) for x in sides)
-    one, two = (np.bitwise_or.reduce(x.reshape(-1, size)) for x in sides)
-    apart = [np.bitwise_count(x & ~y).sum() / total for x, y, total in ((one, two, a_total), (two, one, b_total))]
-    return max(apart) < 1 and sum(1 / (1 - x) for x in apart) <= 1 + 1 / similarity + 1e-6
+    more = sizes[0] - sizes[1]
+    shared = [np.maximum(1 - np.maximum(apart + x, 0) / 2 / total, 1e-9) for x, total in zip((more, -more), totals)]
+    return 1 / shared[0] + 1 / shared[1] <= 1 + 1 / similarity + 1e-6
+
+
+def can_be_similar(a: tuple[bytes, int, int], b: tuple[bytes, int, int], similarity: float) -> bool:
+    """Whether two documents (wide bitmap, distinct shingles, weight) leave room for ``similarity``."""
+    maps = [np.frombuffer(x[0], np.uint64) for x in (a, b)]
+    length = min(len(x) for x in maps)
+    one, two = (np.bitwise_xor.reduce(x.reshape(-1, length)) for x in maps)
+    return bool(leaves_room(np.bitwise_count(one ^ two).sum(dtype=np.int64), (a[1], b[1]), (a[2], b[2]), similarity))
 
 
 def _open_to_both(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
@@ -277,15 +291,14 @@ def _open_to_both(pairs: DataFrame, nodes: DataFrame, similarity: float) -> Data
     cell = F.pmod(F.xxhash64("crowd", *sides), F.lit(cells)).alias("cell")
     dealt = stored(tagged.join(parts, "crowd").select(cell, "node", "other"), "near-cells")
     needed = dealt.select("cell", "node").union(dealt.select("cell", "other")).distinct()
-    maps = _with_marks(nodes.select("node", "wide", "total", F.xxhash64("node").alias("mark")), needed.select(F.xxhash64("node").alias("mark")))
+    maps = _with_marks(nodes.select("node", "wide", "size", "total", F.xxhash64("node").alias("mark")), needed.select(F.xxhash64("node").alias("mark")))
 
     def choose(pairs: pa.Table, maps: pa.Table) -> pa.Table:
-        known = dict(zip(maps["known"].to_pylist(), zip(maps["wide"].to_pylist(), maps["total"].to_pylist())))
-        sides = ((known[a], known[b]) for a, b in zip(pairs["node"].to_pylist(), pairs["other"].to_pylist()))
-        possible = [can_be_similar(a[0], b[0], a[1], b[1], similarity) for a, b in sides]
+        known = dict(zip(maps["known"].to_pylist(), zip(*(maps[c].to_pylist() for c in ("wide", "size", "total")))))
+        possible = [can_be_similar(known[a], known[b], similarity) for a, b in zip(pairs["node"].to_pylist(), pairs["other"].to_pylist())]
         return pairs.select(["node", "other"]).filter(pa.array(possible, pa.bool_()))
 
-    with_maps = needed.join(maps, "node").select(F.col("cell").alias("place"), F.col("node").alias("known"), "wide", "total")
+    with_maps = needed.join(maps, "node").select(F.col("cell").alias("place"), F.col("node").alias("known"), "wide", "size", "total")
     return dealt.groupBy("cell").cogroup(with_maps.groupBy("place")).applyInArrow(choose, "node long, other long")
 
 
@@ -304,19 +317,20 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity:
 
 def band_pairs(nodes: DataFrame) -> DataFrame:
     """Each node with the most typical one of every band it is in."""
-    keys = nodes.select("node", "oddness", F.explode("bands").alias("key"))
-    typical = keys.groupBy("key").agg(F.min_by("node", "oddness").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = keys.join(typical, "key").where("node <> other")
+    keys = nodes.select("node", "oddness", F.explode("bands").alias("mark"))
+    typical = keys.groupBy("mark").agg(F.min_by("node", "oddness").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    typical = stored(typical, "near-bands")
+    shared = _with_keys(nodes.select("node", "bands"), typical, "bands").select("node", F.explode("bands").alias("mark"))
+    pairs = shared.join(typical, "mark").where("node <> other")
     return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
 
 
 def open_pairs(cell: np.ndarray, alone: np.ndarray, block: np.ndarray, root: np.ndarray, least: np.ndarray, bits: np.ndarray,
-               total: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+               size: np.ndarray, total: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows of one cell (a sorted column) and different roots that may be similar.
 
-    If a shares the part X of its weight with b, and b the part Y with a, their similarity is at most
-    1 / (1/X + 1/Y - 1).  ``least`` is 1/X at least, as a document shares nothing rarer than the
-    first shingle it shares.  Neither does it share a shingle whose bit the other one lacks.
+    ``least`` is at least 1 / the part of its weight that a document shares, as it shares nothing rarer
+    than the first shingle it shares.  ``bits`` tell in how many shingles two rows differ at least.
     ``alone`` marks cells of a single block; in others, rows of the same block have met before.
     """
     limit = 1 + 1 / similarity + 1e-6
@@ -329,33 +343,62 @@ def open_pairs(cell: np.ndarray, alone: np.ndarray, block: np.ndarray, root: np.
         a, b = first, first + step
         near = (root[a] != root[b]) & (least[a] + least[b] <= limit) & (alone[a] | (block[a] != block[b]))
         a, b = a[near], b[near]
-        apart = [np.bitwise_count(bits[x] & ~bits[y]).sum(axis=1) / total[x] for x, y in ((a, b), (b, a))]
-        shared = [np.maximum(1 - x, 1e-9) for x in apart]
-        possible = 1 / shared[0] + 1 / shared[1] <= limit
+        possible = leaves_room(np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64), (size[a], size[b]), (total[a], total[b]), similarity)
         found.append(np.stack([a[possible], b[possible]]))
     return tuple(np.concatenate(found, axis=1)) if found else (first[:0], first[:0])
 
 
+def shared_shingles(nodes: DataFrame) -> DataFrame:
+    """The rarest shingles that two or more nodes have, as ``mark``.
+
+    Most occur in one document only.  So each task sends its shingles as sorted 32-bit integers, a
+    binary value for each bucket, which takes a fraction of what a row for each would.
+    """
+    low = 64 - _SHARE_BITS - _BUCKET_BITS
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = np.sort(batch.column("rarest").flatten().to_numpy().view(np.uint64) >> np.uint64(_SHARE_BITS))
+            edges = np.searchsorted(marks, np.arange((1 << _BUCKET_BITS) + 1, dtype=np.uint64) << np.uint64(low))
+            rest = (marks & np.uint64((1 << low) - 1)).astype(np.uint32)
+            filled = np.flatnonzero(np.diff(edges))
+            packed = pa.array([rest[edges[k] : edges[k + 1]].tobytes() for k in filled], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(filled), packed], names=["bucket", "packed"])
+
+    def find(table: pa.Table) -> pa.Table:
+        marks = np.sort(np.frombuffer(b"".join(table["packed"].to_pylist()), np.uint32))
+        repeated = np.unique(marks[1:][marks[1:] == marks[:-1]]).astype(np.int64)
+        return pa.table({"mark": repeated | table["bucket"][0].as_py() << low})
+
+    packed = nodes.select("rarest").mapInArrow(pack, "bucket long, packed binary")
+    return packed.groupBy("bucket").applyInArrow(find, "mark long")
+
+
 def remaining_pairs(nodes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """All pairs of nodes in different groups that can be similar, by their rarest shingles and bitmaps."""
     key = F.shiftrightunsigned("shingle", _SHARE_BITS).alias("mark")
-    rooted = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "rarest", "bitmap", "total")
-    crossing = rooted.select("root", F.explode("rarest").alias("shingle")).groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    shared = _with_keys(nodes.select("node", "rarest"), stored(shared_shingles(nodes), "near-shared"), "rarest", _SHARE_BITS)
+    root = F.coalesce("root", "node").alias("root")
+    crossing = _with_small(shared, roots, "node", "left").select(root, F.explode("rarest").alias("shingle"))
+    crossing = crossing.groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
     crossing = stored(crossing.where("low < high").select("mark", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")), "near-shingles")
     share = F.col("shingle").bitwiseAND((1 << _SHARE_BITS) - 1) / float(1 << _SHARE_BITS)
-    filed = _with_keys(rooted, crossing).select("node", "root", "bitmap", "total", F.explode("rarest").alias("shingle"))
+    filed = _with_small(_with_keys(nodes.select("node", "rarest", "bitmap", "size", "total"), crossing, "rarest", _SHARE_BITS), roots, "node", "left")
+    filed = filed.select("node", root, "bitmap", "size", "total", F.explode("rarest").alias("shingle"))
     filed = filed.select("*", key, (1 / (1 - share)).alias("least")).drop("shingle")
-    dealt = filed.join(crossing, "mark").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    # Only shingles with several blocks are looked up, and they are few; any others that came along match nothing.
+    dealt = _with_small(filed, crossing.where("blocks > 1"), "mark", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # Each pair of blocks meets in one cell; a single block meets itself.
     dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = F.xxhash64("mark", F.least("block", "with"), F.greatest("block", "with")).alias("cell")
-    columns = ["node", "root", "least", "bitmap", "total", "block", (F.col("block") == F.col("with")).alias("alone")]
+    columns = ["node", "root", "least", "bitmap", "size", "total", "block", (F.col("block") == F.col("with")).alias("alone")]
     cells = dealt.select(cell, *columns).repartition("cell").sortWithinPartitions("cell")
 
     def choose(table: pa.Table) -> pa.RecordBatch:
-        values = {c: table.column(c).to_numpy() for c in ("cell", "node", "root", "least", "total", "block", "alone")}
+        values = {c: table.column(c).to_numpy() for c in ("cell", "node", "root", "least", "size", "total", "block", "alone")}
         bits = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(table), -1)
-        a, b = open_pairs(*(values[c] for c in ("cell", "alone", "block", "root", "least")), bits, values["total"], similarity)
+        a, b = open_pairs(*(values[c] for c in ("cell", "alone", "block", "root", "least")), bits, values["size"], values["total"], similarity)
         ends = np.unique(np.sort(np.stack([values["node"][a], values["node"][b]]), axis=0), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], names=["node", "other"])
 
@@ -378,7 +421,7 @@ def _grouped_rows(docs: DataFrame, similarity: float) -> DataFrame:
     """Rows of ``docs`` that have an id: ``doc_id``, ``mark`` (a hash of the text), ``row`` (a number) and ``root``."""
     named = docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).where("doc_id is not null")
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(named))
-    added = {"high": "long", "low": "long", "bands": "array<long>", "rarest": "array<long>", "oddness": "double", "bitmap": "binary", "wide": "binary", "total": "long"}
+    added = {"high": "long", "low": "long", "bands": "array<long>", "rarest": "array<long>", "oddness": "double", "bitmap": "binary", "wide": "binary", "size": "long", "total": "long"}
 
     def prepare():
         return lambda part: _sketch_columns(part, counts.value, similarity)
@@ -388,7 +431,7 @@ def _grouped_rows(docs: DataFrame, similarity: float) -> DataFrame:
     worded = sketches.where("bands is not null")
     classes = worded.groupBy("high", "low").agg(F.min("row").alias("node"))
     members = stored(worded.select("doc_id", "mark", "row", "high", "low").join(classes, ["high", "low"]).drop("high", "low"), "near-members")
-    nodes = worded.join(members.where("row <> node").select("row"), "row", "left_anti").withColumnRenamed("row", "node")
+    nodes = _with_small(worded, members.where("row <> node").select("row"), "row", "left_anti").withColumnRenamed("row", "node")
     links = _verified(band_pairs(nodes), nodes, named, similarity)
     more = _verified(remaining_pairs(nodes, components(links), similarity), nodes, named, similarity)
     rooted = members.join(components(links.unionByName(more)), "node", "left")
