@@ -24,3 +24,10 @@ def test_bucketed_numbering_equals_plain_row_number(spark):
         for i, r in enumerate(mine):
             expected[(g, r[4])] = i + 1
     assert got == expected
+
+
+def test_rows_are_shuffled_once(spark):
+    df = spark.range(100).selectExpr("id % 3 AS g", "id AS v").hint("merge")
+    plan = number_within(df, "g", [F.col("v")], [F.floor(F.col("v") / 10)])._jdf.queryExecution().executedPlan().toString()
+    # The rows, their numbers by bucket, these by group and back by bucket.
+    assert plan.count("Exchange hashpartitioning") == 4

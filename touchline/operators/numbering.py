@@ -30,19 +30,14 @@ def number_within(
     ascending with nulls last never contradicts sorting by ``order``.  Null
     bucket values are matched null-safely.
     """
-    bucket_names = [f"_b{i}" for i in range(len(buckets))]
-    tagged = df.withColumns({n: b for n, b in zip(bucket_names, buckets)})
-    in_bucket = Window.partitionBy(group, *bucket_names).orderBy(*order)
-    numbered = tagged.withColumn("_pos", F.row_number().over(in_bucket))
-    sizes = tagged.groupBy(group, *bucket_names).agg(F.count(F.lit(1)).alias("_n"))
-    bucket_order = [F.col(n).asc_nulls_last() for n in bucket_names]
+    # As one struct, in which nulls are equal, the bucket is a plain join key: rows stay where the window put them.
+    names = [f"b{i}" for i in range(len(buckets))]
+    tagged = df.withColumn("_bucket", F.struct(*(b.alias(n) for n, b in zip(names, buckets))))
+    numbered = tagged.withColumn("_pos", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order)))
+    sizes = tagged.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    bucket_order = [F.col(f"_bucket.{n}").asc_nulls_last() for n in names]
     before = Window.partitionBy(group).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    offsets = offsets.select(*[F.col(c).alias(f"{c}_o") for c in [group, *bucket_names]], "_offset")
-    same = F.col(group) == F.col(f"{group}_o")
-    for n in bucket_names:
-        same = same & F.col(n).eqNullSafe(F.col(f"{n}_o"))
-    joined = numbered.join(offsets, same, "left")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long")).drop(
-        "_pos", "_offset", *bucket_names, *[f"{c}_o" for c in [group, *bucket_names]]
-    )
+    offsets = sizes.select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = numbered.join(offsets, [group, "_bucket"], "left")
+    number = (F.col("_offset") + F.col("_pos")).cast("long").alias(name)
+    return joined.select(*df.columns, number)
