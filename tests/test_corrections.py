@@ -5,8 +5,10 @@ import json
 import random
 
 import pytest
+import pandas as pd
 from pyspark.sql import functions as F
 
+from touchline.streaming import corrections
 from touchline.plans import live as plans
 from touchline.sinks import merge_log
 from touchline.sinks.merge_log import MergeLog
@@ -84,3 +86,20 @@ def test_a_trigger_writes_what_changed(spark, tmp_path):
     assert len(sizes) == 6 and max(sizes) < 1.3 * min(sizes)
     assert live.match_scores(spark, out).count() == 3000
     assert not list((tmp_path / "out" / "checkpoints" / "scores").glob("state/*"))  # nothing is held between triggers
+
+
+def test_events_of_a_group_share_a_state():
+    class State:  # made up for the test: keeps what it is given
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = State()
+
+    def changes(*lines):
+        frame = pd.DataFrame(lines, columns=["id", "arrived", "seq", "meaning"])
+        return [tuple(x) for f in corrections._replace_meanings((0,), iter([frame]), state) for x in f.itertuples(index=False)]
+
+    assert changes((1, 5, 1, "a"), (2, 5, 2, "b"), (3, 5, 3, None)) == [("a", 1), ("b", 1)]
+    assert changes((1, 4, 9, "late"), (2, 6, 4, "c"), (3, 6, 5, "d")) == [("b", -1), ("c", 1), ("d", 1)]

@@ -75,23 +75,28 @@ _MEANING = ["match_id", "team_id", "goal", "own_goal", "at"]
 _MEANING_TYPE = "match_id long, team_id long, goal boolean, own_goal boolean, at timestamp"
 
 
-def _replace_meaning(key: tuple[Any, ...], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take back what an event meant before its last line, and add what it means now.
+#: Events are dealt to so many groups, each with one state, as a call for each event would take most of the time.
+STATE_GROUPS = 1 << 14
 
-    The state is the order and meaning of the last line so far; a meaning is JSON text, or null for
-    an event without match or team.
+
+def _replace_meanings(key: tuple[Any, ...], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take back what a group's events meant before their last lines, and add what they mean now.
+
+    The state has the id of each event and the order and meaning of its last line so far; a meaning is
+    JSON text, or null for an event without match or team.
     """
-    known = state.get if state.exists else None
-    last = known
+    known = {event: line for event, *line in zip(*state.get)} if state.exists else {}
+    before = {}
     for frame in frames:
-        for line in frame[["arrived", "seq", "meaning"]].itertuples(index=False, name=None):
+        for event, *line in zip(*(frame[c].tolist() for c in ("id", "arrived", "seq", "meaning"))):
+            last = known.get(event)
             if last is None or line[:2] > last[:2]:
-                last = (int(line[0]), int(line[1]), line[2])
-    state.update(last)
-    before, now = known[2] if known else None, last[2]
-    if before != now:
-        changes = [(before, -1), (now, 1)]
-        yield pd.DataFrame([c for c in changes if c[0] is not None], columns=["meaning", "n"])
+                before.setdefault(event, last[2] if last else None)
+                known[event] = line
+    if before:
+        state.update((list(known), *(list(column) for column in zip(*known.values()))))
+    changes = [change for event, old in before.items() if old != known[event][2] for change in ((old, -1), (known[event][2], 1))]
+    yield pd.DataFrame([c for c in changes if c[0] is not None], columns=["meaning", "n"])
 
 
 def match_events_counted(out: Outputs) -> MergeLog:
@@ -110,9 +115,11 @@ def start_scoreboard(lines: DataFrame, out: Outputs, trigger: str = BATCH_TRIGGE
     events = feed.events(feed.classify(lines)).where(F.col("id").isNotNull())
     changes = (
         events.select("id", F.unix_micros("arrived_at").alias("arrived"), "seq", F.when(placed, meaning).alias("meaning"))
-        .groupBy("id")
+        .withColumn("group", F.pmod(F.xxhash64("id"), F.lit(STATE_GROUPS)))
+        .groupBy("group")
         .applyInPandasWithState(
-            _replace_meaning, "meaning string, n long", "arrived long, seq long, meaning string", "update", GroupStateTimeout.NoTimeout
+            _replace_meanings, "meaning string, n long", "ids array<long>, arrived array<long>, seqs array<long>, meanings array<string>",
+            "update", GroupStateTimeout.NoTimeout,
         )
     )
 
