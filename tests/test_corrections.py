@@ -4,11 +4,10 @@ import datetime
 import json
 import random
 
-import pytest
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from touchline.streaming import corrections
 from touchline.plans import live as plans
 from touchline.sinks import merge_log
 from touchline.sinks.merge_log import MergeLog
