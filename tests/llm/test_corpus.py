@@ -98,6 +98,18 @@ def test_long_documents_that_share_half_are_no_candidates(spark, monkeypatch):
     assert found == [0, 0]
 
 
+def test_texts_are_not_shuffled_to_drop_near_copies(spark, texts, tmp_path):
+    frame(spark, texts).write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_dedup.drop_near_copies(spark.read.parquet(f"{tmp_path}/docs"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_near_copies_under_a_repeated_id(spark):
     r = random.Random(9)
     a, b = words(r, 100), words(r, 100)

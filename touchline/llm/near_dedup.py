@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import components
-from touchline.llm.tables import short_lived, stored
+from touchline.llm.tables import short_lived, stored, whole_if_small
 from touchline.llm.text_arrays import flat_bytes, map_text, mixed, slices, words_of
 
 SHINGLE_WORDS = 5
@@ -37,16 +37,12 @@ REGISTERS = BANDS * BAND_STEP
 #: Shingles are counted in so many buckets; the counts only order them, from rare to common.
 COUNT_BUCKETS = 1 << 16
 _SHARE_BITS = 24
-#: Bits that tell which texts may be needed; 8 MB in all.
-MARK_SLOTS = 1 << 26
-#: Lowest bits of a mark, which are much alike among rare shingles and choose no slot.
-_SKIPPED_BITS = 14
+#: Bits that tell which keys may be needed, 16 or more for each key between these limits (8 and 32 MB in all).
+LEAST_SLOTS, MOST_SLOTS = 1 << 26, 1 << 28
 #: Bits of a document's small bitmap.  Its wide one has two bits or more for each shingle.
 BITMAP_BITS = 1024
 #: Bits of a shingle's hash that name the bucket in which it is looked for in other documents.
 _BUCKET_BITS = 10
-#: Tables of up to so many rows go whole to every executor, so that sketches need not be shuffled to join them.
-SMALL_ROWS = 2_000_000
 #: Documents under one shingle that are compared at once; more are split into blocks.
 BLOCK_ROWS = 1024
 #: Pairs whose wide bitmaps are compared in one task.
@@ -203,21 +199,34 @@ def _similarity_columns(part: pa.RecordBatch) -> list:
     return [[probability_jaccard(a, b) for a, b in zip(*sides)]]
 
 
+def _mark_places(marks: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit word that stands for each mark, and its two bits in there."""
+    hashes = mixed(marks.view(np.uint64))
+    one = np.uint64(1)
+    return (hashes & np.uint64(slots // 64 - 1)).view(np.int64), one << (hashes >> np.uint64(58)) | one << (hashes >> np.uint64(52) & np.uint64(63))
+
+
 def _mark_bits(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A test of integers that is true for every ``mark`` in ``wanted``, and for few others.
 
     It only keeps most rows that are not needed out of a shuffle; the join after it decides.
     """
-    slot = F.shiftright("mark", _SKIPPED_BITS).bitwiseAND(MARK_SLOTS - 1)
-    bit = F.expr(f"shiftleft(1L, CAST(shiftright(mark, {_SKIPPED_BITS}) & 63 AS INT))")
-    table = wanted.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(MARK_SLOTS // 64, np.uint64)
-    bits[table["place"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    shared = wanted.sparkSession.sparkContext.broadcast(bits)
+    slots = min(MOST_SLOTS, max(LEAST_SLOTS, 1 << (16 * wanted.count()).bit_length()))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, bits = _mark_places(batch.column("mark").to_numpy(), slots)
+            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(bits.view(np.int64))], names=["place", "bits"])
+
+    placed = wanted.select("mark").mapInArrow(place, "place long, bits long")
+    table = placed.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    filled = np.zeros(slots // 64, np.uint64)
+    filled[table["place"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    shared = wanted.sparkSession.sparkContext.broadcast(filled)
 
     def test(marks: np.ndarray) -> np.ndarray:
-        slots = marks >> _SKIPPED_BITS & (MARK_SLOTS - 1)
-        return (shared.value[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+        places, bits = _mark_places(marks, slots)
+        return shared.value[places] & bits == bits
 
     return test
 
@@ -251,7 +260,7 @@ def _with_keys(nodes: DataFrame, keys: DataFrame, name: str, shift: int = 0) ->
 
 def _with_small(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
     """``rows`` joined to a table that is nearly always small; they stay where they are if it is."""
-    return rows.join(F.broadcast(other) if other.count() <= SMALL_ROWS else other, key, how)
+    return rows.join(whole_if_small(other), key, how)
 
 
 def leaves_room(apart: np.ndarray, sizes: tuple[np.ndarray, np.ndarray], totals: tuple[np.ndarray, np.ndarray], similarity: float) -> np.ndarray:
@@ -348,36 +357,44 @@ def open_pairs(cell: np.ndarray, alone: np.ndarray, block: np.ndarray, root: np.
     return tuple(np.concatenate(found, axis=1)) if found else (first[:0], first[:0])
 
 
-def shared_shingles(nodes: DataFrame) -> DataFrame:
-    """The rarest shingles that two or more nodes have, as ``mark``.
+def shared_shingles(nodes: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles that can be the first one that two similar nodes share, as ``mark``.
 
-    Most occur in one document only.  So each task sends its shingles as sorted 32-bit integers, a
-    binary value for each bucket, which takes a fraction of what a row for each would.
+    What is rarer in either node is not shared, so the two smallest shares of rarer weight must leave
+    room for ``similarity``.  Most shingles occur in one document only.  So each task sends its shingles
+    as sorted 32-bit integers and the shares as bytes, rounded down, a binary value for each bucket,
+    which takes a fraction of what a row for each would.
     """
     low = 64 - _SHARE_BITS - _BUCKET_BITS
+    limit = 1 + 1 / similarity + 1e-6
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.sort(batch.column("rarest").flatten().to_numpy().view(np.uint64) >> np.uint64(_SHARE_BITS))
+            values = np.sort(batch.column("rarest").flatten().to_numpy().view(np.uint64))
+            marks = values >> np.uint64(_SHARE_BITS)
+            shares = (values >> np.uint64(_SHARE_BITS - 8)).astype(np.uint8)
             edges = np.searchsorted(marks, np.arange((1 << _BUCKET_BITS) + 1, dtype=np.uint64) << np.uint64(low))
             rest = (marks & np.uint64((1 << low) - 1)).astype(np.uint32)
             filled = np.flatnonzero(np.diff(edges))
-            packed = pa.array([rest[edges[k] : edges[k + 1]].tobytes() for k in filled], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(filled), packed], names=["bucket", "packed"])
+            packed = [pa.array([x[edges[k] : edges[k + 1]].tobytes() for k in filled], pa.binary()) for x in (rest, shares)]
+            yield pa.RecordBatch.from_arrays([pa.array(filled), *packed], names=["bucket", "packed", "shares"])
 
     def find(table: pa.Table) -> pa.Table:
-        marks = np.sort(np.frombuffer(b"".join(table["packed"].to_pylist()), np.uint32))
-        repeated = np.unique(marks[1:][marks[1:] == marks[:-1]]).astype(np.int64)
-        return pa.table({"mark": repeated | table["bucket"][0].as_py() << low})
-
-    packed = nodes.select("rarest").mapInArrow(pack, "bucket long, packed binary")
+        marks, shares = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("packed", np.uint32), ("shares", np.uint8)))
+        values = np.sort(marks.astype(np.int64) << 8 | shares)
+        marks, least = values >> 8, 1 / (1 - (values & 255) / 256)
+        # Equal marks stand by share, so the smallest two of each are neighbours.
+        possible = (marks[1:] == marks[:-1]) & (least[1:] + least[:-1] <= limit)
+        return pa.table({"mark": np.unique(marks[1:][possible]) | table["bucket"][0].as_py() << low})
+
+    packed = nodes.select("rarest").mapInArrow(pack, "bucket long, packed binary, shares binary")
     return packed.groupBy("bucket").applyInArrow(find, "mark long")
 
 
 def remaining_pairs(nodes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """All pairs of nodes in different groups that can be similar, by their rarest shingles and bitmaps."""
     key = F.shiftrightunsigned("shingle", _SHARE_BITS).alias("mark")
-    shared = _with_keys(nodes.select("node", "rarest"), stored(shared_shingles(nodes), "near-shared"), "rarest", _SHARE_BITS)
+    shared = _with_keys(nodes.select("node", "rarest"), stored(shared_shingles(nodes, similarity), "near-shared"), "rarest", _SHARE_BITS)
     root = F.coalesce("root", "node").alias("root")
     crossing = _with_small(shared, roots, "node", "left").select(root, F.explode("rarest").alias("shingle"))
     crossing = crossing.groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
@@ -465,4 +482,5 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     kept = rows.join(kept, "root").where("doc_id = least").groupBy("root", "doc_id").agg(F.min("mark").alias("kept_mark"))
     copies = rows.join(kept.select("root", F.col("doc_id").alias("kept_id"), "kept_mark"), "root")
     copies = copies.where("doc_id <> kept_id or mark <> kept_mark").select(F.col("doc_id").alias("copy_id"), "mark").distinct()
+    copies = whole_if_small(stored(copies, "near-copies"))  # texts then stay where they are read
     return docs.join(copies, (docs["doc_id"] == copies["copy_id"]) & (F.xxhash64(docs["text"]) == copies["mark"]), "left_anti")

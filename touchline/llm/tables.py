@@ -6,10 +6,19 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.session import new_workspace
 from touchline.sinks.tables import remove_own_folder
 
+#: Tables of up to so many rows go whole to every executor, so that larger rows need not be shuffled to join them.
+SMALL_ROWS = 2_000_000
+
+
+def whole_if_small(df: DataFrame) -> DataFrame:
+    """``df``, sent whole to every executor where it is joined if it has ``SMALL_ROWS`` rows at most."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written below the session's checkpoint folder and read back.
