@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from touchline.llm import (
     bpe, decontamination, exact_dedup, html_text, id_coder, language_id, near_dedup, page_samples, repeat_removal,
-    secret_scan, sharding, token_files,
+    secret_scan, sharding, text_arrays, token_files,
 )
 
 SCHEMA = "doc_id long, text string, n_words string, slot string"  # the last two clash with added names
@@ -110,6 +110,18 @@ def test_texts_are_not_shuffled_to_drop_near_copies(spark, texts, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_processes_keep_vocabularies_for_one_stage_only(monkeypatch):
+    stage = 1
+    monkeypatch.setattr(text_arrays, "_stage", lambda: stage)
+    monkeypatch.setattr(text_arrays, "_of_stage", {})
+    first = text_arrays.once_in_stage(list, "ab")
+    text_arrays._forget_other_stages()
+    assert text_arrays.once_in_stage(list, "ab") is first
+    stage = 2
+    text_arrays._forget_other_stages()
+    assert not text_arrays._of_stage
+
+
 def test_near_copies_under_a_repeated_id(spark):
     r = random.Random(9)
     a, b = words(r, 100), words(r, 100)

@@ -12,14 +12,13 @@ import hashlib
 import json
 import re
 from collections.abc import Callable, Iterable
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from touchline.llm.text_arrays import map_text
+from touchline.llm.text_arrays import map_text, once_in_stage
 
 #: Contractions, words, numbers and symbol runs with the space before them, and white space.
 WORD_PATTERN = (
@@ -185,11 +184,6 @@ class ByteBpe:
         return self.spelling[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes().decode("utf-8", "replace")
 
 
-@cache
-def _loaded(spec: str) -> ByteBpe:
-    return ByteBpe(spec)
-
-
 def encode_texts(docs: DataFrame, vocabulary_path: str, keep: list[str] | None = None, digests: bool = False) -> DataFrame:
     """``docs`` with the ids of each whole text: ``n_tokens`` and ``ids`` (packed 32-bit integers).
 
@@ -201,7 +195,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, keep: list[str] | None =
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def prepare():
-        bpe = _loaded(shared.value)
+        bpe = once_in_stage(ByteBpe, shared.value)
 
         def work(part: pa.RecordBatch) -> list:
             ids = bpe.encode(part.column("text").to_pylist())
@@ -223,7 +217,8 @@ def decode_texts(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def prepare():
-        bpe = _loaded(shared.value)
+        bpe = once_in_stage(ByteBpe, shared.value)
+        bpe.known.clear()  # an encoding task may have run in this process; another one needs the memory now
         return lambda part: [[bpe.decode(x or b"") for x in part.column("ids").to_pylist()]]
 
     return map_text(encoded, {"text": "string"}, prepare, text="ids")

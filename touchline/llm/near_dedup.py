@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.components import components
 from touchline.llm.tables import short_lived, stored, whole_if_small
-from touchline.llm.text_arrays import flat_bytes, map_text, mixed, slices, words_of
+from touchline.llm.text_arrays import flat_bytes, give_back_memory, map_text, mixed, slices, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -254,6 +254,7 @@ def _with_keys(nodes: DataFrame, keys: DataFrame, name: str, shift: int = 0) ->
             ends = np.concatenate([[0], np.cumsum(kept)])[column.offsets.to_numpy() - column.offsets[0].as_py()]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.filter(pa.array(kept)))
             yield batch.set_column(place, name, lists).filter(pa.array(np.diff(ends) > 0))
+        give_back_memory()
 
     return nodes.mapInArrow(choose, nodes.schema)
 
@@ -430,6 +431,7 @@ def remaining_pairs(nodes: DataFrame, roots: DataFrame, similarity: float) -> Da
                 waiting = waiting.slice(last)
         if waiting is not None and len(waiting):
             yield choose(waiting)
+        give_back_memory()
 
     return cells.mapInArrow(compare, "node long, other long").distinct()
 

@@ -6,12 +6,14 @@ megabytes of text, so that a task's memory depends on the longest text, not on t
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,6 +114,36 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         start = stop
 
 
+Made = TypeVar("Made")
+_of_stage: dict[tuple, object] = {}
+
+
+def once_in_stage(make: Callable[[str], Made], spec: str) -> Made:
+    """``make(spec)``, made once for all tasks of a stage that run in this Python process."""
+    key = (_stage(), make, spec)
+    if key not in _of_stage:
+        _of_stage[key] = make(spec)
+    return _of_stage[key]
+
+
+def _stage() -> int | None:
+    task = TaskContext.get()
+    return task.stageId() if task else None
+
+
+def _forget_other_stages() -> None:
+    for key in [k for k in _of_stage if k[0] != _stage()]:
+        del _of_stage[key]
+
+
+def give_back_memory() -> None:
+    """Return free memory to the system.  Python processes wait for their next task with all that they hold."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def map_text(
     df: DataFrame,
     added: dict[str, str],
@@ -134,11 +166,14 @@ def map_text(
     schema = T.StructType([*(df.schema[c] for c in kept), *new_fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_other_stages()
         work = prepare()
+        give_back_memory()
         for batch in batches:
             for part in slices(batch, text):
                 new = [pa.array(v, ARROW_TYPES[k]) for v, k in zip(work(part), added.values(), strict=True)]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *new], names=[*kept, *added])
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 
