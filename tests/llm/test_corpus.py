@@ -220,6 +220,22 @@ def test_words_encoded_once_equal_the_library():
     assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode(texts)] == expected
 
 
+def test_lower_case_words_are_not_normalised():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = token_files.WordTokenizer(file.read())
+    library, normalised = tokenizer.library, []
+
+    class Recorded:
+        def encode_batch_fast(self, texts, **options):
+            normalised.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    tokenizer.library = Recorded()
+    text = "Some words, été (twice): don't!\nÉtat"
+    assert np.frombuffer(tokenizer.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert normalised == ["État"]
+
+
 def test_damaged_blocks_are_noticed():
     ids = np.arange(5000) % 700
     for rare in (0, 1, id_coder.MOST_IDS - 1):  # ids that cost the most bits, among very frequent ones

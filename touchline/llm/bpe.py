@@ -11,10 +11,12 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -31,8 +33,6 @@ _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE_PATTERN = f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
 #: Pieces whose ids a task remembers; beyond it, it starts anew.
 REMEMBERED_PIECES = 1 << 19
-#: Marks a special token among pieces.  Lone surrogates cannot occur in a text.
-_SPECIAL = "\ud800"
 _NEVER = np.int64(1) << np.int64(62)
 
 
@@ -46,15 +46,44 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class RememberedIds(dict):
-    """Ids of pieces of text as packed 32-bit little-endian integers, each computed once."""
+class RememberedIds:
+    """Ids of pieces of text, each piece encoded once.
 
-    def learn(self, pieces: Iterable[str], encode: Callable[[list[str]], list[bytes]]) -> None:
-        """Make sure that all of ``pieces`` are known."""
-        if len(self) > REMEMBERED_PIECES:
+    They are kept in a few large arrays: small objects would take several times the memory, and
+    Python returns little of it to the system when they go.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        """``encode`` gives the packed 32-bit little-endian ids of distinct pieces."""
+        self.encode = encode
+        self.clear()
+
+    def clear(self) -> None:
+        self.pieces = pa.array([], pa.large_string())
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def _learn(self, pieces: pa.Array) -> None:
+        packed = self.encode(pieces.to_numpy(zero_copy_only=False).tolist())
+        self.pieces = pa.concat_arrays([self.pieces, pieces])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(packed), "<u4")])
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+
+    def joined(self, pieces: pa.Array, offsets: np.ndarray) -> list[bytes]:
+        """The packed ids of each text, whose pieces lie between two of the ``offsets``."""
+        if len(self.pieces) > REMEMBERED_PIECES:
             self.clear()
-        new = [p for p in set(pieces) if p not in self]
-        self.update(zip(new, encode(new), strict=True))
+        distinct = pieces.dictionary_encode()
+        names = distinct.dictionary
+        new = names.filter(pc.invert(pc.is_in(names, value_set=self.pieces)))
+        if len(new):
+            self._learn(new)
+        place = pc.index_in(names, value_set=self.pieces).to_numpy()[distinct.indices.to_numpy()]
+        lengths = np.diff(self.ends)[place]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(self.ends[place] - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
+        cuts = (4 * ends[offsets]).tolist()
+        return [ids[i:j] for i, j in zip(cuts, cuts[1:])]
 
 
 class ByteBpe:
@@ -81,7 +110,7 @@ class ByteBpe:
         self.spelling = np.frombuffer(b"".join(self.bytes_of.get(i, b"") for i in range(self.size)), np.uint8)
         self.spelled, self.lengths = np.cumsum(lengths) - lengths, lengths
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known = RememberedIds()
+        self.known = RememberedIds(self.encode_pieces)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens, or a huge number."""
@@ -161,20 +190,14 @@ class ByteBpe:
         ids = dict(zip(words, self.encode_words(words), strict=True))
         return [b"".join([ids[w] for w in parts]) for parts in split]
 
-    def _split(self, text: str) -> list[str]:
-        """The text in pieces; special tokens are pieces of their own."""
-        if not self.cuts or not self.cuts.search(text):
-            return self.pieces.findall(text)
-        parts = self.cuts.split(text)
-        return [p for i, part in enumerate(parts) for p in ([_SPECIAL + part] if i % 2 else self.pieces.findall(part))]
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as packed 32-bit integers; null counts as empty."""
-        split = [self._split(text or "") for text in texts]
-        self.known.learn((p for parts in split for p in parts if p[0] != _SPECIAL), self.encode_pieces)
-        for token, i in self.special.items():
-            self.known[_SPECIAL + token] = np.array([i], "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        # Every second part is a special token.
+        parts = [self.cuts.split(text) if self.cuts and self.cuts.search(text) else [text] for text in (t or "" for t in texts)]
+        split = [self.pieces.findall(part) for row in parts for part in row[::2]]
+        offsets = np.cumsum([0, *map(len, split)])
+        ids = iter(self.known.joined(pa.array(chain.from_iterable(split), pa.large_string()), offsets))
+        return [b"".join(self.special[p].to_bytes(4, "little") if i % 2 else next(ids) for i, p in enumerate(row)) for row in parts]
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""

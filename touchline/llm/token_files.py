@@ -8,6 +8,7 @@ sections; ``doc_ids`` and ``lengths`` list their documents.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,11 +25,13 @@ from tokenizers import Tokenizer
 
 from touchline.llm.bpe import RememberedIds
 from touchline.llm.id_coder import decode_section, encode_section
-from touchline.llm.text_arrays import slices
+from touchline.llm.text_arrays import flat_bytes, slices
 
 SECTION_IDS = 4 << 20
-#: What is cut from the end of a word.  Apostrophes stay, as contractions are tokens of their own.
+#: What is cut from the letter before it.  Apostrophes stay, as contractions are tokens of their own.
 PUNCTUATION = "!\"#$%&()*+,-./:;<=?@[]^_{|}~"
+_CODES = np.arange(256)
+_PUNCTUATION, _LETTER = np.isin(_CODES, list(PUNCTUATION.encode())), (_CODES >= 97) & (_CODES <= 122)
 #: Stands between words that are encoded together.
 BORDER, WORDS_AT_ONCE = "|", 256
 SECTION = "part long, section long, doc_ids array<long>, lengths array<long>, frequencies binary, blocks array<binary>"
@@ -46,27 +50,31 @@ class WordTokenizer:
         self.library.no_padding()
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.border_ids = self.library.encode(BORDER, add_special_tokens=False).ids
-        self.pieces, self.words = RememberedIds(), RememberedIds()
+        self.unnormalised = Tokenizer(self.library.model)
+        self.unnormalised.pre_tokenizer = self.library.pre_tokenizer
+        normaliser = self.library.normalizer
+        kept = [c for c in map(chr, range(0x21, 0x100)) if not normaliser or normaliser.normalize_str(c) == c]
+        #: Whether normalising leaves a word as it is: letters up to U+00FF neither compose nor change places.
+        self.steady = re.compile(f"[{re.escape(''.join(kept))}]*").fullmatch
+        self.words = RememberedIds(self._encode_words)
 
     def _lowered(self, text: str) -> str:
         """The text with A-Z lowered, unless that could change its ids.
 
-        It could where a letter composes with the accent after it in one case only, or where it
-        spells a special token.
+        It could where a letter composes with the accent after it in one case only.
         """
         lowered = text.encode().lower().decode()
-        same = is_normalized("NFC", text) and is_normalized("NFC", lowered)
-        return lowered if same and not any(token in lowered for token in self.special) else text
+        return lowered if is_normalized("NFC", text) and is_normalized("NFC", lowered) else text
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_groups(self, library: Tokenizer, words: list[str]) -> list[bytes]:
         """The ids of each word.  Words go to the library many at a time, with a border between them."""
         groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
         texts = [f" {BORDER} ".join(group) for group in groups]
         found: list[bytes] = []
-        for group, encoded in zip(groups, self.library.encode_batch_fast(texts, add_special_tokens=False)):
+        for group, encoded in zip(groups, library.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(encoded.ids, "<u4")
             borders = 4 * np.flatnonzero(ids == self.border_ids[0])
             if len(self.border_ids) > 1 or len(borders) != len(group) - 1:  # a word holds the border itself
@@ -76,22 +84,37 @@ class WordTokenizer:
             found += [packed[i:j] for i, j in zip([0, *(borders + 4).tolist()], [*borders.tolist(), len(packed)])]
         return found
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of what stands between white space: a word and the punctuation after it."""
-        parts = []
-        for piece in pieces:
-            word = piece.rstrip(PUNCTUATION)
-            if not ("a" <= word[-1:] <= "z" or "à" <= word[-1:] <= "ö"):
-                word = piece
-            parts.append((word, piece[len(word) :]))
-        self.words.learn((x for pair in parts for x in pair), self._encode_words)
-        return [self.words[word] + self.words[rest] for word, rest in parts]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, normalised only where that can change them."""
+        steady = [w for w in words if self.steady(w)]
+        found = dict(zip(steady, self._encode_groups(self.unnormalised, steady)))
+        others = [w for w in words if w not in found]
+        found.update(zip(others, self._encode_groups(self.library, others)))
+        return [found[w] for w in words]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as packed 32-bit integers; null counts as empty."""
-        split = [self._lowered(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.pieces.learn(set().union(*split), self._encode_pieces)
-        return [b"".join(map(self.pieces.__getitem__, parts)) for parts in split]
+        texts = [text or "" for text in texts]
+        whole = [i for i, text in enumerate(texts) if any(token in text for token in self.special)]
+        specials = self._encode_each([texts[i] for i in whole])
+        for i in whole:
+            texts[i] = ""
+        words = pc.split_pattern(_spaced(pa.array(map(self._lowered, texts), pa.large_string())), " ")
+        found = self.words.joined(words.values, words.offsets.to_numpy())
+        for i, packed in zip(whole, specials):
+            found[i] = packed
+        return found
+
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts with spaces for line feeds, and one between a lower-case letter and the punctuation after it."""
+    data, offsets = flat_bytes(texts)
+    letter = _LETTER[data]
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0xA0) & (data[1:] <= 0xB6)  # à to ö
+    cuts = np.flatnonzero(letter[:-1] & _PUNCTUATION[data[1:]]) + 1
+    data = np.insert(np.where(data == 10, np.uint8(32), data), cuts, 32)
+    offsets = offsets + np.searchsorted(cuts, offsets)
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 @cache
