@@ -54,10 +54,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each text (packed 32-bit integers), and the text decoded from them."""
+    """Token ids of each text (packed 32-bit integers), and the text decoded from them.
+
+    The ids are stored in between, so that encoding and decoding do not need memory at the same time.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoded = bpe.encode_texts(docs, path, keep=["doc_id", "lang", "source"])
-    return bpe.decode_texts(encoded, path)
+    return bpe.decode_texts(stored(encoded, "pipeline-token-ids"), path)
 
 
 STAGES = [

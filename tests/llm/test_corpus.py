@@ -6,8 +6,10 @@ All texts, secrets and pages here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -236,6 +238,22 @@ def test_lower_case_words_are_not_normalised():
     assert normalised == ["État"]
 
 
+def test_remembered_ids_take_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = bpe.ByteBpe(file.read())
+    encoder.encode(["warm up"])
+    texts = [" ".join(f"{i:x}z" for i in range(k, k + 5000)) for k in range(0, 50_000, 5000)]
+    tracemalloc.start()
+    try:
+        arrow = pa.total_allocated_bytes()
+        for text in texts:
+            encoder.encode([text])
+        taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert taken < 80 * 50_000
+
+
 def test_damaged_blocks_are_noticed():
     ids = np.arange(5000) % 700
     for rare in (0, 1, id_coder.MOST_IDS - 1):  # ids that cost the most bits, among very frequent ones

@@ -75,10 +75,13 @@ class RememberedIds:
             self.clear()
         distinct = pieces.dictionary_encode()
         names = distinct.dictionary
-        new = names.filter(pc.invert(pc.is_in(names, value_set=self.pieces)))
+        found, known = pc.index_in(names, value_set=self.pieces), len(self.pieces)
+        new = names.filter(found.is_null())
         if len(new):
             self._learn(new)
-        place = pc.index_in(names, value_set=self.pieces).to_numpy()[distinct.indices.to_numpy()]
+        index = np.array(found.fill_null(-1))
+        index[index < 0] = np.arange(known, known + len(new))
+        place = index[distinct.indices.to_numpy()]
         lengths = np.diff(self.ends)[place]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.repeat(self.ends[place] - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
@@ -128,7 +131,7 @@ class ByteBpe:
         out: list[bytes] = [b""] * len(words)
         for width in np.unique(widths):
             chosen = np.flatnonzero(widths == width)
-            room = max(1, (1 << 20) // int(width))
+            room = max(1, (1 << 17) // int(width))
             for start in range(0, len(chosen), room):
                 some = chosen[start : start + room]
                 for i, ids in zip(some, self._merge([raw[i] for i in some], lengths[some], int(width))):
